@@ -6,10 +6,11 @@ one row per (host, second), expand each second over the ticks it reaches and
 re-aggregate by (host, tick); both shuffles are keyed by tick as well as host,
 so one host sending a third of all packets still spreads over every task.
 
-Alert transitions are found without ordered per-host windows: a full outer join
-of the per-tick status with itself shifted by one tick pairs each tick with the
-previous one, which yields status changes, run starts (first alerts) and the
-empty tick after each run (recoveries at value 0) in one keyed join.
+Alert transitions need only the ticks where a window changes: a second enters
+at ``s + 1`` and leaves at ``s + period + 1``. Running sums of these deltas,
+split per (host, day), give the window at each such tick and, by subtracting
+the delta, the window just before it; status changes, first alerts and
+recoveries at value 0 all follow without expanding seconds over every tick.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,38 +134,59 @@ def alert_status_by_tick(packets: DataFrame, rules: Sequence[Rule]) -> DataFrame
     return status.select("rule_type", "ip", F.timestamp_seconds("tick_s").alias("tick"), "value_mib", "status")
 
 
-def transitions(status: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Alert rows from per-tick statuses: first status, every change, and recoveries.
+def window_changes(rule: Rule, seconds: DataFrame, day_seconds: int = 86_400) -> DataFrame:
+    """(rule_type, ip, tick_s, window_bytes, delta) at every tick where a window changes.
 
-    ``status`` holds only non-empty ticks; an absent tick is an empty window
-    (value 0, norm). The shifted copy ``prev`` carries tick T-1's status to T.
+    A second ``s`` enters the window at tick ``s + 1`` and leaves it at
+    ``s + period + 1``; between such ticks the window sum is constant, so
+    these ticks carry every possible status change. The window sum is a
+    running sum of the deltas per host, computed per (host, day) and shifted by
+    the totals of the host's earlier days, so no window partition holds more
+    than one day of one host whatever the host's share of the traffic.
     """
-    norm = F.create_map(*[x for r in rules for x in (F.lit(r.rule_type), F.lit(r.norm))])
-    cur = status.select("rule_type", "ip", "tick_s", "status", "value_mib")
-    prev = status.select("rule_type", "ip", (F.col("tick_s") + 1).alias("tick_s"),
-                         F.col("status").alias("prev_status"))
-    paired = cur.join(prev, ["rule_type", "ip", "tick_s"], "full_outer")
-    norm_of = norm[F.col("rule_type")]
-    # A tick after a run: the window emptied, so the host returns to norm at value 0.
-    recovery = (paired.where(F.col("status").isNull() & (F.col("prev_status") != norm_of))
-                .select("rule_type", "ip", "tick_s", norm_of.alias("status"), F.lit(0.0).alias("value_mib")))
-    present = paired.where(F.col("status").isNotNull())
-    changed = (present.where(F.col("prev_status").isNotNull() & (F.col("status") != F.col("prev_status")))
-               .select("rule_type", "ip", "tick_s", "status", "value_mib"))
-    starts = present.where(F.col("prev_status").isNull())
-    # A run start emits when exceeded (the host was at norm before) or when it is the host's first tick.
-    first = status.groupBy("rule_type", "ip").agg(F.min("tick_s").alias("first_tick"))
-    starts_emit = (starts.join(first, ["rule_type", "ip"])
-                   .where((F.col("status") != norm_of) | (F.col("tick_s") == F.col("first_tick")))
-                   .select("rule_type", "ip", "tick_s", "status", "value_mib"))
-    out = union_all(changed, starts_emit, recovery)
-    return out.select("rule_type", "ip", F.timestamp_seconds("tick_s").alias("tick"), "status", "value_mib")
+    scoped = seconds if rule.host_ip is None else seconds.where(F.col("ip") == rule.host_ip)
+    moves = scoped.select("ip", F.explode(F.array(
+        F.struct((F.col("sec") + 1).alias("t"), F.col("bytes").alias("d")),
+        F.struct((F.col("sec") + rule.period + 1).alias("t"), (-F.col("bytes")).alias("d")))).alias("m"))
+    per_tick = (moves.groupBy("ip", F.col("m.t").alias("tick_s")).agg(F.sum("m.d").alias("delta"))
+                .withColumn("day", F.floor(F.col("tick_s") / day_seconds)))
+    within = Window.partitionBy("ip", "day").orderBy("tick_s").rowsBetween(Window.unboundedPreceding, 0)
+    local = per_tick.withColumn("local", F.sum("delta").over(within))
+    days = per_tick.groupBy("ip", "day").agg(F.sum("delta").alias("day_delta"))
+    earlier = Window.partitionBy("ip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("ip", "day", F.coalesce(F.sum("day_delta").over(earlier), F.lit(0)).alias("offset"))
+    sums = local.join(offsets, ["ip", "day"])
+    return sums.select(F.lit(rule.rule_type).alias("rule_type"), "ip", "tick_s",
+                       (F.col("local") + F.col("offset")).alias("window_bytes"), "delta")
+
+
+def rule_transitions(rule: Rule, seconds: DataFrame) -> DataFrame:
+    """First status of each host and every change, recoveries at value 0 included.
+
+    The previous tick's window is ``window_bytes - delta``, so the previous
+    status needs no ordered look-back; the host's first tick comes from a
+    grouped minimum.
+    """
+    changes = window_changes(rule, seconds)
+    bound = F.lit(rule.limit_value * MIB)
+
+    def status_of(window_bytes):
+        value = _value(rule, window_bytes)
+        return F.when(value > bound, F.lit(rule.exceeded)).otherwise(F.lit(rule.norm))
+
+    now = status_of(F.col("window_bytes"))
+    before = status_of(F.col("window_bytes") - F.col("delta"))
+    first = changes.groupBy("ip").agg(F.min("tick_s").alias("first_tick"))
+    marked = changes.join(first, "ip")
+    emit = marked.where((now != before) | (F.col("tick_s") == F.col("first_tick")))
+    return emit.select("rule_type", "ip", "tick_s", now.alias("status"),
+                       (_value(rule, F.col("window_bytes")) / MIB).alias("value_mib"))
 
 
 def alert_transitions(packets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     seconds = per_second(clean_packets(packets))
-    status = union_all(*[rule_status(r, seconds) for r in rules])
-    return transitions(status, rules)
+    out = union_all(*[rule_transitions(r, seconds) for r in rules])
+    return out.select("rule_type", "ip", F.timestamp_seconds("tick_s").alias("tick"), "status", "value_mib")
 
 
 HISTORY_RULE = Rule(2, None, 30.0, 60)

@@ -367,3 +367,8 @@ WHERE CASE WHEN long.kind = 'num' THEN long.v ELSE 1.0 END <> 0
 
 
 APPLICANT_FEATURES_SQL = _features_sql()
+
+
+def applicant_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quarantine_rows(complete_cases(pair_targets(t.applicants, t.targets)))

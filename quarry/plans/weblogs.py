@@ -207,3 +207,13 @@ FROM (SELECT {_g(1)} AS client, try_strptime(substr({_g(2)}, 1, 11), '%d/%b/%Y')
       FROM access_lines WHERE {_OK}) t
 GROUP BY client, day
 """
+
+
+def access_log_ingest_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_counts(Tables(spark, folder).access_lines)
+
+
+ACCESS_LOG_INGEST_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE {_OK})::BIGINT AS accepted, count(*) FILTER (WHERE NOT {_OK})::BIGINT AS rejected
+FROM access_lines
+"""

@@ -79,10 +79,13 @@ def start_hourly_stats(clean: DataFrame, folder: str, checkpoint: str, available
 
 
 def statistics_table(spark: SparkSession, folder: str, name: str = "statistics_by_hour") -> DataFrame:
-    """The external table over the statistics folder, re-listed before reading."""
+    """The external table over the statistics folder, re-listed before reading.
+
+    The table is (re)declared over ``folder`` each time, so it always names the
+    folder the stream writes to; dropping an external table keeps its files.
+    """
     from pyspark.sql.types import _parse_datatype_string
-    if not spark.catalog.tableExists(name):
-        create_external_table(spark, name, folder, _parse_datatype_string(HOURLY_SCHEMA_DDL), "csv")
+    create_external_table(spark, name, folder, _parse_datatype_string(HOURLY_SCHEMA_DDL), "csv")
     return read_external_table(spark, name)
 
 

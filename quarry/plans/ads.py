@@ -197,7 +197,8 @@ def approx_bid_price_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataF
 
 def hourly_high_bids_by_os_class(lines: DataFrame, bound: int = HIGH_BID) -> DataFrame:
     high = high_bid_lines(lines, bound)
-    hour = F.try_to_timestamp(F.substring("ts_text", 1, 10), F.lit("yyyyMMddHH"))
+    # The log's clock is UTC: parse with an explicit zone so the session zone does not matter.
+    hour = F.try_to_timestamp(F.concat(F.substring("ts_text", 1, 10), F.lit("+0000")), F.lit("yyyyMMddHHZ"))
     return (high.select(hour.alias("hour"), os_class(F.col("agent")).alias("os_class"))
             .where(F.col("hour").isNotNull())
             .groupBy("hour", "os_class").agg(F.count(F.lit(1)).alias("impressions")))

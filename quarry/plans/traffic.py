@@ -64,6 +64,11 @@ def clean_packets(packets: DataFrame) -> DataFrame:
     return once.select("seq", "ts", "ip", "bytes", F.unix_seconds("ts").alias("sec"))
 
 
+def utc_hour_start(sec, hours_after: int = 0):
+    """The UTC clock hour of an epoch second (plus ``hours_after``), whatever the session zone."""
+    return F.timestamp_seconds((F.floor(sec / 3600) + hours_after) * 3600)
+
+
 def per_second(clean: DataFrame) -> DataFrame:
     """(ip, sec, packets, bytes): one row per host and active second."""
     return clean.groupBy("ip", "sec").agg(F.count(F.lit(1)).alias("packets"),
@@ -211,7 +216,8 @@ def alert_messages(alerts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                                 "rule_type int, limit_value double, period bigint")
     j = alerts.join(F.broadcast(rdf), "rule_type")
     aid = alert_id(F.col("rule_type"), F.col("ip"), F.col("tick"))
-    message = F.concat_ws("\t", aid, F.date_format("tick", "yyyy-MM-dd HH:mm:ss"), F.col("ip"),
+    utc_text = F.date_format(F.to_utc_timestamp("tick", F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    message = F.concat_ws("\t", aid, utc_text, F.col("ip"),
                           F.col("status"), F.col("value_mib").cast("string"),
                           F.col("limit_value").cast("string"), F.col("period").cast("string"))
     return j.select(aid.alias("alert_id"), "rule_type", "ip", "tick", message.alias("message"))
@@ -233,15 +239,15 @@ def publish_alerts(messages: DataFrame, out: str, topic: str = "alerts",
 def hourly_traffic_stats(packets: DataFrame) -> DataFrame:
     """Per clock hour and host: MiB sent and MiB per minute, stamped with the hour's end."""
     clean = clean_packets(packets)
-    hour_end = F.date_trunc("hour", "ts") + F.expr("INTERVAL 1 HOUR")
-    per = clean.groupBy(hour_end.alias("time"), F.col("ip").alias("host_ip")).agg(F.sum("bytes").alias("b"))
+    per = clean.groupBy(utc_hour_start(F.col("sec"), 1).alias("time"), F.col("ip").alias("host_ip")).agg(
+        F.sum("bytes").alias("b"))
     mib = F.col("b") / MIB
     return per.select("time", "host_ip", mib.alias("traffic_consumed"), (mib / 60).alias("average_speed"))
 
 
 def top_hosts_by_hour(hourly: DataFrame, hour: int = 10, k: int = 3) -> DataFrame:
     """The ``k`` fastest (host, day) rows whose hour of day is ``hour``."""
-    rows = hourly.where(F.hour("time") == hour)
+    rows = hourly.where(F.pmod(F.floor(F.unix_seconds("time") / 3600), F.lit(24)) == hour)
     top = rows.orderBy(F.desc("average_speed"), F.asc("host_ip"), F.asc("time")).limit(k)
     return top.select(F.lit(hour).alias("hour"), F.col("host_ip").alias("ip"),
                       F.col("average_speed").alias("mb_per_min"))
@@ -250,7 +256,7 @@ def top_hosts_by_hour(hourly: DataFrame, hour: int = 10, k: int = 3) -> DataFram
 def host_daily_traffic(packets: DataFrame) -> DataFrame:
     """Per host and UTC day: packets, bytes and the busiest single second's bytes."""
     secs = per_second(clean_packets(packets))
-    day = F.to_date(F.timestamp_seconds("sec"))
+    day = F.date_from_unix_date(F.floor(F.col("sec") / 86_400).cast("int"))
     return secs.groupBy("ip", day.alias("day")).agg(
         F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes"),
         F.max("bytes").alias("peak_second_bytes"))
@@ -279,7 +285,7 @@ def packet_size_distribution(packets: DataFrame) -> DataFrame:
 def approx_distinct_hosts_per_hour(packets: DataFrame, lg_k: int = 16) -> DataFrame:
     """Distinct sending hosts per clock hour from one HLL sketch per hour."""
     clean = clean_packets(packets)
-    return clean.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    return clean.groupBy(utc_hour_start(F.col("sec")).alias("hour")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("bigint").alias("hosts_estimate"))
 
 

@@ -118,7 +118,7 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True):
             for pdf in frames:
                 if pdf.empty:
                     continue
-                s = pdf["ts"].values.astype("datetime64[s]").astype(np.int64)
+                s = pdf["sec"].to_numpy(dtype=np.int64)
                 b = pdf["bytes"].to_numpy(dtype=np.int64)
                 for sec, total in pd.Series(b).groupby(s).sum().items():
                     sec_bytes[int(sec)] = sec_bytes.get(int(sec), 0) + int(total)
@@ -146,7 +146,8 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True):
                     value = ws / rule.period if rule.rule_type == 1 else float(ws)
                     status = rule.exceeded if value > bound else rule.norm
                     if status != last:
-                        out.append(("alert", rule.rule_type, ip, pd.Timestamp(t, unit="s"), status, value / MIB,
+                        out.append(("alert", rule.rule_type, ip, pd.Timestamp(t, unit="s", tz="UTC"), status,
+                                    value / MIB,
                                     None, None, None))
                         last = status
                 st["last"][rk] = last
@@ -159,7 +160,8 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True):
                 end = (hour + 1) * 3600
                 if end <= closable:
                     mib = hours.pop(hour) / MIB
-                    out.append(("hourly", None, ip, None, None, None, pd.Timestamp(end, unit="s"), mib, mib / 60))
+                    out.append(("hourly", None, ip, None, None, None, pd.Timestamp(end, unit="s", tz="UTC"), mib,
+                                mib / 60))
         if hourly:
             next_wake += [(h + 1) * 3600 for h in hours]
         if closable is not None:
@@ -181,7 +183,9 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True):
 def monitor_stream(clean: DataFrame, rules: Sequence[Rule], hourly: bool = True) -> DataFrame:
     """Alert transitions (and hourly rows when ``hourly``) from one stateful operator per host."""
     fn = make_monitor_function(rules, hourly)
-    return clean.groupBy("ip").applyInPandasWithState(
+    # Epoch seconds travel as numbers, so the state never depends on the session time zone.
+    rows = clean.select("ip", "ts", "bytes", F.unix_seconds("ts").alias("sec"))
+    return rows.groupBy("ip").applyInPandasWithState(
         fn, MONITOR_OUTPUT_DDL, MONITOR_STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import StorageLevel
 
 from quarry.operators.relational import union_all
 from quarry.sources.tables import Tables
@@ -60,7 +61,9 @@ class Rule:
 def clean_packets(packets: DataFrame) -> DataFrame:
     """IPv4 packets with an address, replays removed; adds the epoch second ``sec``."""
     ipv4 = packets.where((F.col("ip_version") == 4) & F.col("ip").isNotNull())
-    once = ipv4.dropDuplicates(["seq"])
+    # Rows sharing a seq are exact copies, so a hash distinct over the record
+    # removes replays (dropDuplicates would plan a sort-based first() per column).
+    once = ipv4.select("seq", "ts", "ip", "bytes").distinct()
     return once.select("seq", "ts", "ip", "bytes", F.unix_seconds("ts").alias("sec"))
 
 
@@ -140,37 +143,46 @@ def alert_status_by_tick(packets: DataFrame, rules: Sequence[Rule]) -> DataFrame
 
 
 def window_changes(rule: Rule, seconds: DataFrame, day_seconds: int = 86_400) -> DataFrame:
-    """(rule_type, ip, tick_s, window_bytes, delta) at every tick where a window changes.
+    """(rule_type, ip, tick_s, window_bytes, delta, first_tick) at every tick where a window changes.
 
     A second ``s`` enters the window at tick ``s + 1`` and leaves it at
     ``s + period + 1``; between such ticks the window sum is constant, so
     these ticks carry every possible status change. The window sum is a
-    running sum of the deltas per host, computed per (host, day) and shifted by
-    the totals of the host's earlier days, so no window partition holds more
-    than one day of one host whatever the host's share of the traffic.
+    running sum of the deltas per (host, day), shifted by the totals of the
+    host's earlier days, so no window partition holds more than one day of one
+    host whatever the host's share of the traffic. ``first_tick`` marks the
+    host's first tick: the first row of its first day.
     """
     scoped = seconds if rule.host_ip is None else seconds.where(F.col("ip") == rule.host_ip)
     moves = scoped.select("ip", F.explode(F.array(
         F.struct((F.col("sec") + 1).alias("t"), F.col("bytes").alias("d")),
         F.struct((F.col("sec") + rule.period + 1).alias("t"), (-F.col("bytes")).alias("d")))).alias("m"))
-    per_tick = (moves.groupBy("ip", F.col("m.t").alias("tick_s")).agg(F.sum("m.d").alias("delta"))
-                .withColumn("day", F.floor(F.col("tick_s") / day_seconds)))
-    within = Window.partitionBy("ip", "day").orderBy("tick_s").rowsBetween(Window.unboundedPreceding, 0)
-    local = per_tick.withColumn("local", F.sum("delta").over(within))
+    keyed = moves.select("ip", F.col("m.t").alias("tick_s"), F.col("m.d").alias("d"),
+                         F.floor(F.col("m.t") / day_seconds).alias("day"))
+    # One exchange on (ip, day) serves the per-tick sums, the day totals and both windows.
+    per_tick = (keyed.repartition("ip", "day").groupBy("ip", "day", "tick_s").agg(F.sum("d").alias("delta"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    ordered = Window.partitionBy("ip", "day").orderBy("tick_s")
+    local = per_tick.select(
+        "ip", "day", "tick_s", "delta",
+        F.sum("delta").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("local"),
+        (F.row_number().over(ordered) == 1).alias("first_of_day"))
     days = per_tick.groupBy("ip", "day").agg(F.sum("delta").alias("day_delta"))
-    earlier = Window.partitionBy("ip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select("ip", "day", F.coalesce(F.sum("day_delta").over(earlier), F.lit(0)).alias("offset"))
+    host = Window.partitionBy("ip")
+    earlier = host.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("ip", "day", F.coalesce(F.sum("day_delta").over(earlier), F.lit(0)).alias("offset"),
+                          (F.col("day") == F.min("day").over(host)).alias("first_day"))
     sums = local.join(offsets, ["ip", "day"])
     return sums.select(F.lit(rule.rule_type).alias("rule_type"), "ip", "tick_s",
-                       (F.col("local") + F.col("offset")).alias("window_bytes"), "delta")
+                       (F.col("local") + F.col("offset")).alias("window_bytes"), "delta",
+                       (F.col("first_of_day") & F.col("first_day")).alias("first_tick"))
 
 
 def rule_transitions(rule: Rule, seconds: DataFrame) -> DataFrame:
     """First status of each host and every change, recoveries at value 0 included.
 
     The previous tick's window is ``window_bytes - delta``, so the previous
-    status needs no ordered look-back; the host's first tick comes from a
-    grouped minimum.
+    status needs no ordered look-back.
     """
     changes = window_changes(rule, seconds)
     bound = F.lit(rule.limit_value * MIB)
@@ -181,9 +193,7 @@ def rule_transitions(rule: Rule, seconds: DataFrame) -> DataFrame:
 
     now = status_of(F.col("window_bytes"))
     before = status_of(F.col("window_bytes") - F.col("delta"))
-    first = changes.groupBy("ip").agg(F.min("tick_s").alias("first_tick"))
-    marked = changes.join(first, "ip")
-    emit = marked.where((now != before) | (F.col("tick_s") == F.col("first_tick")))
+    emit = changes.where((now != before) | F.col("first_tick"))
     return emit.select("rule_type", "ip", "tick_s", now.alias("status"),
                        (_value(rule, F.col("window_bytes")) / MIB).alias("value_mib"))
 

@@ -25,16 +25,23 @@ ACCESS_LINE = (r'(?s)^(\S+) [A-Za-z0-9_.-]+ [A-Za-z0-9_.-]+ \[(.*)\] ".*" [0-9]{
 BROWSER_CLASSES = ("IE", "FIREFOX", "OTHER")
 
 
-def parse_access_lines(lines: DataFrame, pattern: str = ACCESS_LINE) -> DataFrame:
-    """Every input row with ``ok`` and, for matching rows, the extracted groups."""
+def parse_access_lines(lines: DataFrame, pattern: str = ACCESS_LINE, client: int = 1, time: int = 2,
+                       nbytes: int = 3, agent: int = 4) -> DataFrame:
+    """Every input row with ``ok`` and, for matching rows, the extracted groups.
+
+    The group numbers are parameters, so any pattern whose client and byte
+    groups hold no spaces works. Client, bytes and agent come from one
+    ``regexp_replace`` that rewrites a matching line to ``client bytes agent``
+    and one split, instead of one regex pass per group; the time group is
+    extracted only by jobs that select it.
+    """
     ok = F.col("line").rlike(pattern)
-
-    def group(i: int):
-        return F.when(ok, F.regexp_extract("line", pattern, i))
-
-    return lines.select("log_file", "line", ok.alias("ok"), group(1).alias("client"),
-                        group(2).alias("time_text"), group(3).alias("bytes_text"),
-                        group(4).alias("user_agent"))
+    packed = F.split(F.regexp_replace("line", pattern, f"${client} ${nbytes} ${agent}"), " ", 3)
+    return lines.select("log_file", "line", ok.alias("ok"),
+                        F.when(ok, packed[0]).alias("client"),
+                        F.when(ok, F.regexp_extract("line", pattern, time)).alias("time_text"),
+                        F.when(ok, packed[1]).alias("bytes_text"),
+                        F.when(ok, packed[2]).alias("user_agent"))
 
 
 def access_log_ingest(lines: DataFrame, pattern: str = ACCESS_LINE) -> DataFrame:

@@ -25,7 +25,7 @@ ACCESS_LINE = (r'(?s)^(\S+) [A-Za-z0-9_.-]+ [A-Za-z0-9_.-]+ \[(.*)\] ".*" [0-9]{
 BROWSER_CLASSES = ("IE", "FIREFOX", "OTHER")
 
 
-def parse_access_lines(lines: DataFrame, pattern: str = ACCESS_LINE, client: int = 1, time: int = 2,
+def parse_access_lines(lines: DataFrame, pattern: str = ACCESS_LINE, client: int = 1, time: int | None = 2,
                        nbytes: int = 3, agent: int = 4) -> DataFrame:
     """Every input row with ``ok`` and, for matching rows, the extracted groups.
 
@@ -39,14 +39,19 @@ def parse_access_lines(lines: DataFrame, pattern: str = ACCESS_LINE, client: int
     packed = F.split(F.regexp_replace("line", pattern, f"${client} ${nbytes} ${agent}"), " ", 3)
     return lines.select("log_file", "line", ok.alias("ok"),
                         F.when(ok, packed[0]).alias("client"),
-                        F.when(ok, F.regexp_extract("line", pattern, time)).alias("time_text"),
+                        (F.when(ok, F.regexp_extract("line", pattern, time)) if time is not None
+                         else F.lit(None).cast("string")).alias("time_text"),
                         F.when(ok, packed[1]).alias("bytes_text"),
                         F.when(ok, packed[2]).alias("user_agent"))
 
 
-def access_log_ingest(lines: DataFrame, pattern: str = ACCESS_LINE) -> DataFrame:
-    """Well-formed rows: client, bytes (NULL for '-') and user agent."""
-    parsed = parse_access_lines(lines, pattern).where("ok")
+def access_log_ingest(lines: DataFrame, pattern: str = ACCESS_LINE, **groups) -> DataFrame:
+    """Well-formed rows: client, bytes (NULL for '-') and user agent.
+
+    ``groups`` overrides the group numbers of a custom pattern
+    (``client``, ``nbytes``, ``agent``, ``time``).
+    """
+    parsed = parse_access_lines(lines, pattern, **groups).where("ok")
     return parsed.select("log_file", "client",
                          F.when(F.col("bytes_text") != "-", F.col("bytes_text").try_cast("bigint"))
                          .alias("bytes"), "user_agent")

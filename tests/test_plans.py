@@ -38,3 +38,9 @@ def test_flight_scan_reads_only_needed_columns(spark, folder):
 def test_alert_history_has_no_per_tick_expansion(spark, folder):
     plan = _plan(traffic.alert_history_job(spark, folder))
     assert "sequence(" not in plan
+
+
+def test_alert_windows_partition_by_host_and_day(spark, folder):
+    plan = _plan(traffic.alert_history_job(spark, folder))
+    assert "hashpartitioning(ip#" in plan and "day#" in plan
+    assert "windowspecdefinition(ip#" in plan

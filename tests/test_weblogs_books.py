@@ -87,3 +87,10 @@ def test_longest_word_ignores_case(spark):
     df = spark.createDataFrame(rows, "book_id string, line_no long, line string")
     up = spark.createDataFrame([(b, n, l.upper()) for b, n, l in rows], "book_id string, line_no long, line string")
     assert books.longest_word(df).collect() == books.longest_word(up).collect()
+
+
+def test_custom_pattern_with_three_groups(spark):
+    lines = _log(spark, ["1:2:3", "ip32 1000 x"])
+    got = [tuple(r) for r in weblogs.access_log_ingest(lines, r"^(.*):(.*):(.*)$", client=1, nbytes=2,
+                                                        agent=3, time=None).collect()]
+    assert got == [("f", "1", 2, "3")]

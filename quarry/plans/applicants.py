@@ -168,11 +168,57 @@ def encode(clean: DataFrame) -> tuple[PipelineModel, DataFrame]:
 
 
 def applicant_features(encoded: DataFrame) -> DataFrame:
-    """(row_no, label, slot, value) for each non-zero slot of each encoded row."""
+    """(row_no, label, slot, value) for each non-zero slot of each encoded row (from the vectors)."""
     arr = encoded.select("row_no", "label", F.posexplode(vector_to_array("features")).alias("slot", "value"))
     return arr.where(F.col("value") != 0).select("row_no", "label", F.col("slot").cast("int"), "value")
 
 
+def slot_layout(levels: DataFrame) -> DataFrame:
+    """(column_name, offset, is_numeric): first slot of each of the 50 columns in table order.
+
+    One row per column, so the running offset is a window over 50 rows.
+    """
+    spark = levels.sparkSession
+    cols = spark.createDataFrame([(c, i, c in NUMERIC) for i, c in enumerate(COLUMNS)],
+                                 "column_name string, pos int, is_numeric boolean")
+    widths = levels.groupBy("column_name").agg(F.count(F.lit(1)).alias("levels"))
+    sized = cols.join(F.broadcast(widths), "column_name", "left").select(
+        "column_name", "pos", "is_numeric",
+        F.when(F.col("is_numeric"), F.lit(1)).otherwise(F.coalesce(F.col("levels"), F.lit(0))).alias("width"))
+    before = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    return sized.select("column_name", F.coalesce(F.sum("width").over(before), F.lit(0)).alias("offset"),
+                        "is_numeric")
+
+
+def applicant_features_long(clean: DataFrame) -> DataFrame:
+    """The same slots built sparse: one row per applicant and non-zero column.
+
+    Columns are unpivoted to (row_no, column, value); numeric values keep
+    their column's slot, categorical codes look up their level index; only
+    the small level and layout tables are broadcast, so wide one-hot columns
+    never materialise as dense vectors.
+    """
+    levels = categorical_levels(clean)
+    layout = slot_layout(levels)
+    long = clean.select("row_no", F.col("target").cast("double").alias("label"),
+                        *[F.col(c).cast("double").alias(c) for c in COLUMNS]).unpivot(
+        ["row_no", "label"], list(COLUMNS), "column_name", "v")
+    placed = long.join(F.broadcast(layout), "column_name")
+    lv = sized_levels(levels)
+    joined = placed.join(lv, (placed.column_name == lv.l_column) & (placed.v == lv.l_level)
+                         & ~placed.is_numeric, "left")
+    slot = F.when(F.col("is_numeric"), F.col("offset")).otherwise(F.col("offset") + F.col("level_index"))
+    value = F.when(F.col("is_numeric"), F.col("v")).otherwise(F.lit(1.0))
+    return (joined.select("row_no", "label", slot.cast("int").alias("slot"), value.alias("value"))
+            .where(F.col("value") != 0))
+
+
+def sized_levels(levels: DataFrame) -> DataFrame:
+    from quarry.operators.relational import sized_broadcast
+    return sized_broadcast(levels.select(F.col("column_name").alias("l_column"),
+                                         F.col("level").cast("double").alias("l_level"), "level_index"))
+
+
 def grid(elastic_net=ELASTIC_NET, max_iter=MAX_ITER, reg_param=REG_PARAM) -> list[tuple[float, int, float]]:
     return list(itertools.product(elastic_net, max_iter, reg_param))
 
@@ -275,8 +321,7 @@ def categorical_levels_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def applicant_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, encoded = encode(_clean_from(spark, folder))
-    return applicant_features(encoded)
+    return applicant_features_long(_clean_from(spark, folder))
 
 
 _FITTED: dict[tuple[str, str], ResponseModel] = {}

@@ -104,8 +104,16 @@ def write_layout(df: DataFrame, name: str, layout: str, fmt: str) -> str:
 
 
 def same_multiset(a: DataFrame, b: DataFrame):
-    """Scalar subquery: true when ``a`` and ``b`` hold the same rows, duplicates counted."""
-    diff = a.exceptAll(b).unionByName(b.exceptAll(a))
+    """Scalar subquery: true when ``a`` and ``b`` hold the same rows, duplicates counted.
+
+    Rows of ``a`` weigh +1 and rows of ``b`` -1; grouped by every column (NULLs
+    group together), all weights cancel exactly when the multisets agree. One
+    shuffle, with partial sums before it.
+    """
+    cols = a.columns
+    signed = (a.select(*cols, F.lit(1).alias("_w"))
+              .unionByName(b.select(*cols, F.lit(-1).alias("_w"))))
+    diff = signed.groupBy(*cols).agg(F.sum("_w").alias("_w")).where(F.col("_w") != 0)
     return diff.select(F.count(F.lit(1)) == 0).scalar()
 
 

@@ -96,3 +96,11 @@ def test_running_totals_match_sequential(spark):
 def test_declared_schema_has_fifty_columns():
     assert len(APPLICANTS_SCHEMA.fields) == 51
     assert len(ap.CATEGORICAL) == 32 and len(ap.NUMERIC) == 18
+
+
+def test_long_features_equal_pipeline_vectors(spark, folder):
+    clean = ap._clean_from(spark, folder)
+    _, encoded = ap.encode(clean)
+    from_vectors = sorted(map(tuple, ap.applicant_features(encoded).collect()))
+    long_form = sorted(map(tuple, ap.applicant_features_long(clean).collect()))
+    assert from_vectors == long_form

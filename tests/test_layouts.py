@@ -93,3 +93,11 @@ def test_layout_answers_small(spark, folder):
                                     formats=("parquet", "orc"))
     rows = out.collect()
     assert len(rows) == 2 * 2 * 4 and all(r.same_answer for r in rows)
+
+
+def test_same_multiset_counts_duplicates_and_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "n int, s string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (1, None)], "n int, s string")
+    c = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "n int, s string")
+    assert spark.range(1).select(lay.same_multiset(a, b)).first()[0] is True
+    assert spark.range(1).select(lay.same_multiset(a, c)).first()[0] is False

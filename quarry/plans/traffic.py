@@ -330,9 +330,13 @@ def alert_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return alert_history(Tables(spark, folder).packets)
 
 
-def alert_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+def alert_messages_job(spark: SparkSession, folder: str, bootstrap_servers: str | None = None) -> DataFrame:
+    """Messages for every transition, published to the alerts topic (or a fresh folder)."""
+    from quarry.session import fresh_path
     rules = _rules(spark, folder)
-    return alert_messages(alert_transitions(Tables(spark, folder).packets, rules), rules)
+    messages = alert_messages(alert_transitions(Tables(spark, folder).packets, rules), rules)
+    publish_alerts(messages, fresh_path(spark, "alerts", "messages"), bootstrap_servers=bootstrap_servers)
+    return messages
 
 
 def hourly_traffic_stats_batch_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,9 +83,11 @@ def statistics_table(spark: SparkSession, folder: str, name: str = "statistics_b
 
     The table is (re)declared over ``folder`` each time, so it always names the
     folder the stream writes to; dropping an external table keeps its files.
+    Files are found at any depth, so per-batch subfolders are read too.
     """
     from pyspark.sql.types import _parse_datatype_string
-    create_external_table(spark, name, folder, _parse_datatype_string(HOURLY_SCHEMA_DDL), "csv")
+    create_external_table(spark, name, folder, _parse_datatype_string(HOURLY_SCHEMA_DDL), "csv",
+                          {"recursiveFileLookup": "true"})
     return read_external_table(spark, name)
 
 

@@ -25,15 +25,29 @@ ACCESS_LINE = (r'(?s)^(\S+) [A-Za-z0-9_.-]+ [A-Za-z0-9_.-]+ \[(.*)\] ".*" [0-9]{
 BROWSER_CLASSES = ("IE", "FIREFOX", "OTHER")
 
 
+def matched_fields(lines: DataFrame, groups: list[tuple[str, int]], pattern: str = ACCESS_LINE) -> DataFrame:
+    """Well-formed lines only, with the named groups as columns.
+
+    One ``rlike`` keeps the matching lines; one ``regexp_replace`` rewrites each
+    into its groups joined by spaces, and one split recovers them. Only the
+    last group may hold spaces. Later steps filter aggregates, not rows, so
+    Catalyst never copies the regex into a further per-row filter.
+    """
+    packed = F.split(F.regexp_replace("line", pattern, " ".join(f"${g}" for _, g in groups)), " ", len(groups))
+    return lines.where(F.col("line").rlike(pattern)).select(
+        "log_file", *[packed[i].alias(name) for i, (name, _) in enumerate(groups)])
+
+
+def _bytes(text: str = "bytes_text"):
+    return F.when(F.col(text) != "-", F.col(text).try_cast("bigint"))
+
+
 def parse_access_lines(lines: DataFrame, pattern: str = ACCESS_LINE, client: int = 1, time: int | None = 2,
                        nbytes: int = 3, agent: int = 4) -> DataFrame:
     """Every input row with ``ok`` and, for matching rows, the extracted groups.
 
     The group numbers are parameters, so any pattern whose client and byte
-    groups hold no spaces works. Client, bytes and agent come from one
-    ``regexp_replace`` that rewrites a matching line to ``client bytes agent``
-    and one split, instead of one regex pass per group; the time group is
-    extracted only by jobs that select it.
+    groups hold no spaces works.
     """
     ok = F.col("line").rlike(pattern)
     packed = F.split(F.regexp_replace("line", pattern, f"${client} ${nbytes} ${agent}"), " ", 3)
@@ -45,16 +59,14 @@ def parse_access_lines(lines: DataFrame, pattern: str = ACCESS_LINE, client: int
                         F.when(ok, packed[2]).alias("user_agent"))
 
 
-def access_log_ingest(lines: DataFrame, pattern: str = ACCESS_LINE, **groups) -> DataFrame:
+def access_log_ingest(lines: DataFrame, pattern: str = ACCESS_LINE, client: int = 1, nbytes: int = 3,
+                      agent: int = 4) -> DataFrame:
     """Well-formed rows: client, bytes (NULL for '-') and user agent.
 
-    ``groups`` overrides the group numbers of a custom pattern
-    (``client``, ``nbytes``, ``agent``, ``time``).
+    The group numbers may be changed for a custom pattern.
     """
-    parsed = parse_access_lines(lines, pattern, **groups).where("ok")
-    return parsed.select("log_file", "client",
-                         F.when(F.col("bytes_text") != "-", F.col("bytes_text").try_cast("bigint"))
-                         .alias("bytes"), "user_agent")
+    rows = matched_fields(lines, [("client", client), ("bytes_text", nbytes), ("user_agent", agent)], pattern)
+    return rows.select("log_file", "client", _bytes().alias("bytes"), "user_agent")
 
 
 def access_log_rejects(lines: DataFrame, pattern: str = ACCESS_LINE) -> DataFrame:
@@ -76,15 +88,16 @@ def ingest_with_rejects(lines: DataFrame, rejects_path: str,
     return access_log_ingest(lines, pattern)
 
 
-def _numeric(lines: DataFrame) -> DataFrame:
-    return access_log_ingest(lines).where(F.col("bytes").isNotNull())
-
-
 def client_traffic(lines: DataFrame) -> DataFrame:
-    """Mean and total bytes per client over lines with a byte count, largest total first."""
-    per = _numeric(lines).groupBy("client").agg(F.avg("bytes").alias("mean_bytes"),
-                                                F.sum("bytes").alias("total_bytes"))
-    return per.orderBy(F.desc("total_bytes"), F.asc("client"))
+    """Mean and total bytes per client over lines with a byte count, largest total first.
+
+    '-' lines give NULL bytes, which the aggregates skip; clients without any
+    byte count are dropped after grouping.
+    """
+    rows = access_log_ingest(lines)
+    per = rows.groupBy("client").agg(F.avg("bytes").alias("mean_bytes"), F.sum("bytes").alias("total_bytes"),
+                                     F.count("bytes").alias("_n"))
+    return per.where(F.col("_n") > 0).drop("_n").orderBy(F.desc("total_bytes"), F.asc("client"))
 
 
 def top_clients_by_bytes(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -97,26 +110,27 @@ def browser_counts(lines: DataFrame) -> DataFrame:
     Conditional counts in one global aggregate, then one row per class, so an
     empty class still yields a row and no join is needed.
     """
+    rows = access_log_ingest(lines)
     cls = browser_class(F.col("user_agent"))
-    totals = _numeric(lines).agg(*[F.count(F.when(cls == c, F.lit(1))).alias(c) for c in BROWSER_CLASSES])
+    has_bytes = F.col("bytes").isNotNull()
+    totals = rows.agg(*[F.count(F.when(has_bytes & (cls == c), F.lit(1))).alias(c) for c in BROWSER_CLASSES])
     stacked = ", ".join(f"'{c}', `{c}`" for c in BROWSER_CLASSES)
     return totals.selectExpr(f"stack({len(BROWSER_CLASSES)}, {stacked}) AS (browser_class, lines)")
 
 
 def bytes_by_browser_class(lines: DataFrame) -> DataFrame:
-    rows = _numeric(lines).select(browser_class(F.col("user_agent")).alias("browser_class"), "bytes")
-    return rows.groupBy("browser_class").agg(F.count(F.lit(1)).alias("lines"),
-                                             F.sum("bytes").alias("total_bytes"),
-                                             F.avg("bytes").alias("mean_bytes"))
+    rows = access_log_ingest(lines).select(browser_class(F.col("user_agent")).alias("browser_class"), "bytes")
+    per = rows.groupBy("browser_class").agg(F.count("bytes").alias("lines"), F.sum("bytes").alias("total_bytes"),
+                                            F.avg("bytes").alias("mean_bytes"))
+    return per.where(F.col("lines") > 0)
 
 
 def client_daily_traffic(lines: DataFrame) -> DataFrame:
     """Requests, requests with bytes and their sum per client and calendar day."""
-    parsed = parse_access_lines(lines).where("ok")
+    rows = matched_fields(lines, [("client", 1), ("bytes_text", 3), ("time_text", 2)])
     day = F.try_to_timestamp(F.substring("time_text", 1, 11), F.lit("dd/MMM/yyyy")).cast("date")
-    nbytes = F.when(F.col("bytes_text") != "-", F.col("bytes_text").try_cast("bigint"))
-    rows = parsed.select("client", day.alias("day"), nbytes.alias("b"))
-    return rows.groupBy("client", "day").agg(
+    per = rows.select("client", day.alias("day"), _bytes().alias("b"))
+    return per.groupBy("client", "day").agg(
         F.count(F.lit(1)).alias("requests"), F.count("b").alias("byte_requests"),
         F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("total_bytes"))
 

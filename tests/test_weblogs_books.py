@@ -92,5 +92,5 @@ def test_longest_word_ignores_case(spark):
 def test_custom_pattern_with_three_groups(spark):
     lines = _log(spark, ["1:2:3", "ip32 1000 x"])
     got = [tuple(r) for r in weblogs.access_log_ingest(lines, r"^(.*):(.*):(.*)$", client=1, nbytes=2,
-                                                        agent=3, time=None).collect()]
+                                                        agent=3).collect()]
     assert got == [("f", "1", 2, "3")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A whole field that is an optional sign followed by decimal digits.
@@ -14,6 +14,18 @@ def tab_fields(line: Column | str) -> Column:
     return F.split(F.col(line) if isinstance(line, str) else line, "\t", -1)
 
 
+def split_once(lines: DataFrame, *keep: str, line: str = "line") -> DataFrame:
+    """``keep`` columns plus ``p``, the tab-separated parts, split once per line.
+
+    The parts come out of a one-row generator: Catalyst pushes a filter on a
+    projected expression down by copying the expression into the filter, so a
+    plain ``select(split(...))`` followed by filters on the parts would split
+    each line again for every filter. Filters on a generator's output stay
+    above it, and the split runs once.
+    """
+    return lines.select(*keep, F.explode(F.array(tab_fields(line))).alias("p"))
+
+
 def field(parts: Column, index: int) -> Column:
     """Zero-based field ``index``; NULL when the line is shorter."""
     return F.get(parts, index)

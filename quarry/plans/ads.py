@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.agents import AGENT_FIELDS, browser_class, os_class, parse_agent
-from quarry.functions.fields import field, missing_token, strict_int, tab_fields
+from quarry.functions.fields import field, missing_token, split_once, strict_int, tab_fields
 from quarry.operators.relational import (join_lookup_default, most_frequent_with_ties,
                                          sized_broadcast)
 from quarry.operators.sketches import heavy_hitters
@@ -40,7 +40,7 @@ def impression_fields(lines: DataFrame) -> DataFrame:
 
 
 def _with_parts(lines: DataFrame) -> DataFrame:
-    return lines.select("log_file", tab_fields("line").alias("p"))
+    return split_once(lines, "log_file")
 
 
 def _city_dim(cities: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def hourly_high_bids_by_os_class(lines: DataFrame, bound: int = HIGH_BID) -> Dat
 
 def bid_ids(bid_lines: DataFrame) -> DataFrame:
     """Visitor id (field 2, as is) of each bid line with at least three fields, not 'null'."""
-    p = bid_lines.select(tab_fields("line").alias("p"))
+    p = split_once(bid_lines)
     ids = p.where(F.size("p") >= 3).select(field(F.col("p"), 2).alias("id"))
     return ids.where(F.col("id") != "null")
 

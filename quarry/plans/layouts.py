@@ -198,13 +198,17 @@ def flights_bucketed(flights: DataFrame, database: str = DATABASE) -> DataFrame:
 CLUSTERED_COLUMNS = ("dest", "origin", "carrier", "month", "day_of_month", "flight_num")
 
 
-def write_clustered_by(df: DataFrame, path: str, column: str, files: int = 16) -> None:
+def write_clustered_by(df: DataFrame, path: str, column: str, files: int = 16,
+                       tie_breakers: Sequence[str] = ("origin",)) -> None:
     """Range-partition and sort on ``column`` so each file covers a narrow value range.
 
-    Parquet keeps per-row-group min/max statistics and a bloom filter on the
-    column, so an equality lookup skips files and row groups.
+    The range key continues with ``tie_breakers``, so one very frequent value
+    is cut across several files instead of landing in one task. Parquet keeps
+    per-row-group min/max statistics and a bloom filter on the column, so an
+    equality lookup skips files and row groups.
     """
-    (df.repartitionByRange(files, column).sortWithinPartitions(column)
+    keys = [column, *[c for c in tie_breakers if c in df.columns and c != column]]
+    (df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
      .write.mode("overwrite").option(f"parquet.bloom.filter.enabled#{column}", "true")
      .parquet(path))
 

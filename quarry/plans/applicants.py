@@ -289,11 +289,6 @@ def roc_points(scores: DataFrame) -> DataFrame:
     return origin.unionByName(pts).orderBy(F.desc("threshold"))
 
 
-def trapezoid_auc(points: DataFrame) -> float:
-    rows = sorted(((r.fpr, r.tpr) for r in points.collect()))
-    return sum((x1 - x0) * (y1 + y0) / 2 for (x0, y0), (x1, y1) in zip(rows, rows[1:]))
-
-
 # ---------------------------------------------------------------- folder jobs
 
 def _clean_from(spark: SparkSession, folder: str) -> DataFrame:

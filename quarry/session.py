@@ -8,7 +8,6 @@ folder.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,7 +66,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
-
-
-def local_dir_exists(path: str) -> bool:
-    return os.path.isdir(path)

@@ -60,6 +60,11 @@ def test_line_numbers_align_across_splits(spark, tmp_path):
             spark.conf.set(k, v)
 
 
+def trapezoid_auc(points):
+    pts = sorted(points)
+    return sum((x1 - x0) * (y1 + y0) / 2 for (x0, y0), (x1, y1) in zip(pts, pts[1:]))
+
+
 def test_model_invariants_on_small_grid(spark, folder):
     clean = ap._clean_from(spark, folder)
     _, encoded = ap.encode(clean)
@@ -75,7 +80,7 @@ def test_model_invariants_on_small_grid(spark, folder):
     pts = [(r.fpr, r.tpr) for r in roc.collect()]
     assert pts[0] == (0.0, 0.0) and pts[-1] == (1.0, 1.0)
     assert all(b[0] >= a[0] and b[1] >= a[1] for a, b in zip(pts, pts[1:]))
-    assert abs(ap.trapezoid_auc(roc) - summary.train_auc) < 1e-9
+    assert abs(trapezoid_auc(pts) - summary.train_auc) < 1e-9
     assert fitted.grid_table().count() == len(points)
     probs = fitted.scores.select("probability").collect()
     assert all(0.0 <= r.probability <= 1.0 for r in probs)

@@ -1,7 +1,7 @@
 """Running totals over a global order without funnelling rows into one task.
 
 Rows are cut into value ranges by approximate quantiles of the order column
-(a few dozen boundaries reach the driver, never the rows). Each range is
+(a few dozen boundaries reach the Spark driver, never the rows). Each range is
 summed in order by its own window partition; range totals, one row per
 range, give each range its starting offset. The range of a row is a pure
 function of its value, so a recomputed task assigns rows exactly as before,

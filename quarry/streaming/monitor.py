@@ -107,13 +107,18 @@ def _rule_ticks(secs: np.ndarray, vals: np.ndarray, rule: Rule, low: int, high:
     return cand, prefix[hi] - prefix[lo]
 
 
-def make_monitor_function(rules: Sequence[Rule], hourly: bool = True):
+def make_monitor_function(rules: Sequence[Rule], hourly: bool = True, idle_expiry_s: int | None = None):
+    """The per-host state function. With ``idle_expiry_s``, a host silent that long
+    (in event time) with nothing left to close is forgotten, which bounds state
+    at the cost of a repeated first alert if it returns; by default every host's
+    last status is kept."""
     rules = list(rules)
     max_period = max((r.period for r in rules), default=1)
 
     def monitor(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         ip = key[0]
-        st = json.loads(state.get[0]) if state.exists else {"sec": {}, "closed": {}, "last": {}, "hours": {}}
+        st = json.loads(state.get[0]) if state.exists else {"sec": {}, "closed": {}, "last": {}, "hours": {},
+                                                            "seen": None}
         sec_bytes = {int(k): v for k, v in st["sec"].items()}
         hours = {int(k): v for k, v in st["hours"].items()}
         if not state.hasTimedOut:
@@ -121,6 +126,7 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True):
                 if pdf.empty:
                     continue
                 s = pdf["sec"].to_numpy(dtype=np.int64)
+                st["seen"] = max(int(s.max()), st.get("seen") or int(s.max()))
                 b = pdf["bytes"].to_numpy(dtype=np.int64)
                 for sec, total in pd.Series(b).groupby(s).sum().items():
                     sec_bytes[int(sec)] = sec_bytes.get(int(sec), 0) + int(total)
@@ -171,9 +177,17 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True):
             sec_bytes = {k: v for k, v in sec_bytes.items() if k >= keep_from}
         st["sec"] = {str(k): v for k, v in sec_bytes.items()}
         st["hours"] = {str(k): v for k, v in hours.items()}
-        state.update((json.dumps(st),))
-        if next_wake:
-            state.setTimeoutTimestamp(max(min(next_wake) * 1000, (wm_ms if wm_ms > 0 else 0) + 1))
+        seen = st.get("seen")
+        idle = (idle_expiry_s is not None and not next_wake and seen is not None and closable is not None
+                and closable - seen >= idle_expiry_s)
+        if idle:
+            state.remove()
+        else:
+            state.update((json.dumps(st),))
+            if not next_wake and idle_expiry_s is not None and seen is not None:
+                next_wake = [seen + idle_expiry_s]
+            if next_wake:
+                state.setTimeoutTimestamp(max(min(next_wake) * 1000, (wm_ms if wm_ms > 0 else 0) + 1))
         cols = ["kind", "rule_type", "ip", "tick", "status", "value_mib", "time", "traffic_consumed",
                 "average_speed"]
         yield pd.DataFrame(out, columns=cols) if out else pd.DataFrame(
@@ -182,9 +196,10 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True):
     return monitor
 
 
-def monitor_stream(clean: DataFrame, rules: Sequence[Rule], hourly: bool = True) -> DataFrame:
+def monitor_stream(clean: DataFrame, rules: Sequence[Rule], hourly: bool = True,
+                   idle_expiry_s: int | None = None) -> DataFrame:
     """Alert transitions (and hourly rows when ``hourly``) from one stateful operator per host."""
-    fn = make_monitor_function(rules, hourly)
+    fn = make_monitor_function(rules, hourly, idle_expiry_s)
     # Epoch seconds travel as numbers, so the state never depends on the session time zone.
     rows = clean.select("ip", "ts", "bytes", F.unix_seconds("ts").alias("sec"))
     return rows.groupBy("ip").applyInPandasWithState(
@@ -201,9 +216,10 @@ def hourly_of(monitor_rows: DataFrame) -> DataFrame:
 
 
 def start_alert_stream(clean: DataFrame, rules: Sequence[Rule], out: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, idle_expiry_s: int | None = None) -> StreamingQuery:
     """Alert transitions appended as Parquet to ``out``; exactly once through the sink log."""
-    writer = (alerts_of(monitor_stream(clean, rules, hourly=False)).writeStream.outputMode("append")
+    rows = monitor_stream(clean, rules, hourly=False, idle_expiry_s=idle_expiry_s)
+    writer = (alerts_of(rows).writeStream.outputMode("append")
               .format("parquet").option("path", out).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()

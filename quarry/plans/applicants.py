@@ -68,6 +68,20 @@ def number_lines(df: DataFrame, name: str = "row_no") -> DataFrame:
     return out.select(*df.columns, (F.col("_i") + F.col("_o")).cast("bigint").alias(name))
 
 
+def pair_files(spark: SparkSession, applicants_path: str, targets_path: str) -> DataFrame:
+    """Pair raw applicant and target files (``;``-separated, ``NaN`` for NULL) line by line.
+
+    Each file is numbered by line position straight after the scan, before any
+    filter, then the two are joined on that number; the target file may be
+    shorter, and applicants past its end have no pair.
+    """
+    from quarry.sources.delimited import scan_csv_typed
+    from quarry.sources.tables import APPLICANT_FILE_SCHEMA, TARGET_FILE_SCHEMA
+    applicants = number_lines(scan_csv_typed(spark, applicants_path, APPLICANT_FILE_SCHEMA))
+    targets = number_lines(scan_csv_typed(spark, targets_path, TARGET_FILE_SCHEMA))
+    return pair_targets(applicants.select("row_no", *COLUMNS), targets.select("row_no", "target"))
+
+
 def complete_cases(paired: DataFrame) -> DataFrame:
     """Missing card counts become 0; then rows with any NULL (target included) drop."""
     return paired.na.fill(0, subset=["num_utilized_cards"]).na.drop(how="any")

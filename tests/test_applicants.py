@@ -109,3 +109,25 @@ def test_long_features_equal_pipeline_vectors(spark, folder):
     from_vectors = sorted(map(tuple, ap.applicant_features(encoded).collect()))
     long_form = sorted(map(tuple, ap.applicant_features_long(clean).collect()))
     assert from_vectors == long_form
+
+
+def test_raw_files_pair_by_line_position(spark, folder, tmp_path):
+    t = Tables(spark, folder)
+    apps = t.applicants.orderBy("row_no")
+    (apps.drop("row_no").coalesce(1).write.option("sep", ";").option("nullValue", "NaN")
+     .csv(str(tmp_path / "applicants")))
+    t.targets.orderBy("row_no").select("target").coalesce(1).write.option("sep", ";") \
+        .option("nullValue", "NaN").csv(str(tmp_path / "targets"))
+    small = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(small)
+    spark.conf.set(small, "4096")
+    try:
+        paired = ap.pair_files(spark, str(tmp_path / "applicants"), str(tmp_path / "targets"))
+        got = sorted(map(tuple, paired.collect()), key=lambda r: r[0])
+    finally:
+        spark.conf.set(small, old)
+    want = sorted(map(tuple, ap.pair_targets(t.applicants, t.targets).collect()), key=lambda r: r[0])
+    assert len(got) == len(want)
+    assert [r[0] for r in got] == [r[0] for r in want]
+    assert [r[-1] for r in got] == [r[-1] for r in want]
+    assert [r[1] for r in got] == [r[1] for r in want]

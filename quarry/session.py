@@ -66,3 +66,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Zip this package once per application and add it to the workers' Python path.
+
+    Functions run by ``mapInPandas`` or ``applyInPandasWithState`` are pickled
+    by reference, so workers must import ``quarry``. A cluster would normally
+    install the package or pass ``--py-files``; this does the same from a
+    running session. The zip goes to the shared root.
+    """
+    import io
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    target = shared_path(spark, "pyfiles", app, "quarry.zip")
+    if app in _SHIPPED:
+        return target
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with open(target, "wb") as fh:
+        fh.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
+    return target

@@ -120,3 +120,15 @@ def test_messages_are_tab_joined_and_stable(spark):
     fields = sorted((m.split("\t") for m in a), key=lambda f: f[1])[0]
     assert len(fields) == 7 and fields[1] == "2024-03-04 00:00:01" and fields[2] == "h"
     assert fields[3] == "LimitExceeded" and fields[6] == "3"
+
+
+def test_distinct_hosts_per_hour_within_bound(spark, folder):
+    from pyspark.sql import functions as F
+    from quarry.sources.tables import Tables
+    packets = Tables(spark, folder).packets
+    clean = tr.clean_packets(packets)
+    exact = {r.hour: r.n for r in clean.groupBy(tr.utc_hour_start(F.col("sec")).alias("hour"))
+             .agg(F.count_distinct("ip").alias("n")).collect()}
+    approx = {r.hour: r.hosts_estimate for r in tr.approx_distinct_hosts_per_hour(packets).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[h] - n) <= 0.05 * n for h, n in exact.items())

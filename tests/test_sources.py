@@ -61,3 +61,14 @@ def test_delimited_single_ordered_file(spark, tmp_path):
     assert len(parts) == 1
     lines = (tmp_path / "o" / parts[0]).read_text().splitlines()
     assert [int(x.split("\t")[0]) for x in lines] == list(range(99, -1, -1))
+
+
+def test_longest_word_from_raw_text_files(spark, folder, tmp_path):
+    from quarry.plans import books
+    from quarry.sources.tables import Tables
+    table = Tables(spark, folder).book_lines
+    for i, part in enumerate(table.randomSplit([0.5, 0.5], seed=7)):
+        part.select("line").write.text(str(tmp_path / f"books{i}"))
+    lines = delimited.scan_text_lines(spark, [str(tmp_path / "books0"), str(tmp_path / "books1")])
+    assert lines.count() == table.count()
+    assert books.longest_word(lines).collect() == books.longest_word(table).collect()

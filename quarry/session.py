@@ -8,7 +8,11 @@ folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,12 +44,18 @@ def build_session(master: str | None = None, app: str = "quarry", conf: dict | N
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-shared folder for tables and checkpoints written by jobs."""
+    """The cluster-shared folder for tables and checkpoints written by jobs.
+
+    This is ``spark.checkpoint.dir``, with its scheme (``hdfs://``, ``s3a://``,
+    ``file:``). Only a session on one machine may leave it unset; its SQL
+    warehouse serves instead.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
@@ -71,33 +81,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> str:
-    """Zip this package once per application and add it to the workers' Python path.
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the workers' Python path, once per application.
 
-    Functions run by ``mapInPandas`` or ``applyInPandasWithState`` are pickled
-    by reference, so workers must import ``quarry``. A cluster would normally
+    Functions run by ``mapInArrow`` or ``applyInPandas`` are pickled by
+    reference, so workers must import ``quarry``. A cluster would normally
     install the package or pass ``--py-files``; this does the same from a
-    running session. The zip goes to the shared root.
+    running session. Spark itself carries the zip from the driver to executors.
     """
-    import io
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
-    target = shared_path(spark, "pyfiles", app, "quarry.zip")
     if app in _SHIPPED:
-        return target
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with open(target, "wb") as fh:
-        fh.write(buffer.getvalue())
-    spark.sparkContext.addPyFile(target)
+        return
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="quarry-")) / "quarry.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package.rglob("*.py")):
+            archive.write(path, path.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(target))
     _SHIPPED.add(app)
-    return target

@@ -10,7 +10,7 @@ goes first:
    partition counts its anchors in the cells of a sketch; the sums of the
    partition sketches never underestimate how many documents hold a window.
 2. Only windows whose every cell was counted twice or more are grouped
-   exactly, by 128 bits of hash. A window that repeats is always among them.
+   exactly, by 80 bits of hash. A window that repeats is always among them.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def _candidates(batches, window: int, gram: int, maps):
             owner = np.searchsorted(bounds, at, "right") - 1
             yield pa.record_batch(
                 [pa.array(hash_runs(words, window, seed=21)[at].view(np.int64)),
-                 pa.array(hash_runs(words, window, seed=31)[at].view(np.int64)),
+                 pa.array((hash_runs(words, window, seed=31)[at] >> np.uint64(48)).astype(np.int32)),
                  pa.array(ids[row + owner].astype(np.int64)), pa.array(keys[row + owner]),
                  pa.array((at - bounds[owner]).astype(np.int32))],
                 ["h1", "h2", "id", "key", "place"])
@@ -174,7 +174,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     maps = spark.sparkContext.broadcast(
         _repeated_cells(texts.select("text"), window, gram, width_bits, map_bits))
     windows = texts.mapInArrow(lambda b: _candidates(b, window, gram, maps),
-                               "h1 long, h2 long, id long, key long, place int")
+                               "h1 long, h2 int, id long, key long, place int")
     firsts = (windows.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .filter("first < last").select("h1", "h2", "first"))
     covered = (windows.join(firsts, ["h1", "h2"]).filter("id > first")

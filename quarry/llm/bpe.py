@@ -16,7 +16,7 @@ import base64
 import functools
 import os
 import re
-from itertools import chain
+import struct
 from pathlib import Path
 
 import ahocorasick
@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
-REMEMBERED = 400_000  # entries a worker keeps of each kind before it starts afresh
+REMEMBERED = 300_000  # entries of a worker's tables; what was used since the last clearing is kept
 
 
 def split_chunks(text: str) -> list[str]:
@@ -91,6 +91,15 @@ class BytePairEncoder:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        longest = [rank for _, (_, rank) in self._automaton.iter_long(piece.decode("latin-1"))]
+        known = self._pairs
+        for pair in zip(longest, longest[1:]):
+            if not (known[pair] if pair in known else self._agree(*pair)):
+                return self._backtrack(piece)
+        return longest
+
+    def _backtrack(self, piece: bytes) -> list[int]:
+        """For pieces whose longest matches don't all agree."""
         options: list[list[tuple[int, int]]] = [[] for _ in piece]  # by start, shortest first
         for end, (length, rank) in self._automaton.iter(piece.decode("latin-1")):
             options[end - length + 1].append((length, rank))
@@ -117,12 +126,19 @@ class _Chunks(dict):
     def __init__(self, encoder: BytePairEncoder):
         super().__init__()
         self.encoder = encoder
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        ids = chain.from_iterable(self.encoder.encode_piece(p.encode()) for p in _SPLIT.findall(chunk))
-        made = self[chunk] = np.array(list(ids), "<u4").tobytes()
+        made = self.older.get(chunk)
+        if made is None:
+            ids: list[int] = []
+            for piece in _SPLIT.findall(chunk):
+                ids += self.encoder.encode_piece(piece.encode())
+            made = struct.pack(f"<{len(ids)}I", *ids)
+        self[chunk] = made
         return made
 
 

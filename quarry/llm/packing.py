@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import os
 import zlib
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import REMEMBERED, split_chunks
+from quarry.llm.bpe import SPLIT_PATTERN, read_ranks
 from quarry.llm.frames import free_name, prepare, stored
 from quarry.sources.tables import read_table
 
@@ -27,49 +27,35 @@ PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 ROWS_IN_GROUP = 20_000  # rows that are ranked together, however many share a length
 
 
-def _cut(batches, tokenizer, capacity: int, end_id: int):
+def _cut(batches, ranks, capacity: int, end_id: int):
     """Tokenise, end each document with ``end_id`` and cut what is longer than a sequence."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
-    encoder = Tokenizer.from_str(tokenizer.value)
-    encoder.encode_special_tokens = True
-    known: dict[str, bytes] = {}
-    end = np.array([end_id], "<u4").tobytes()
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks.value),
+                                 special_tokens={})
     for batch in batches:
         rows = []
-        for at in range(0, batch.num_rows, 500):
-            texts = [split_chunks(t or "") for t in batch.column(1).slice(at, 500).to_pylist()]
-            new = list(set(chain.from_iterable(texts)).difference(known))
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(chain.from_iterable(texts)))
-            known.update((chunk, np.array(found.ids, "<u4").tobytes()) for chunk, found in
-                         zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)))
-            for doc, chunks in zip(batch.column(0).slice(at, 500).to_pylist(), texts):
-                ids = b"".join(map(known.__getitem__, chunks)) + end
-                total, start = len(ids) // 4, 0
-                length = total % capacity or capacity
-                while start < total:
-                    piece = -(-start // capacity)  # only the first can be shorter
-                    rows.append((doc, piece, start, length, zlib.crc32(ids[4 * start:4 * (start + length)])))
-                    start, length = start + length, capacity
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            tokens = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+            start, length = 0, len(tokens) % capacity or capacity
+            while start < len(tokens):
+                piece = -(-start // capacity)  # only the first can be shorter
+                rows.append((doc, piece, start, length, zlib.crc32(tokens[start:start + length])))
+                start, length = start + length, capacity
         names = ["id", "piece", "start", "length", "ids_crc32"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 5, kinds)], names)
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
+def cut_documents(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text",
                   capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """The pieces of each tokenised document, none longer than ``capacity`` tokens.
 
-    ``tokenizer`` is the JSON text of a tokenizer. Each document ends with
+    ``ranks`` is the content of a ``.tiktoken`` file. Each document ends with
     ``end_id``, so NULL and empty texts are one token long. Only documents over
     ``capacity`` are cut; the first piece takes the remainder. Columns: the id,
     piece, start, length, ids_crc32.
     """
     prepare(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     cut = docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(
         lambda b: _cut(b, shared, capacity, end_id), PIECES)
     return cut.withColumnRenamed("id", id_column)
@@ -151,5 +137,5 @@ def packed_documents_job(spark: SparkSession, folder: str, tokenizer_dir: str |
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048) -> DataFrame:
     """Tokenise, cut and pack ``docs``; one row for each piece."""
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
-    return pack(cut_documents(docs, tokenizer, capacity=capacity), capacity=capacity)
+    ranks = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    return pack(cut_documents(docs, ranks, capacity=capacity), capacity=capacity)

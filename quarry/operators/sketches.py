@@ -59,7 +59,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, capacity: i
     With ``capacity`` 2000 the undercount is below 0.05 % of N, so every key
     holding ``support`` of the rows is kept and no key below ``support`` / 2 is.
     """
-    merged = frequent_items(df, column, capacity).persist()
+    merged = frequent_items(df, column, capacity)
     n = merged.where(F.col("is_total")).select(F.sum("est")).scalar()
     keep = merged.where(~F.col("is_total") & (F.col("est") >= F.lit(0.75 * support) * n))
     return keep.select(F.col("key").alias(column), F.col("est").cast("bigint").alias(out_count))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.agents import AGENT_FIELDS, browser_class, os_class, parse_agent
 from quarry.functions.fields import field, missing_token, split_once, strict_int, tab_fields
-from quarry.operators.relational import (join_lookup_default, most_frequent_with_ties,
-                                         sized_broadcast)
+from quarry.operators.relational import (join_lookup_default, most_frequent_with_ties)
 from quarry.operators.sketches import heavy_hitters
 from quarry.session import shared_path
 from quarry.sinks.files import write_delimited
@@ -109,7 +108,7 @@ def enriched_impressions(lines: DataFrame, cities: DataFrame) -> DataFrame:
     p = _with_parts(lines).where(F.size("p") >= 8)
     rows = p.select("log_file", field(F.col("p"), 0).alias("bid_id"),
                     field(F.col("p"), 4).alias("user_agent"), field(F.col("p"), 7).alias("city_id"))
-    dim = sized_broadcast(_city_dim(cities))
+    dim = _city_dim(cities)
     named = rows.join(dim, rows.city_id == dim.city_key).drop("city_key").withColumnRenamed("city_name", "city")
     ua = parse_agent(F.col("user_agent"))
     return named.select("log_file", "bid_id", "city_id", "city", "user_agent",
@@ -131,7 +130,7 @@ def city_agent_profile(enriched: DataFrame) -> DataFrame:
     small table, and the joins back on city are between per-city results.
     """
     base = enriched.groupBy("city", "device_type", "ua_family", "os_group").agg(
-        F.count(F.lit(1)).alias("n")).persist()
+        F.count(F.lit(1)).alias("n"))
 
     def top(col: str, count_name: str) -> DataFrame:
         per = base.groupBy("city", col).agg(F.sum("n").alias(count_name))
@@ -151,7 +150,7 @@ def top_os_class_per_city(lines: DataFrame, cities: DataFrame) -> DataFrame:
     per_id = (p.groupBy(field(F.col("p"), 7).alias("city_id"),
                         os_class(field(F.col("p"), 4)).alias("os_class"))
               .agg(F.count(F.lit(1)).alias("n")))
-    dim = sized_broadcast(_city_dim(cities))
+    dim = _city_dim(cities)
     per_city = (per_id.join(dim, per_id.city_id == dim.city_key)
                 .groupBy(F.col("city_name").alias("city"), "os_class")
                 .agg(F.sum("n").alias("impressions")))
@@ -223,12 +222,13 @@ def approx_top_bidder_ids(bid_lines: DataFrame, support: float = 0.01) -> DataFr
 # ---------------------------------------------------------------- folder jobs
 
 def top_bidder_ids_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_bidder_ids(Tables(spark, folder).bid_lines)
+    """The most frequent bidders, also written as tab-separated text under the shared folder."""
+    return top_bidder_ids_report(spark, folder, shared_path(spark, "reports", "top_bidder_ids"))
 
 
 def top_bidder_ids_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Top ids written as one tab-separated text file, ordered by count."""
-    result = top_bidder_ids_job(spark, folder)
+    result = top_bidder_ids(Tables(spark, folder).bid_lines)
     write_delimited(result, out, sep="\t", single_file=True)
     return result
 
@@ -242,12 +242,13 @@ def impression_fields_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_bid_impressions_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return high_bid_impressions(t.impression_lines, t.ad_cities)
+    """High bids by city and OS class, also written with a folder for each class under the shared folder."""
+    return high_bid_impressions_report(spark, folder, shared_path(spark, "reports", "high_bid_impressions"))
 
 
 def high_bid_impressions_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    result = high_bid_impressions_job(spark, folder)
+    t = Tables(spark, folder)
+    result = high_bid_impressions(t.impression_lines, t.ad_cities)
     write_high_bid_by_os_class(result, out)
     return result
 

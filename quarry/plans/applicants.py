@@ -12,19 +12,21 @@ model and reports all come from the same encoding. Folds are a hash of
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cumulative import running_totals
-from quarry.session import shared_path
+from quarry.session import ensure_checkpoint_dir, shared_path, ship_package
 from quarry.sources.tables import (APPLICANT_COLUMNS, APPLICANTS_SCHEMA, TARGETS_SCHEMA, Tables,
                                    check_schema)
 
@@ -228,9 +230,8 @@ def applicant_features_long(clean: DataFrame) -> DataFrame:
 
 
 def sized_levels(levels: DataFrame) -> DataFrame:
-    from quarry.operators.relational import sized_broadcast
-    return sized_broadcast(levels.select(F.col("column_name").alias("l_column"),
-                                         F.col("level").cast("double").alias("l_level"), "level_index"))
+        return levels.select(F.col("column_name").alias("l_column"),
+                                         F.col("level").cast("double").alias("l_level"), "level_index")
 
 
 def grid(elastic_net=ELASTIC_NET, max_iter=MAX_ITER, reg_param=REG_PARAM) -> list[tuple[float, int, float]]:
@@ -243,12 +244,87 @@ def _evaluator(raw: str = "rawPrediction") -> BinaryClassificationEvaluator:
                                          metricName="areaUnderROC", numBins=0)
 
 
-def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]], parallelism: int = 16):
-    lr = LogisticRegression(featuresCol="features", labelCol="label")
-    maps = [{lr.elasticNetParam: en, lr.maxIter: it, lr.regParam: reg} for en, it, reg in points]
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=maps, evaluator=_evaluator(), numFolds=FOLDS, foldCol="fold",
-                        parallelism=parallelism)
-    return cv.fit(encoded)
+FIT_COLUMNS = "elastic_net double, max_iter int, reg_param double, auc double"
+
+
+def _area(scores: np.ndarray, labels: np.ndarray) -> float:
+    """Area under the ROC curve from mean ranks, NaN if a label is missing."""
+    positives = int(labels.sum())
+    negatives = len(labels) - positives
+    if not positives or not negatives:
+        return float("nan")
+    ranks = pd.Series(scores).rank().to_numpy()
+    return float((ranks[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives))
+
+
+def elastic_net_path(x: np.ndarray, y: np.ndarray, elastic_net: float, reg: float, stops: list[int]):
+    """Logistic regression by accelerated proximal gradient; (stop, weights, intercept) at each iteration count.
+
+    Columns are scaled to unit deviation, and the penalty acts on the scaled weights.
+    """
+    deviation = x.std(axis=0, ddof=1) if len(x) > 1 else np.zeros(x.shape[1])
+    scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    z = np.column_stack([(x - x.mean(axis=0)) * scale, np.ones(len(x))])
+    v = np.ones(z.shape[1])
+    for _ in range(20):  # the largest curvature sets the step
+        v = z.T @ (z @ v)
+        v /= np.linalg.norm(v) or 1
+    step = 1 / (1.05 * np.linalg.norm(z @ v) ** 2 / (4 * len(z)) + reg * (1 - elastic_net) + 1e-12)
+    penalised = np.append(np.ones(x.shape[1]), 0)
+    w = ahead = np.zeros(z.shape[1])
+    pace = 1.0
+    for i in range(1, max(stops) + 1):
+        slope = z.T @ (1 / (1 + np.exp(-np.clip(z @ ahead, -500, 500))) - y) / len(z)
+        moved = ahead - step * (slope + reg * (1 - elastic_net) * penalised * ahead)
+        new = np.sign(moved) * np.maximum(np.abs(moved) - step * reg * elastic_net * penalised, 0)
+        next_pace = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
+        ahead, w, pace = new + (pace - 1) / next_pace * (new - w), new, next_pace
+        if i in stops:
+            weights = w[:-1] * scale
+            yield i, weights, w[-1] - x.mean(axis=0) @ weights
+
+
+def _fit_paths(frames, rows, stops):
+    """Each input row is one path: a penalty and the fold that it leaves out."""
+    x, y, folds = rows.value
+    for frame in frames:
+        found = []
+        for path in frame.itertuples(index=False):
+            train, test = folds != path.fold, folds == path.fold
+            if train.any() and test.any():
+                for stop, weights, _ in elastic_net_path(x[train], y[train], path.elastic_net, path.reg_param, stops):
+                    found.append((path.elastic_net, stop, path.reg_param, _area(x[test] @ weights, y[test])))
+        yield pd.DataFrame(found, columns=["elastic_net", "max_iter", "reg_param", "auc"])
+
+
+@dataclass
+class CrossValidated:
+    avgMetrics: list[float]
+    bestModel: LogisticRegressionModel
+
+
+def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]], fit_rows: int = 50_000) -> CrossValidated:
+    """Mean area under the ROC curve of every grid point, and a model fitted with the best on all rows.
+
+    Iteration limits are stops on one path, so a task fits one penalty on one
+    set of folds and reports all limits. Folds are compared on at most
+    ``fit_rows`` rows, chosen by a hash of their number; each task holds these.
+    """
+    spark = encoded.sparkSession
+    ship_package(spark)
+    sample = (encoded.select(vector_to_array("features").alias("x"), "label", "fold", "row_no")
+              .orderBy(F.xxhash64("row_no"), "row_no").limit(fit_rows).toPandas())
+    rows = spark.sparkContext.broadcast((np.stack(sample.x.to_numpy()), sample.label.to_numpy(float), sample.fold.to_numpy()))
+    stops = sorted({it for _, it, _ in points})
+    paths = [(float(en), float(reg), fold) for en, reg in sorted({(en, reg) for en, _, reg in points}) for fold in range(FOLDS)]
+    found = (spark.createDataFrame(paths, "elastic_net double, reg_param double, fold int").repartition(len(paths))
+             .mapInPandas(lambda frames: _fit_paths(frames, rows, stops), FIT_COLUMNS).where(~F.isnan("auc"))
+             .groupBy("elastic_net", "max_iter", "reg_param").agg(F.avg("auc").alias("auc")).collect())
+    areas = {(r.elastic_net, r.max_iter, r.reg_param): r.auc for r in found}
+    means = [areas.get((float(en), it, float(reg)), 0.5) for en, it, reg in points]
+    en, it, reg = points[max(range(len(points)), key=lambda i: (means[i], -i))]
+    best = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=en, maxIter=it, regParam=reg)
+    return CrossValidated(means, best.fit(encoded))
 
 
 class ResponseModel:
@@ -333,19 +409,14 @@ def applicant_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return applicant_features_long(_clean_from(spark, folder))
 
 
-_FITTED: dict[tuple[str, str], ResponseModel] = {}
-
-
 def fitted_response_model(spark: SparkSession, folder: str) -> ResponseModel:
-    """Cross-validate over the full grid once per session and folder; reuse the fit."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _FITTED:
-        _, encoded = encode(_clean_from(spark, folder))
-        encoded = encoded.persist()
-        fitted = ResponseModel(encoded, grid(), cross_validate(encoded, grid()))
-        fitted.save(shared_path(spark, "models", "response_model"))
-        _FITTED[key] = fitted
-    return _FITTED[key]
+    """Cross-validate over the full grid and fit the best point, from the tables as they are now."""
+    ensure_checkpoint_dir(spark)
+    _, encoded = encode(_clean_from(spark, folder))
+    encoded = encoded.checkpoint()
+    fitted = ResponseModel(encoded, grid(), cross_validate(encoded, grid()))
+    fitted.save(shared_path(spark, "models", "response_model"))
+    return fitted
 
 
 def response_model_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sinks.files import write_text_lines
+from quarry.session import shared_path
 from quarry.sources.tables import Tables
 
 TOKEN = r"[A-Za-z0-9_]+"
@@ -61,7 +62,10 @@ def write_longest_word(result: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- folder jobs
 
 def longest_word_job(spark: SparkSession, folder: str) -> DataFrame:
-    return longest_word(Tables(spark, folder).book_lines)
+    """The longest word, also written as one text line under the shared folder."""
+    result = longest_word(Tables(spark, folder).book_lines)
+    write_longest_word(result, shared_path(spark, "reports", "longest_word"))
+    return result
 
 
 def longest_word_per_book_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import (count_by_key, distinct_list, filter_conditions,
-                                         sized_broadcast)
+from quarry.operators.relational import (count_by_key, distinct_list, filter_conditions)
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import Tables
 
@@ -33,7 +32,7 @@ def _codes_counted(flights: DataFrame, ends: Sequence[str] = ("origin", "dest"))
 def flights_per_carrier(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """Flights per carrier description, most first; codes sharing a description merge."""
     per_code = flights.groupBy("carrier").agg(F.count(F.lit(1)).alias("n"))
-    dim = sized_broadcast(carriers.select("code", "description"))
+    dim = carriers.select("code", "description")
     joined = per_code.join(dim, per_code.carrier == dim.code)
     return (joined.groupBy(F.col("description").alias("carrier"))
             .agg(F.sum("n").alias("flights"))
@@ -51,7 +50,7 @@ def _city_end_counts(flights: DataFrame, airports: DataFrame, city: str, month:
         F.explode(F.array(F.struct(F.lit("dep").alias("end"), F.col("origin").alias("iata")),
                           F.struct(F.lit("arr").alias("end"), F.col("dest").alias("iata")))).alias("e"))
     per_code = ends.groupBy("e.end", "e.iata").agg(F.count(F.lit(1)).alias("n"))
-    dim = sized_broadcast(airports.where(F.col("city") == city).select("iata"))
+    dim = airports.where(F.col("city") == city).select("iata")
     return per_code.join(dim, "iata").groupBy("end").agg(F.sum("n").alias("n"))
 
 
@@ -78,7 +77,7 @@ def busiest_airports(flights: DataFrame, airports: DataFrame, country: str = COU
                      months: Sequence[int] = SUMMER, k: int = 5) -> DataFrame:
     """The ``k`` airport names of ``country`` with most movements in ``months``."""
     per_code = _codes_counted(flights.where(F.col("month").isin(list(months))))
-    dim = sized_broadcast(airports.where(F.col("country") == country).select("iata", "airport"))
+    dim = airports.where(F.col("country") == country).select("iata", "airport")
     per_name = per_code.join(dim, "iata").groupBy("airport").agg(F.sum("n").alias("flights"))
     return per_name.orderBy(F.desc("flights"), F.asc("airport")).limit(k)
 
@@ -87,8 +86,8 @@ def carrier_cancellations(flights: DataFrame, carriers: DataFrame, airports: Dat
     """Carriers with more than one carrier-caused cancellation and the origin cities hit."""
     hit = (flights.where((F.col("cancelled") == 1) & (F.col("cancellation_code") == "A"))
            .groupBy("carrier", "origin").agg(F.count(F.lit(1)).alias("n")))
-    cdim = sized_broadcast(carriers.select("code", "description"))
-    adim = sized_broadcast(airports.select("iata", "city"))
+    cdim = carriers.select("code", "description")
+    adim = airports.select("iata", "city")
     joined = (hit.join(cdim, hit.carrier == cdim.code)
               .join(adim, hit.origin == adim.iata))
     return (joined.groupBy(F.col("description").alias("carrier"))
@@ -146,7 +145,7 @@ def carrier_monthly_cancellation_rate(flights: DataFrame, carriers: DataFrame) -
         F.count(F.when(cancelled, F.lit(1))).alias("cancelled"),
         F.count(F.when(cancelled & (F.col("cancellation_code") == "A"), F.lit(1))).alias("carrier_caused"),
         F.count(F.when(cancelled & (F.col("cancellation_code") == "B"), F.lit(1))).alias("weather"))
-    dim = sized_broadcast(carriers.select("code", "description"))
+    dim = carriers.select("code", "description")
     joined = per_code.join(dim, per_code.carrier == dim.code)
     out = joined.groupBy(F.col("description").alias("carrier"), "month").agg(
         *[F.sum(c).alias(c) for c in ("flights", "cancelled", "carrier_caused", "weather")])
@@ -160,7 +159,7 @@ def airport_delay_profile(flights: DataFrame, airports: DataFrame) -> DataFrame:
         F.sum("dep_delay").alias("dep_sum"), F.count("dep_delay").alias("dep_n"),
         F.sum("arr_delay").alias("arr_sum"), F.count("arr_delay").alias("arr_n"),
         F.count(F.when(F.col("arr_delay") > 15, F.lit(1))).alias("late_n"))
-    dim = sized_broadcast(airports.select("iata", "airport"))
+    dim = airports.select("iata", "airport")
     joined = per_code.join(dim, "iata")
     return joined.select(
         "iata", "airport", "flights",
@@ -169,39 +168,30 @@ def airport_delay_profile(flights: DataFrame, airports: DataFrame) -> DataFrame:
         F.try_divide(F.col("late_n").cast("double"), F.col("arr_n")).alias("late_share"))
 
 
-def airport_hops_from_hub(flights: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def airport_hops_from_hub(flights: DataFrame) -> DataFrame:
     """Breadth-first search over operated routes from the busiest origin.
 
     Each level is one join of the frontier with the route list and an anti join
-    against the codes already reached; the loop runs once per hop level, not
-    per row. Every few levels the reached set is checkpointed to the shared
-    checkpoint folder so the plan stays short.
+    against the codes already reached. Levels are written to the shared
+    checkpoint folder, so the plan of a level never holds those before it.
     """
-    spark = flights.sparkSession
-    routes = (flights.where(F.col("cancelled") == 0).select("origin", "dest").distinct()
-              .persist())
+    ensure_checkpoint_dir(flights.sparkSession)
+    routes = flights.where(F.col("cancelled") == 0).select("origin", "dest").distinct().checkpoint()
     per_origin = flights.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
-    start = (per_origin.select(F.min(F.struct(-F.col("n"), F.col("origin"))).alias("b"))
-             .where(F.col("b").isNotNull())
-             .select(F.col("b.origin").alias("iata"), F.lit(0).alias("hops")))
-    reached = start.persist()
-    frontier = reached
+    reached = (per_origin.select(F.min(F.struct(-F.col("n"), F.col("origin"))).alias("b"))
+               .where(F.col("b").isNotNull())
+               .select(F.col("b.origin").alias("iata"), F.lit(0).alias("hops"))).checkpoint()
     level = 0
     while True:
+        frontier = reached.where(F.col("hops") == level)
         level += 1
         step = (frontier.join(routes, frontier.iata == routes.origin)
                 .select(F.col("dest").alias("iata")).distinct()
                 .join(reached, "iata", "left_anti")
-                .select("iata", F.lit(level).alias("hops"))).persist()
+                .select("iata", F.lit(level).alias("hops"))).checkpoint()
         if step.isEmpty():
-            step.unpersist()
-            break
-        reached = reached.unionByName(step)
-        if level % checkpoint_every == 0:
-            ensure_checkpoint_dir(spark)
-            reached = reached.checkpoint(eager=True)
-        frontier = step
-    return reached.select("iata", F.col("hops").cast("int").alias("hops"))
+            return reached
+        reached = reached.unionByName(step).coalesce(8).checkpoint()
 
 
 SAMPLE_COLUMNS = ("year", "month", "carrier", "origin", "dest", "flight_num")

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import StorageLevel
 
 from quarry.operators.relational import union_all
 from quarry.sources.tables import Tables
@@ -36,7 +35,7 @@ DEFAULT_RULES = ((1, None, 5.0, 10), (2, None, 30.0, 60))
 STATUS_LABELS = {1: ("ThresholdExceeded", "ThresholdNorm"), 2: ("LimitExceeded", "LimitNorm")}
 
 # A host address entered in the settings: four dot-separated groups of 1-3 digits.
-HOST_PATTERN = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"
+HOST_PATTERN = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
 
 # Packet-size bands (inclusive upper bounds) with their labels.
 SIZE_BANDS = ((64, "0-64"), (576, "65-576"), (1500, "577-1500"), (9000, "1501-9000"), (None, "9001+"))
@@ -160,8 +159,7 @@ def window_changes(rule: Rule, seconds: DataFrame, day_seconds: int = 86_400) ->
     keyed = moves.select("ip", F.col("m.t").alias("tick_s"), F.col("m.d").alias("d"),
                          F.floor(F.col("m.t") / day_seconds).alias("day"))
     # One exchange on (ip, day) serves the per-tick sums, the day totals and both windows.
-    per_tick = (keyed.repartition("ip", "day").groupBy("ip", "day", "tick_s").agg(F.sum("d").alias("delta"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    per_tick = keyed.repartition("ip", "day").groupBy("ip", "day", "tick_s").agg(F.sum("d").alias("delta"))
     ordered = Window.partitionBy("ip", "day").orderBy("tick_s")
     local = per_tick.select(
         "ip", "day", "tick_s", "delta",

@@ -149,8 +149,6 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True, idle_expir
                 last = st["last"].get(rk)
                 bound = rule.limit_value * MIB
                 for t, ws in zip(ticks.tolist(), sums.tolist()):
-                    if ws == 0 and last is None:
-                        continue
                     value = ws / rule.period if rule.rule_type == 1 else float(ws)
                     status = rule.exceeded if value > bound else rule.norm
                     if status != last:

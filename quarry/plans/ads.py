@@ -15,7 +15,7 @@ from quarry.functions.agents import AGENT_FIELDS, browser_class, os_class, parse
 from quarry.functions.fields import field, missing_token, split_once, strict_int, tab_fields
 from quarry.operators.relational import (join_lookup_default, most_frequent_with_ties)
 from quarry.operators.sketches import heavy_hitters
-from quarry.session import shared_path
+from quarry.session import fresh_path, shared_path
 from quarry.sinks.files import write_delimited
 from quarry.sources.tables import Tables
 
@@ -223,7 +223,7 @@ def approx_top_bidder_ids(bid_lines: DataFrame, support: float = 0.01) -> DataFr
 
 def top_bidder_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent bidders, also written as tab-separated text under the shared folder."""
-    return top_bidder_ids_report(spark, folder, shared_path(spark, "reports", "top_bidder_ids"))
+    return top_bidder_ids_report(spark, folder, fresh_path(spark, "reports", "top_bidder_ids"))
 
 
 def top_bidder_ids_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -243,7 +243,7 @@ def impression_fields_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_bid_impressions_job(spark: SparkSession, folder: str) -> DataFrame:
     """High bids by city and OS class, also written with a folder for each class under the shared folder."""
-    return high_bid_impressions_report(spark, folder, shared_path(spark, "reports", "high_bid_impressions"))
+    return high_bid_impressions_report(spark, folder, fresh_path(spark, "reports", "high_bid_impressions"))
 
 
 def high_bid_impressions_report(spark: SparkSession, folder: str, out: str) -> DataFrame:

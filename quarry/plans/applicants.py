@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cumulative import running_totals
-from quarry.session import ensure_checkpoint_dir, shared_path, ship_package
+from quarry.session import ensure_checkpoint_dir, fresh_path, ship_package
 from quarry.sources.tables import (APPLICANT_COLUMNS, APPLICANTS_SCHEMA, TARGETS_SCHEMA, Tables,
                                    check_schema)
 
@@ -398,7 +398,7 @@ def applicant_complete_cases_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicant_valid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return clean_applicants(t.applicants, t.targets, shared_path(spark, "quarantine", "applicants"))
+    return clean_applicants(t.applicants, t.targets, fresh_path(spark, "quarantine", "applicants"))
 
 
 def categorical_levels_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,13 +415,13 @@ def fitted_response_model(spark: SparkSession, folder: str) -> ResponseModel:
     _, encoded = encode(_clean_from(spark, folder))
     encoded = encoded.checkpoint()
     fitted = ResponseModel(encoded, grid(), cross_validate(encoded, grid()))
-    fitted.save(shared_path(spark, "models", "response_model"))
+    fitted.save(fresh_path(spark, "models", "response_model"))
     return fitted
 
 
 def response_model_job(spark: SparkSession, folder: str) -> DataFrame:
     fitted = fitted_response_model(spark, folder)
-    roc_points(fitted.scores).write.mode("overwrite").parquet(shared_path(spark, "reports", "response_model_roc"))
+    roc_points(fitted.scores).write.mode("overwrite").parquet(fresh_path(spark, "reports", "response_model_roc"))
     return fitted.summary()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sinks.files import write_text_lines
-from quarry.session import shared_path
+from quarry.session import fresh_path
 from quarry.sources.tables import Tables
 
 TOKEN = r"[A-Za-z0-9_]+"
@@ -64,7 +64,7 @@ def write_longest_word(result: DataFrame, path: str) -> None:
 def longest_word_job(spark: SparkSession, folder: str) -> DataFrame:
     """The longest word, also written as one text line under the shared folder."""
     result = longest_word(Tables(spark, folder).book_lines)
-    write_longest_word(result, shared_path(spark, "reports", "longest_word"))
+    write_longest_word(result, fresh_path(spark, "reports", "longest_word"))
     return result
 
 

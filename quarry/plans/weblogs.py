@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.agents import browser_class
 from quarry.sinks.files import write_delimited, write_sequence_file
-from quarry.session import shared_path
+from quarry.session import fresh_path
 from quarry.sources.tables import Tables
 
 # Combined log format: client, two identity fields, [time], "request", status,
@@ -149,7 +149,7 @@ def write_client_traffic(result: DataFrame, csv_path: str, seq_path: str) -> Non
 def access_log_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed lines; malformed ones and the counts of both go to the shared folder."""
     lines = Tables(spark, folder).access_lines
-    out = shared_path(spark, "reports", "access_log_ingest")
+    out = fresh_path(spark, "reports", "access_log_ingest")
     ingest_counts(lines).write.mode("overwrite").parquet(f"{out}/counts")
     return ingest_with_rejects(lines, f"{out}/rejects")
 
@@ -160,7 +160,7 @@ def access_log_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic by client; both result files and the browser counts go to the shared folder."""
-    out = shared_path(spark, "reports", "client_traffic")
+    out = fresh_path(spark, "reports", "client_traffic")
     result, browsers = client_traffic_report(spark, folder, out)
     browsers.write.mode("overwrite").parquet(f"{out}/browser_counts")
     return result

@@ -1,7 +1,7 @@
 """Running totals over a global order without funnelling rows into one task.
 
 Rows are cut into value ranges by approximate quantiles of the order column
-(a few dozen boundaries reach the Spark driver, never the rows). Each range is
+(only the boundaries reach the Spark driver, never the rows). Each range is
 summed in order by its own window partition; range totals, one row per
 range, give each range its starting offset. The range of a row is a pure
 function of its value, so a recomputed task assigns rows exactly as before,
@@ -12,30 +12,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _range_of(value, bounds: Sequence[float]):
-    idx = F.lit(0)
-    for b in bounds:
-        idx = idx + F.when(value > F.lit(b), 1).otherwise(0)
-    return idx
-
-
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = True,
-                   ranges: int = 32) -> DataFrame:
+                   rows_in_range: int = 200_000) -> DataFrame:
     """Adds ``cum_<c>``: the sum of ``c`` over rows at or before each row in the order.
 
-    ``order_col`` must be unique per row (aggregate ties first); the order is
-    descending by default.
+    ``order_col`` is a number and must be unique per row (aggregate ties first);
+    the order is descending by default. The number of ranges grows with the rows.
     """
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if ranges > 1 else []
-    rng = _range_of(F.col(order_col), bounds)
+    ranges = -(-df.count() // rows_in_range)
+    cuts = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(df.approxQuantile(order_col, cuts, 0.1 / ranges))) if cuts else []
+    splits = [-float("inf"), *[b for b in bounds if abs(b) < float("inf")], float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_value", outputCol="_range").transform(
+        df.withColumn("_value", F.col(order_col).cast("double"))) if len(splits) > 2 else df.withColumn("_range", F.lit(0.0))
     if descending:
-        rng = F.lit(len(bounds)) - rng
-    ranged = df.withColumn("_range", rng)
+        ranged = ranged.withColumn("_range", -F.col("_range"))
     order = F.desc(order_col) if descending else F.asc(order_col)
     w = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(c).over(w).alias(f"_local_{c}") for c in sum_cols])

@@ -3,12 +3,14 @@
 Tables are managed tables of one database whose folder lies under the shared
 root, so dropping a table removes its files through the catalog. Writes are
 by column name (``saveAsTable`` and ``INSERT ... BY NAME``), never by position.
-Bucketed writes first hash-repartition on the bucket key, so each bucket is
-written by one task and the table holds one file per bucket and partition.
+Partitioned and bucketed writes are rebalanced on their keys first: few tasks
+write to each partition or bucket, and a value that many rows share is split
+over several tasks and files.
 """
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 
@@ -25,8 +27,11 @@ FORMATS = ("text", "avro", "rcfile", "orc", "parquet")
 LAYOUTS = ("plain", "month_partitions", "origin_buckets", "carrier_buckets", "month_carrier_buckets")
 BUCKETS = 32
 
-# Text copies write NULL as \N so empty strings and NULLs stay distinct.
-TEXT_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": ""}
+# Text copies write NULL as \N and quote every value, so empty strings and NULLs stay distinct.
+TEXT_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "quoteAll": "true", "nullValue": "\\N", "emptyValue": "",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+log = logging.getLogger(__name__)
 
 _DB_READY: set[str] = set()
 
@@ -51,7 +56,8 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by:
     """Drop ``name`` and write ``df`` as a new managed table of the given layout."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    data = df.repartition(buckets, bucket_by) if bucket_by else df
+    keys = [*partition_by, *([bucket_by] if bucket_by else [])]
+    data = df.hint("rebalance", *keys) if keys else df
     writer = data.write.mode("overwrite").format(AVRO if fmt == "avro" else ("csv" if fmt == "text" else fmt))
     if fmt == "text":
         writer = writer.options(**TEXT_OPTIONS)
@@ -163,6 +169,7 @@ def flights_format_copies(flights: DataFrame, formats: Sequence[str] = FORMATS,
             parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(fmt).alias("file_format"), "rows", same_multiset(back, flights).alias("same_rows")))
         except Exception:
+            log.exception("no %s copy", fmt)
             parts.append(spark.createDataFrame([(fmt, 0, False)], "file_format string, rows bigint, same_rows boolean"))
     out = parts[0]
     for p in parts[1:]:
@@ -198,24 +205,25 @@ def flights_bucketed(flights: DataFrame, database: str = DATABASE) -> DataFrame:
 CLUSTERED_COLUMNS = ("dest", "origin", "carrier", "month", "day_of_month", "flight_num")
 
 
-def write_clustered_by(df: DataFrame, path: str, column: str, files: int = 16,
+def write_clustered_by(df: DataFrame, path: str, column: str, rows_in_file: int = 2_000_000,
                        tie_breakers: Sequence[str] = ("origin",)) -> None:
     """Range-partition and sort on ``column`` so each file covers a narrow value range.
 
     The range key continues with ``tie_breakers``, so one very frequent value
-    is cut across several files instead of landing in one task. Parquet keeps
+    is cut across several files instead of landing in one task. Spark sizes the
+    ranges by bytes, and no file has more than ``rows_in_file`` rows. Parquet keeps
     per-row-group min/max statistics and a bloom filter on the column, so an
     equality lookup skips files and row groups.
     """
     keys = [column, *[c for c in tie_breakers if c in df.columns and c != column]]
-    (df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").option(f"parquet.bloom.filter.enabled#{column}", "true")
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").option("maxRecordsPerFile", rows_in_file).option(f"parquet.bloom.filter.enabled#{column}", "true")
      .parquet(path))
 
 
-def flights_clustered_by_dest(flights: DataFrame, path: str) -> DataFrame:
+def flights_clustered_by_dest(flights: DataFrame, path: str, rows_in_file: int = 2_000_000) -> DataFrame:
     spark = flights.sparkSession
-    write_clustered_by(flights, path, "dest")
+    write_clustered_by(flights, path, "dest", rows_in_file)
     per_dest = flights.groupBy("dest").agg(F.count(F.lit(1)).alias("n"))
     best = per_dest.select(F.min(F.struct(-F.col("n"), F.col("dest"))).alias("b")).first().b
     table = spark.read.parquet(path)
@@ -293,6 +301,7 @@ def flight_layout_answers(flights: DataFrame, carriers: DataFrame, airports: Dat
                 write_layout(flights, name, layout, fmt)
                 table = spark.table(name)
             except Exception:
+                log.exception("no table %s", name)
                 rows += [(layout, fmt, q, False, 0.0) for q in LAYOUT_QUERIES]
                 continue
             for q, fn in LAYOUT_QUERIES.items():
@@ -301,6 +310,7 @@ def flight_layout_answers(flights: DataFrame, carriers: DataFrame, airports: Dat
                     got = [tuple(r) for r in fn(table, carriers, airports).collect()]
                     ok = got == expected[q]
                 except Exception:
+                    log.exception("%s failed on %s", q, name)
                     ok = False
                 rows.append((layout, fmt, q, ok, time.perf_counter() - start))
     return spark.createDataFrame(rows, "layout string, file_format string, query string, same_answer boolean, "

@@ -90,7 +90,7 @@ def test_running_totals_match_sequential(spark):
     from quarry.operators.cumulative import running_totals
     vals = [(float(v), v % 3) for v in range(500)]
     df = spark.createDataFrame(vals, "t double, w long")
-    got = {r.t: r.cum_w for r in running_totals(df, "t", ["w"], ranges=7).collect()}
+    got = {r.t: r.cum_w for r in running_totals(df, "t", ["w"], rows_in_range=30).collect()}
     acc, want = 0, {}
     for t, w in sorted(vals, reverse=True):
         acc += w

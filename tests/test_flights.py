@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import count_by_key, filter_conditions
 from quarry.plans import flights as fl
 from quarry.sources.tables import Tables
 from tests.conftest import assert_same
@@ -65,22 +66,30 @@ def test_carrier_cancellations_needs_two(spark):
     assert [(r.carrier, r.flights, r.cities) for r in out] == [("Why", 2, "a, b")]
 
 
-def test_filter_conditions_semantics(spark):
-    from quarry.operators.relational import filter_conditions
-    df = spark.createDataFrame(
-        [("foo", 1, True), ("foo", 2, True), ("foo", 3, True), ("bar", 2, True), ("foo", 1, False),
-         ("bar", 2, False), (None, None, None)], "key string, n int, b boolean")
-    out = filter_conditions(df, [("n", [1, 2]), ("b", True)])
-    assert sorted(map(tuple, out.collect())) == [("bar", 2, True), ("foo", 1, True), ("foo", 2, True)]
-    assert filter_conditions(df, []).count() == 7
+def test_conditions_all_hold_and_lists_mean_any_of(spark):
+    flights = _flights(spark, [(month, carrier, "LAX", "SEA", late, None) for month in (5, 6, 7, 8)
+                               for carrier in ("AS", "WN") for late in (0, 1)] + [(None, "AS", "LAX", "SEA", 0, None)])
+    summer = filter_conditions(flights, [("month", [6, 7, 8]), ("cancelled", 0), ("carrier", ["AS"])])
+    assert sorted(r.month for r in summer.collect()) == [6, 7, 8]
+    assert filter_conditions(flights, []).count() == 17
+    assert filter_conditions(flights, [("month", [])]).count() == 0
 
 
-def test_count_by_key_both_directions(spark):
-    from quarry.operators.relational import count_by_key
-    df = spark.createDataFrame([("foo",), ("foo",), ("bar",), ("foo",), ("bar",)], "k string")
-    assert [tuple(r) for r in count_by_key(df, "k").collect()] == [("foo", 3), ("bar", 2)]
-    df2 = spark.createDataFrame([(1,), (1,), (1,), (1,), (2,)], "k int")
-    assert [tuple(r) for r in count_by_key(df2, "k", descending=False).collect()] == [(2, 1), (1, 4)]
+def test_counts_are_ordered_by_size_then_key(spark):
+    origins = ["ORD"] * 4 + ["DEN"] * 2 + ["BOI"] * 2 + ["SLC"]
+    flights = _flights(spark, [(1, "UA", origin, "SFO", 0, None) for origin in origins])
+    assert [tuple(r) for r in count_by_key(flights, "origin").collect()] == [("ORD", 4), ("BOI", 2), ("DEN", 2), ("SLC", 1)]
+    fewest = count_by_key(flights, "origin", descending=False).collect()
+    assert [r[1] for r in fewest] == [1, 2, 2, 4]
+
+
+def test_hops_follow_new_files_and_long_chains(spark, tmp_path):
+    """A chain of 30 airports, then a shorter one in the same place, within one session."""
+    for n in (30, 4):
+        chain = _flights(spark, [(1, "UA", f"P{i:02}", f"P{i + 1:02}", 0, None) for i in range(n - 1)])
+        chain.write.mode("overwrite").parquet(str(tmp_path / "flights"))
+        hops = fl.airport_hops_from_hub(spark.read.parquet(str(tmp_path / "flights"))).collect()
+        assert sorted(tuple(r)[:2] for r in hops) == [(f"P{i:02}", i) for i in range(n)]
 
 
 def test_sample_is_repeatable_and_sized(spark, folder):

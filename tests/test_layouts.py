@@ -34,6 +34,31 @@ def test_format_copies_round_trip(spark, flights):
         assert got["rcfile"] == (0, False)
 
 
+def test_text_copy_keeps_empty_strings_apart_from_missing_ones(spark):
+    odd = spark.createDataFrame([(1, ""), (2, None), (3, 'a "quoted", value'), (None, " ")], "n int, s string")
+    lay.ensure_database(spark)
+    lay.write_layout(odd, "flights_db.odd_text", "plain", "text")
+    assert sorted(map(str, spark.table("flights_db.odd_text").collect())) == sorted(map(str, odd.collect()))
+
+
+def test_a_frequent_bucket_value_is_split_over_files(spark):
+    """Three quarters of the rows share one key; small partitions stand in for a large table."""
+    rows = spark.range(0, 400_000, 1, 8).select(F.when(F.col("id") % 4 > 0, "HUB").otherwise(F.col("id").cast("string")).alias("k"),
+                                                F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    lay.ensure_database(spark)
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    lay.replace_table(rows, "flights_db.hot_buckets", bucket_by="k")
+    for key in sizes:
+        spark.conf.unset(key)
+    table = spark.table("flights_db.hot_buckets")
+    assert table.where("k = 'HUB'").select(F.input_file_name()).distinct().count() > 3
+    counts = table.groupBy("k").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert counts.where("k = 'HUB'").first()[1] == 300_000
+
+
 def test_month_partitions_prune(spark, duck, flights):
     assert_same(lay.flights_partitioned_by_month(flights), duck, lay.FLIGHTS_PARTITIONED_BY_MONTH_SQL)
     plan = spark.table("flights_db.flights_by_month").where(F.col("month") == 6)._jdf.queryExecution() \
@@ -51,7 +76,7 @@ def test_bucketed_tables_need_no_exchange(spark, duck, flights):
 
 
 def test_clustered_lookup(spark, duck, flights, tmp_path):
-    got = lay.flights_clustered_by_dest(flights, str(tmp_path / "by_dest"))
+    got = lay.flights_clustered_by_dest(flights, str(tmp_path / "by_dest"), rows_in_file=500)
     assert_same(got, duck, lay.FLIGHTS_CLUSTERED_BY_DEST_SQL)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(dest), EqualTo(dest," in plan
@@ -59,6 +84,7 @@ def test_clustered_lookup(spark, duck, flights, tmp_path):
         .groupBy("f").agg(F.countDistinct("dest").alias("d")).collect()
     total = flights.select("dest").distinct().count()
     assert max(r.d for r in files) < total
+    assert len(files) >= flights.count() / 500
 
 
 def test_append_by_name(spark, duck, flights):
@@ -81,10 +107,10 @@ def test_quoted_csv_drops_and_counts_malformed(spark, tmp_path):
     fpath = tmp_path / "f.csv"
     header = ",".join(f.name for f in FLIGHTS_SCHEMA.fields)
     good = ",".join(["2007", "6"] + ["1"] * 6 + ["C1", "1", "N1"] + ["1"] * 5 + ["AAA", "BBB"] + ["1"] * 4 + ["A"] + ["0"] * 6)
-    bad = good.replace("2007", "NA", 1)
-    fpath.write_text(header + "\n" + good + "\n" + bad + "\n")
+    cancelled = good.replace("2007,6,1,1,1,", "2007,7,1,1,NA,")
+    fpath.write_text("\n".join([header, good, cancelled, good[:40], good + ",0", ""]))  # the last two are malformed
     fdf, fdropped = delimited.scan_csv_quoted(spark, str(fpath), FLIGHTS_SCHEMA)
-    assert fdf.count() == 1 and fdropped == 1
+    assert sorted((r.month, r.dep_time) for r in fdf.collect()) == [(6, 1), (7, None)] and fdropped == 2
 
 
 def test_layout_answers_small(spark, folder):

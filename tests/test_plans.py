@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import ads, books, flights, traffic, weblogs
+from quarry.sources.tables import Tables
 
 JVM_ONLY = [
     flights.busiest_airports_job, flights.flights_per_carrier_job, flights.carrier_cancellations_job,
@@ -44,3 +46,21 @@ def test_alert_windows_partition_by_host_and_day(spark, folder):
     plan = _plan(traffic.alert_history_job(spark, folder))
     assert "hashpartitioning(ip#" in plan and "day#" in plan
     assert "windowspecdefinition(ip#" in plan
+
+
+@pytest.mark.parametrize("table,answer", [
+    ("packets", traffic.alert_history), ("bid_lines", ads.approx_top_bidder_ids), ("impression_lines", None)],
+    ids=["alert_history", "approx_top_bidder_ids", "city_agent_profile"])
+def test_answers_follow_replaced_files(spark, folder, tmp_path, table, answer):
+    """One session asks twice; between, the file is replaced by a smaller one."""
+    answer = answer or (lambda lines: ads.city_agent_profile(
+        ads.enriched_impressions(lines, Tables(spark, folder).ad_cities)))
+    whole = getattr(Tables(spark, folder), table)
+    key = "seq" if table == "packets" else "line"
+    half = whole.where(F.pmod(F.hash(key), F.lit(2)) == 0)
+    place, other = str(tmp_path / "replaced"), str(tmp_path / "fresh")
+    answers = []
+    for rows, path in ((whole, place), (half, place), (half, other)):
+        rows.write.mode("overwrite").parquet(path)
+        answers.append(sorted(map(str, answer(spark.read.parquet(path)).collect())))
+    assert answers[0] != answers[1] == answers[2]

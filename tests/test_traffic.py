@@ -39,15 +39,24 @@ def _resolve(spark, rows):
     return {r.rule_type: (r.host_ip, r.limit_value, r.period, r.from_default) for r in got}
 
 
-def test_rule_resolution_vectors(spark):
-    assert _resolve(spark, [(None, 1, 5.0, 1)])[1] == (None, 5.0, 1, False)
-    assert _resolve(spark, [("1.1.1.1", 1, 2.0, 3)])[1] == ("1.1.1.1", 2.0, 3, False)
-    assert _resolve(spark, [(None, 1, 5.0, 1), (None, 1, 5.0, 1)])[1] == (None, 5.0, 10, True)
-    assert _resolve(spark, [("", 1, 2.0, 3)])[1] == (None, 2.0, 3, True)
-    assert _resolve(spark, [("1.1.1", 1, 2.0, 3)])[1] == (None, 2.0, 3, True)
-    assert _resolve(spark, [(None, 1, None, 3)])[1] == (None, 5.0, 3, True)
-    assert _resolve(spark, [(None, 1, 2.0, 0)])[1] == (None, 2.0, 10, True)
-    assert _resolve(spark, [(None, 3, 2.0, 5)]) == {1: (None, 5.0, 10, True), 2: (None, 30.0, 60, True)}
+ENTERED = ("172.16.40.9", 2, 12.5, 45)
+
+
+def test_one_entered_rule_is_taken_as_it_is(spark):
+    assert _resolve(spark, [ENTERED]) == {1: (None, 5.0, 10, True), 2: ("172.16.40.9", 12.5, 45, False)}
+
+
+@pytest.mark.parametrize("field,values,default", [
+    (0, ["", "172.16.40", "172.16.40.9\n", "gateway", "172.16.40.1234"], None), (2, [None], 30.0), (3, [None, 0, -45], 60)])
+def test_only_the_bad_field_falls_back(spark, field, values, default):
+    for value in values:
+        row = [*ENTERED[:field], value, *ENTERED[field + 1:]]
+        want = [*ENTERED[:field], default, *ENTERED[field + 1:]]
+        assert _resolve(spark, [tuple(row)])[2] == (want[0], want[2], want[3], True), value
+
+
+def test_a_rule_entered_twice_and_unknown_types_leave_the_defaults(spark):
+    assert _resolve(spark, [ENTERED, ENTERED, ("172.16.40.9", 7, 1.5, 20)]) == {1: (None, 5.0, 10, True), 2: (None, 30.0, 60, True)}
 
 
 PACKETS = "seq bigint, ts timestamp, ip_version int, ip string, bytes bigint"

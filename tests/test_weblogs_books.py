@@ -36,17 +36,16 @@ def _entry(client, nbytes, agent):
     return f'{client} - - [01/Jan/2024:00:00:00 +0000] "GET /view HTTP/1.1" 200 {nbytes} "-" "{agent}"'
 
 
-def test_client_traffic_vectors(spark):
-    lines = _log(spark, [_entry("foo", 10, "Mozilla/5.0 Firefox/25.0"), _entry("foo", 30, "Firefox/3"),
-                         _entry("bar", 50, "Opera/9"), _entry("bar", "-", "Opera/9"),
-                         _entry("baz", 100, "Opera/9"), _entry("baz", 150, "Mozilla/5.0 (MSIE 9.0)"),
-                         _entry("10.0.0.1", 5, "x"), "broken line", ""])
-    got = [tuple(r) for r in weblogs.client_traffic(lines).collect()]
-    assert got == [("baz", 125.0, 250), ("bar", 50.0, 50), ("foo", 20.0, 40), ("10.0.0.1", 5.0, 5)]
+def test_client_traffic_leaves_out_answers_without_bytes(spark):
+    """Made-up log lines: one client with and without sizes, one address, one client without any, and broken lines."""
+    firefox, explorer = "Mozilla/5.0 (X11; Linux x86_64; rv:115.0) Gecko/20100101 Firefox/115.0", "Mozilla/4.0 (compatible; MSIE 8.0)"
+    lines = _log(spark, [_entry("ip901", size, firefox) for size in (1200, "-", 300, 0)]
+                 + [_entry("192.0.2.44", 8192, explorer), _entry("ip7", "-", "curl/8.5"), "# rotated", _entry("ip7", 1, "")[:30]])
+    assert [tuple(r) for r in weblogs.client_traffic(lines).collect()] == [("192.0.2.44", 8192.0, 8192), ("ip901", 500.0, 1500)]
     counts = {r.browser_class: r.lines for r in weblogs.browser_counts(lines).collect()}
-    assert counts == {"IE": 1, "FIREFOX": 2, "OTHER": 3}
-    assert [tuple(r) for r in weblogs.ingest_counts(lines).collect()] == [(7, 2)]
-    assert weblogs.access_log_rejects(lines).count() == 2
+    assert counts == {"IE": 1, "FIREFOX": 3, "OTHER": 0}  # of the lines with a size
+    assert [tuple(r) for r in weblogs.ingest_counts(lines).collect()] == [(6, 2)]
+    assert sorted(r.line for r in weblogs.access_log_rejects(lines).collect()) == ["# rotated", _entry("ip7", 1, "")[:30]]
 
 
 def test_browser_counts_zero_filled_on_empty(spark):
@@ -89,8 +88,7 @@ def test_longest_word_ignores_case(spark):
     assert books.longest_word(df).collect() == books.longest_word(up).collect()
 
 
-def test_custom_pattern_with_three_groups(spark):
-    lines = _log(spark, ["1:2:3", "ip32 1000 x"])
-    got = [tuple(r) for r in weblogs.access_log_ingest(lines, r"^(.*):(.*):(.*)$", client=1, nbytes=2,
-                                                        agent=3).collect()]
-    assert got == [("f", "1", 2, "3")]
+def test_other_log_layouts_by_pattern(spark):
+    lines = _log(spark, ["agent=Lynx/2.9 size=77 from=ip5", "agent=Lynx/2.9 size=? from=ip5"])
+    got = weblogs.access_log_ingest(lines, r"^agent=(\S+) size=(\d+) from=(\S+)$", client=3, nbytes=2, agent=1).collect()
+    assert [tuple(r) for r in got] == [("f", "ip5", 77, "Lynx/2.9")]

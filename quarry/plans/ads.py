@@ -203,6 +203,23 @@ def hourly_high_bids_by_os_class(lines: DataFrame, bound: int = HIGH_BID) -> Dat
             .groupBy("hour", "os_class").agg(F.count(F.lit(1)).alias("impressions")))
 
 
+def advertiser_daily_spend(lines: DataFrame) -> DataFrame:
+    """Impressions, distinct visitors and the total price paid per advertiser and day.
+
+    Lines are first summed per visitor, so that a large advertiser's visitors
+    are counted by many tasks.
+    """
+    p = split_once(lines)
+    text = F.substring(field(F.col("p"), 1), 1, 8)
+    day = F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(text, F.lit("yyyyMMdd"))).cast("date")
+    rows = p.select(missing_token(field(F.col("p"), 22), "null", "").alias("advertiser"), day.alias("day"),
+                    missing_token(field(F.col("p"), 3), "null", "").alias("visitor"), strict_int(field(F.col("p"), 20)).alias("paid"))
+    per_visitor = rows.groupBy("advertiser", "day", "visitor").agg(F.count(F.lit(1)).alias("n"), F.sum("paid").alias("paid"))
+    return per_visitor.where(F.col("advertiser").isNotNull() & F.col("day").isNotNull()).groupBy("advertiser", "day").agg(
+        F.sum("n").alias("impressions"), F.count("visitor").alias("visitors"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast("bigint").alias("total_paid"))
+
+
 def bid_ids(bid_lines: DataFrame) -> DataFrame:
     """Visitor id (field 2, as is) of each bid line with at least three fields, not 'null'."""
     p = split_once(bid_lines)
@@ -221,6 +238,10 @@ def approx_top_bidder_ids(bid_lines: DataFrame, support: float = 0.01) -> DataFr
 
 # ---------------------------------------------------------------- folder jobs
 
+def advertiser_daily_spend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return advertiser_daily_spend(Tables(spark, folder).impression_lines)
+
+
 def top_bidder_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent bidders, also written as tab-separated text under the shared folder."""
     return top_bidder_ids_report(spark, folder, fresh_path(spark, "reports", "top_bidder_ids"))
@@ -383,3 +404,11 @@ FROM impression_lines
 WHERE {_PRICE} > 250 AND try_strptime(substr({_f(1)}, 1, 10), '%Y%m%d%H') IS NOT NULL
 GROUP BY 1, 2
 """
+
+ADVERTISER_DAILY_SPEND_SQL = f"""
+SELECT {_f(22)} AS advertiser, try_strptime(substr({_f(1)}, 1, 8), '%Y%m%d')::DATE AS day, count(*)::BIGINT AS impressions,
+       count(DISTINCT CASE WHEN {_f(3)} NOT IN ('', 'null') THEN {_f(3)} END)::BIGINT AS visitors,
+       coalesce(sum(CASE WHEN regexp_full_match({_f(20)}, '[+-]?[0-9]+') THEN TRY_CAST({_f(20)} AS INTEGER) END), 0)::BIGINT AS total_paid
+FROM impression_lines WHERE {_f(22)} NOT IN ('', 'null') AND regexp_matches({_f(1)}, '^[0-9]{{8}}')
+GROUP BY 1, 2 HAVING day IS NOT NULL
+"""

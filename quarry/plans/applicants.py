@@ -77,10 +77,15 @@ def pair_files(spark: SparkSession, applicants_path: str, targets_path: str) ->
     filter, then the two are joined on that number; the target file may be
     shorter, and applicants past its end have no pair.
     """
-    from quarry.sources.delimited import scan_csv_typed
     from quarry.sources.tables import APPLICANT_FILE_SCHEMA, TARGET_FILE_SCHEMA
-    applicants = number_lines(scan_csv_typed(spark, applicants_path, APPLICANT_FILE_SCHEMA))
-    targets = number_lines(scan_csv_typed(spark, targets_path, TARGET_FILE_SCHEMA))
+
+    def numbered(path, schema):  # raw lines are numbered before they are parsed, as the CSV reader skips blank ones
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+        parsed = F.from_csv("value", ddl, {"sep": ";", "nullValue": "NaN"})
+        return number_lines(spark.read.text(path)).select("row_no", parsed.alias("row")).select("row_no", "row.*")
+
+    applicants = numbered(applicants_path, APPLICANT_FILE_SCHEMA)
+    targets = numbered(targets_path, TARGET_FILE_SCHEMA)
     return pair_targets(applicants.select("row_no", *COLUMNS), targets.select("row_no", "target"))
 
 
@@ -330,7 +335,8 @@ def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]], f
 class ResponseModel:
     """A fitted response model and the frames derived from it."""
 
-    def __init__(self, encoded: DataFrame, points, cv_model):
+    def __init__(self, encoded: DataFrame, points, cv_model, encoder: PipelineModel | None = None):
+        self.encoder = encoder
         self.encoded = encoded
         self.points = points
         self.cv_model = cv_model
@@ -338,6 +344,16 @@ class ResponseModel:
         scored = self.model.transform(encoded)
         self.scores = scored.select("row_no", "target", vector_to_array("probability")[1].alias("probability"))
 
+    def score(self, clean: DataFrame) -> DataFrame:
+        """(row_no, probability) of valid rows that took no part in the fit; levels unknown to it set no slot."""
+        index, onehot, assemble = self.encoder.copy().stages
+        indexed = index.setHandleInvalid("keep").transform(_with_keys(clean))
+        # Unknown levels get one index more than the encoder was fitted with; their slot is the one it drops.
+        indexed = indexed.withColumns({f"{c}__idx": F.col(f"{c}__idx").alias(f"{c}__idx", metadata={}) for c in CATEGORICAL})
+        vectors = onehot.setHandleInvalid("keep").setDropLast(True).transform(indexed)
+        scored = self.model.transform(assemble.transform(vectors))
+        return scored.select("row_no", vector_to_array("probability")[1].alias("probability"))
+
     def grid_table(self) -> DataFrame:
         spark = self.encoded.sparkSession
         rows = [(float(en), int(it), float(reg), float(m))
@@ -412,9 +428,9 @@ def applicant_features_job(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_response_model(spark: SparkSession, folder: str) -> ResponseModel:
     """Cross-validate over the full grid and fit the best point, from the tables as they are now."""
     ensure_checkpoint_dir(spark)
-    _, encoded = encode(_clean_from(spark, folder))
+    encoder, encoded = encode(_clean_from(spark, folder))
     encoded = encoded.checkpoint()
-    fitted = ResponseModel(encoded, grid(), cross_validate(encoded, grid()))
+    fitted = ResponseModel(encoded, grid(), cross_validate(encoded, grid()), encoder)
     fitted.save(fresh_path(spark, "models", "response_model"))
     return fitted
 
@@ -433,6 +449,17 @@ def applicant_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     return fitted_response_model(spark, folder).scores
 
 
+def unanswered(applicants: DataFrame, targets: DataFrame) -> DataFrame:
+    """Complete and valid applicants whose response isn't known; their ``target`` is a placeholder."""
+    answered = targets.where("target is not null").select("row_no")
+    return valid_rows(complete_cases(applicants.join(answered, "row_no", "left_anti").withColumn("target", F.lit(0))))
+
+
+def new_applicant_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fitted_response_model(spark, folder).score(unanswered(t.applicants, t.targets))
+
+
 def response_model_roc_job(spark: SparkSession, folder: str) -> DataFrame:
     return roc_points(fitted_response_model(spark, folder).scores)
 

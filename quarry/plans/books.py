@@ -53,6 +53,18 @@ def book_line_stats(book_lines: DataFrame) -> DataFrame:
         F.max("line_no").alias("max_line_no"))
 
 
+def word_counts(book_lines: DataFrame) -> DataFrame:
+    """Occurrences of each word and the books that have it, most frequent first.
+
+    Words are counted per book before the books are counted, so a word that is
+    everywhere arrives as one row per task and book.
+    """
+    words = book_lines.select("book_id", F.explode(tokens(F.col("line"))).alias("token"))
+    per_book = words.groupBy(F.lower("token").alias("word"), "book_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_book.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count("book_id").alias("books"))
+            .orderBy(F.desc("occurrences"), F.asc("word")))
+
+
 def write_longest_word(result: DataFrame, path: str) -> None:
     """The result as one text line: length, a tab, the word."""
     write_text_lines(result.select(F.concat_ws("\t", F.col("length").cast("string"), "word").alias("v")),
@@ -72,6 +84,10 @@ def longest_word_per_book_job(spark: SparkSession, folder: str) -> DataFrame:
     return longest_word_per_book(Tables(spark, folder).book_lines)
 
 
+def word_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return word_counts(Tables(spark, folder).book_lines)
+
+
 def book_line_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return book_line_stats(Tables(spark, folder).book_lines)
 
@@ -97,3 +113,9 @@ SELECT book_id, count(*)::BIGINT AS lines,
        max(line_no)::BIGINT AS max_line_no
 FROM book_lines GROUP BY book_id
 """
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*)::BIGINT AS occurrences, count(DISTINCT book_id)::BIGINT AS books
+FROM (SELECT book_id, lower(unnest(regexp_extract_all(line, '{TOKEN}'))) AS word FROM book_lines)
+GROUP BY word ORDER BY occurrences DESC, word
+"""

@@ -168,6 +168,44 @@ def airport_delay_profile(flights: DataFrame, airports: DataFrame) -> DataFrame:
         F.try_divide(F.col("late_n").cast("double"), F.col("arr_n")).alias("late_share"))
 
 
+LATE_MINUTES = 15
+
+
+def carrier_route_delays(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Mean arrival delay and share of late arrivals per carrier and route, least reliable first.
+
+    Flights that arrived are summed per carrier code and route before the join.
+    """
+    per_code = flights.where((F.col("cancelled") == 0) & F.col("arr_delay").isNotNull()).groupBy(
+        "carrier", "origin", "dest").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("arr_delay").alias("delay"),
+        F.count(F.when(F.col("arr_delay") > LATE_MINUTES, F.lit(1))).alias("late"))
+    dim = carriers.select("code", "description")
+    routes = per_code.join(dim, per_code.carrier == dim.code).groupBy(
+        F.col("description").alias("carrier"), "origin", "dest").agg(*[F.sum(c).alias(c) for c in ("n", "delay", "late")])
+    return routes.select("carrier", "origin", "dest", F.col("n").alias("flights"), (F.col("delay") / F.col("n")).alias("mean_arr_delay"),
+                         (F.col("late") / F.col("n")).alias("late_share")).orderBy(
+        F.desc("late_share"), F.desc("mean_arr_delay"), "carrier", "origin", "dest")
+
+
+DELAY_CAUSES = ("carrier_delay", "weather_delay", "nas_delay", "sec_delay", "late_aircraft_delay")
+
+
+def delay_causes_by_carrier(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Flights delayed by each cause, the minutes and their share, five rows per carrier."""
+    per_code = flights.groupBy("carrier").agg(
+        *[F.count(F.when(F.col(c) > 0, F.lit(1))).alias(f"{c}_flights") for c in DELAY_CAUSES],
+        *[F.sum(c).alias(c) for c in DELAY_CAUSES])
+    dim = carriers.select("code", "description")
+    sums = per_code.join(dim, per_code.carrier == dim.code).groupBy("description").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for cause in DELAY_CAUSES for c in (f"{cause}_flights", cause)])
+    total = sum((F.col(c) for c in DELAY_CAUSES), F.lit(0))
+    causes = F.explode(F.array(*[F.struct(F.lit(c).alias("cause"), F.col(f"{c}_flights").alias("flights"), F.col(c).alias("minutes"))
+                                 for c in DELAY_CAUSES])).alias("c")
+    return sums.select(F.col("description").alias("carrier"), total.alias("total"), causes).select(
+        "carrier", "c.cause", "c.flights", "c.minutes", F.try_divide("c.minutes", "total").alias("share"))
+
+
 def airport_hops_from_hub(flights: DataFrame) -> DataFrame:
     """Breadth-first search over operated routes from the busiest origin.
 
@@ -209,6 +247,16 @@ def flights_per_carrier_job(spark: SparkSession, folder: str) -> DataFrame:
     return flights_per_carrier(t.flights, t.carriers)
 
 
+def carrier_route_delays_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return carrier_route_delays(t.flights, t.carriers)
+
+
+def delay_causes_by_carrier_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return delay_causes_by_carrier(t.flights, t.carriers)
+
+
 def top_carrier_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return top_carrier(t.flights, t.carriers)
@@ -376,3 +424,18 @@ bfs(iata, hops) AS (
   WHERE b.hops < (SELECT count(*) FROM (SELECT origin FROM routes UNION SELECT dest FROM routes)))
 SELECT iata, min(hops)::INT AS hops FROM bfs GROUP BY iata
 """
+
+CARRIER_ROUTE_DELAYS_SQL = """
+SELECT description AS carrier, origin, dest, count(*)::BIGINT AS flights, avg(arr_delay) AS mean_arr_delay,
+       avg((arr_delay > 15)::INT) AS late_share
+FROM flights JOIN carriers ON carrier = code WHERE cancelled = 0 AND arr_delay IS NOT NULL
+GROUP BY ALL ORDER BY late_share DESC, mean_arr_delay DESC, 1, 2, 3
+"""
+
+DELAY_CAUSES_BY_CARRIER_SQL = f"""
+WITH m AS (SELECT description AS carrier, unnest({list(DELAY_CAUSES)}) AS cause, unnest([{", ".join(DELAY_CAUSES)}]) AS minutes
+           FROM flights JOIN carriers ON carrier = code),
+s AS (SELECT carrier, cause, count(*) FILTER (WHERE minutes > 0)::BIGINT AS flights, coalesce(sum(minutes), 0)::BIGINT AS minutes
+      FROM m GROUP BY ALL)
+SELECT *, minutes / nullif(sum(minutes) OVER (PARTITION BY carrier), 0) AS share FROM s
+"""

@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.fields import missing_token, strict_int
 from quarry.plans import flights as fq
 from quarry.session import fresh_path
 from quarry.sources.tables import FLIGHTS_SCHEMA, Tables
@@ -155,6 +156,35 @@ def load_flight_files(spark: SparkSession, flights_path: str, carriers_path: str
     return flight_tables_load(frames["flights"], frames["carriers"], frames["airports"], database), dropped
 
 
+FILE_FIELD = '(?:"[^"]*"|[^",]*)'
+FILE_LINE = f"^{FILE_FIELD}(?:,{FILE_FIELD}){{{len(FLIGHTS_SCHEMA) - 1}}}\\z"
+
+
+def parse_flight_lines(lines: DataFrame) -> DataFrame:
+    """Typed rows of well-formed raw lines (source_file, line), headers left out.
+
+    A value that isn't of its column's type, such as ``NA``, is NULL; the rest
+    of its line stays. Each line is taken apart once, through a one-row generator.
+    """
+    good = lines.where(F.col("line").rlike(FILE_LINE) & ~F.col("line").startswith("year,"))
+    fields = F.transform(F.regexp_extract_all("line", F.lit(f"({FILE_FIELD})(?:,|\\z)"), 1), lambda f: F.replace(f, F.lit('"'), F.lit("")))
+    parts = good.select("source_file", F.explode(F.array(fields)).alias("p"))
+    return parts.select("source_file", *[
+        (missing_token(F.col("p")[i], "NA", "") if f.dataType.typeName() == "string" else strict_int(F.col("p")[i])).alias(f.name)
+        for i, f in enumerate(FLIGHTS_SCHEMA)])
+
+
+def load_flight_lines(lines: DataFrame, table: str, rejects_path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Replace ``table`` by the parsed lines and write malformed ones to ``rejects_path``; the table and both counts."""
+    spark = lines.sparkSession
+    replace_table(parse_flight_lines(lines), table)
+    fits = F.coalesce(F.col("line").rlike(FILE_LINE) | F.col("line").startswith("year,"), F.lit(False))
+    lines.where(~fits).select("source_file", "line").write.parquet(rejects_path)
+    counts = {"loaded": spark.table(table).count(), "malformed": spark.read.parquet(rejects_path).count()}
+    log.info("%s: %s", table, counts)
+    return spark.table(table), counts
+
+
 def flights_format_copies(flights: DataFrame, formats: Sequence[str] = FORMATS,
                           database: str = DATABASE) -> DataFrame:
     """One table per storage format; rows read back and whether they equal the input."""
@@ -324,6 +354,13 @@ def flight_tables_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return flight_tables_load(t.flights, t.carriers, t.airports)
 
 
+def flight_file_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw flight files into a table of their own; malformed lines go to a new folder."""
+    database = ensure_database(spark)
+    return load_flight_lines(Tables(spark, folder).flight_lines, f"{database}.flight_files",
+                             fresh_path(spark, "rejects", "flight_files"))[0]
+
+
 def flights_format_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     return flights_format_copies(Tables(spark, folder).flights)
 
@@ -374,3 +411,16 @@ FLIGHTS_CLUSTERED_BY_DEST_SQL = """
 SELECT dest, origin, carrier, month, day_of_month, flight_num FROM flights
 WHERE dest = (SELECT dest FROM flights GROUP BY dest ORDER BY count(*) DESC, dest LIMIT 1)
 """
+
+
+def _file_column(place: int, name: str, kind: str) -> str:
+    text = f"nullif(nullif(p[{place}], 'NA'), '')"
+    number = f"CASE WHEN regexp_full_match(p[{place}], '[+-]?[0-9]+') THEN TRY_CAST(p[{place}] AS INTEGER) END"
+    return f"{text if kind == 'string' else number} AS {name}"
+
+
+FLIGHT_FILE_LOAD_SQL = f"""
+WITH s AS (SELECT source_file, [replace(f, '"', '') FOR f IN regexp_extract_all(line, '({FILE_FIELD})(?:,|$)', 1)] AS p
+           FROM flight_lines WHERE regexp_matches(line, '{FILE_LINE}') AND NOT starts_with(line, 'year,'))
+SELECT source_file, {", ".join(_file_column(i + 1, f.name, f.dataType.typeName()) for i, f in enumerate(FLIGHTS_SCHEMA))} FROM s
+"""

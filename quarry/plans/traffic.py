@@ -141,6 +141,14 @@ def alert_status_by_tick(packets: DataFrame, rules: Sequence[Rule]) -> DataFrame
     return status.select("rule_type", "ip", F.timestamp_seconds("tick_s").alias("tick"), "value_mib", "status")
 
 
+def burst_windows(packets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Incidents: each unbroken run of seconds in which a host exceeds a rule, and the highest value in it."""
+    over = alert_status_by_tick(packets, rules).where(F.col("status").isin([r.exceeded for r in rules]))
+    return over.groupBy("rule_type", "ip", F.session_window("tick", "1500 milliseconds")).agg(
+        F.min("tick").alias("start_tick"), F.max("tick").alias("end_tick"), F.count(F.lit(1)).alias("duration_seconds"),
+        F.max("value_mib").alias("peak_mib")).drop("session_window")
+
+
 def window_changes(rule: Rule, seconds: DataFrame, day_seconds: int = 86_400) -> DataFrame:
     """(rule_type, ip, tick_s, window_bytes, delta, first_tick) at every tick where a window changes.
 
@@ -218,19 +226,33 @@ def alert_id(rule_type, ip, tick):
 
 
 def alert_messages(alerts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Tab-joined message per alert: id, time, ip, status, MiB, the rule's limit and period."""
+    """Tab-joined message per alert: id, time, ip, status, MiB, the rule's limit and period.
+
+    The ip is percent-encoded, which leaves IPv4 addresses as they are and
+    keeps tabs and line breaks out of the message.
+    """
     spark = alerts.sparkSession
     rdf = spark.createDataFrame([(r.rule_type, r.limit_value, r.period) for r in rules],
                                 "rule_type int, limit_value double, period bigint")
     j = alerts.join(F.broadcast(rdf), "rule_type")
     aid = alert_id(F.col("rule_type"), F.col("ip"), F.col("tick"))
     utc_text = F.date_format(F.to_utc_timestamp("tick", F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
-    message = F.concat_ws("\t", aid, utc_text, F.col("ip"),
+    message = F.concat_ws("\t", aid, utc_text, F.url_encode("ip"),
                           F.col("status"), F.col("value_mib").cast("string"),
                           F.col("limit_value").cast("string"), F.col("period").cast("string"))
     return j.select(aid.alias("alert_id"), "rule_type", "ip", "tick", message.alias("message"))
 
 
+def delivered_alerts(messages: DataFrame) -> DataFrame:
+    """The parts of delivered messages (one text column); a message delivered again counts once."""
+    parts = F.split(F.col(messages.columns[0]), "\t", -1)
+    names = ("alert_id", "tick", "ip", "status", "value_mib", "limit_value", "period")
+    rows = messages.select(*[parts[i].alias(name) for i, name in enumerate(names)]).distinct()
+    return rows.select("alert_id", F.to_timestamp(F.concat("tick", F.lit("+0000")), "yyyy-MM-dd HH:mm:ssZ").alias("tick"),
+                       F.url_decode("ip").alias("ip"), "status", F.col("value_mib").cast("double"),
+                       F.col("limit_value").cast("double"), F.col("period").cast("bigint"))
+
+
 def publish_alerts(messages: DataFrame, out: str, topic: str = "alerts",
                    bootstrap_servers: str | None = None) -> str:
     """Send messages to a Kafka topic (no key); write them to ``out`` when no broker is set."""
@@ -320,6 +342,10 @@ def alert_status_by_tick_job(spark: SparkSession, folder: str) -> DataFrame:
     return alert_status_by_tick(Tables(spark, folder).packets, _rules(spark, folder))
 
 
+def burst_windows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return burst_windows(Tables(spark, folder).packets, _rules(spark, folder))
+
+
 def alert_transitions_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return alert_transitions(Tables(spark, folder).packets, _rules(spark, folder))
 
@@ -466,3 +492,10 @@ LEFT JOIN b ON b.band = k.band GROUP BY k.band
 PACKET_RECORDS_SQL = """
 SELECT DISTINCT seq, ts, ip, bytes FROM packets WHERE ip_version = 4 AND ip IS NOT NULL
 """
+
+BURST_WINDOWS_SQL = ("WITH " + _RESOLVED_RULES + "," + _PER_SECOND + "," + _STATUS + """,
+run AS (SELECT *, tick_s - row_number() OVER (PARTITION BY rule_type, ip ORDER BY tick_s) AS run FROM st WHERE status LIKE '%Exceeded')
+SELECT rule_type, ip, to_timestamp(min(tick_s)) AS start_tick, to_timestamp(max(tick_s)) AS end_tick,
+       count(*)::BIGINT AS duration_seconds, max(value_mib) AS peak_mib
+FROM run GROUP BY rule_type, ip, run
+""")

@@ -136,6 +136,22 @@ def client_daily_traffic(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("total_bytes"))
 
 
+def client_sessions(lines: DataFrame, pause_s: int = 1800) -> DataFrame:
+    """Each client's visits: requests at most ``pause_s`` seconds apart, with their number and bytes.
+
+    Log times are whole seconds. Requests are summed per client and second
+    first, which bounds what a very busy client sends to one task.
+    """
+    rows = matched_fields(lines, [("client", 1), ("bytes_text", 3), ("time_text", 2)])
+    time = F.try_to_timestamp("time_text", F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    seconds = rows.groupBy("client", time.alias("time")).agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum(_bytes()), F.lit(0)).alias("bytes")).where("time is not null")
+    gap = f"{pause_s * 1000 + 500} milliseconds"  # a pause of exactly pause_s goes on, one of a second more doesn't
+    return seconds.groupBy("client", F.session_window("time", gap)).agg(
+        F.min("time").alias("session_start"), F.max("time").alias("session_end"), F.sum("requests").alias("requests"),
+        F.sum("bytes").cast("bigint").alias("total_bytes")).drop("session_window")
+
+
 def write_client_traffic(result: DataFrame, csv_path: str, seq_path: str) -> None:
     """The ordered ``client,mean,total`` text file and a SequenceFile keyed by client."""
     write_delimited(result, csv_path, sep=",", single_file=True)
@@ -186,6 +202,10 @@ def bytes_by_browser_class_job(spark: SparkSession, folder: str) -> DataFrame:
     return bytes_by_browser_class(Tables(spark, folder).access_lines)
 
 
+def client_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return client_sessions(Tables(spark, folder).access_lines)
+
+
 def client_daily_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
     return client_daily_traffic(Tables(spark, folder).access_lines)
 
@@ -243,6 +263,14 @@ FROM (SELECT {_g(1)} AS client, try_strptime(substr({_g(2)}, 1, 11), '%d/%b/%Y')
 GROUP BY client, day
 """
 
+CLIENT_SESSIONS_SQL = f"""
+WITH r AS (SELECT {_g(1)} AS client, try_strptime({_g(2)}, '%d/%b/%Y:%H:%M:%S %z') AS t, {_BYTES} AS b FROM access_lines WHERE {_OK}),
+n AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY client ORDER BY t) > INTERVAL 30 MINUTE, true)::INT AS new FROM r WHERE t IS NOT NULL),
+s AS (SELECT *, sum(new) OVER (PARTITION BY client ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM n)
+SELECT client, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS requests, coalesce(sum(b), 0)::BIGINT AS total_bytes
+FROM s GROUP BY client, visit
+"""
+
 
 def access_log_ingest_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_counts(Tables(spark, folder).access_lines)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 TABLE_NAMES = (
     "packets", "impression_lines", "bid_lines", "access_lines", "book_lines", "flights",
-    "applicants", "targets", "airports", "carriers", "ad_cities", "monitor_settings",
+    "applicants", "targets", "airports", "carriers", "ad_cities", "monitor_settings", "flight_lines",
 )
 
 

@@ -15,6 +15,7 @@ from tests.conftest import assert_same
 
 ORACLES = [
     ("top_bidder_ids", ads.top_bidder_ids_job, ads.TOP_BIDDER_IDS_SQL, True),
+    ("advertiser_daily_spend", ads.advertiser_daily_spend_job, ads.ADVERTISER_DAILY_SPEND_SQL, False),
     ("impression_fields", ads.impression_fields_job, ads.IMPRESSION_FIELDS_SQL, False),
     ("high_bid_impressions", ads.high_bid_impressions_job, ads.HIGH_BID_IMPRESSIONS_SQL, False),
     ("impression_city_lookup", ads.impression_city_lookup_job, ads.IMPRESSION_CITY_LOOKUP_SQL, False),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +132,39 @@ def test_raw_files_pair_by_line_position(spark, folder, tmp_path):
     assert [r[0] for r in got] == [r[0] for r in want]
     assert [r[-1] for r in got] == [r[-1] for r in want]
     assert [r[1] for r in got] == [r[1] for r in want]
+
+
+def test_a_blank_line_keeps_its_place(spark, tmp_path):
+    """Made-up files: three applicants of equal answers, and no target on the second line."""
+    (tmp_path / "a.csv").write_text("\n".join(";".join([str(age)] + ["1"] * 49) for age in (30, 40, 50)))
+    (tmp_path / "t.csv").write_text("1\n\n0\n")
+    paired = ap.pair_files(spark, str(tmp_path / "a.csv"), str(tmp_path / "t.csv")).collect()
+    assert sorted((r.age, r.target) for r in paired) == [(30, 1), (40, None), (50, 0)]
+
+
+def test_new_applicants_score_like_equal_labelled_ones(spark, folder):
+    t = Tables(spark, folder)
+    clean = ap.clean_applicants(t.applicants, t.targets)
+    encoder, encoded = ap.encode(clean)
+    points = [(0.5, 20, 0.05)]
+    fitted = ap.ResponseModel(encoded, points, ap.cross_validate(encoded, points), encoder)
+    known = {r.row_no: r.probability for r in fitted.scores.collect()}
+    again = {r.row_no: r.probability for r in fitted.score(clean).collect()}
+    assert known.keys() == again.keys() and all(abs(known[k] - again[k]) < 1e-12 for k in known)
+    strange = fitted.score(clean.withColumn("education", F.lit(987654))).collect()
+    assert len(strange) == len(known)
+    new = {r.row_no for r in ap.unanswered(t.applicants, t.targets).collect()}
+    assert not new & known.keys()
+
+
+def test_a_path_ends_where_sparks_own_fit_does(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+    draw = np.random.default_rng(11)
+    x = draw.normal(0, [1, 3, 0.2], (400, 3))
+    y = (x @ [1, -0.5, 2] + draw.normal(0, 1, 400) > 0.3).astype(float)
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "label"])
+    for elastic_net in (0.0, 0.5):
+        model = LogisticRegression(elasticNetParam=elastic_net, regParam=0.05, maxIter=200, tol=1e-9).fit(rows)
+        _, weights, intercept = list(ap.elastic_net_path(x, y, elastic_net, 0.05, [400]))[-1]
+        assert np.allclose(weights, model.coefficients.toArray(), atol=1e-3) and abs(intercept - model.intercept) < 1e-3

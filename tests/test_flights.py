@@ -26,6 +26,8 @@ ORACLES = [
     ("carrier_monthly_cancellation_rate", fl.carrier_monthly_cancellation_rate_job,
      fl.CARRIER_MONTHLY_CANCELLATION_RATE_SQL, False),
     ("airport_delay_profile", fl.airport_delay_profile_job, fl.AIRPORT_DELAY_PROFILE_SQL, False),
+    ("carrier_route_delays", fl.carrier_route_delays_job, fl.CARRIER_ROUTE_DELAYS_SQL, False),
+    ("delay_causes_by_carrier", fl.delay_causes_by_carrier_job, fl.DELAY_CAUSES_BY_CARRIER_SQL, False),
     ("airport_hops_from_hub", fl.airport_hops_from_hub_job, fl.AIRPORT_HOPS_FROM_HUB_SQL, False),
 ]
 

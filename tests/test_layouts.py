@@ -23,6 +23,15 @@ def test_tables_load_replaces_contents(spark, duck, folder):
     assert cols == Tables(spark, folder).flights.schema
 
 
+def test_flight_lines_load_with_rejects(spark, duck, folder, tmp_path):
+    assert_same(lay.flight_file_load_job(spark, folder), duck, lay.FLIGHT_FILE_LOAD_SQL)
+    lines = Tables(spark, folder).flight_lines
+    table, counts = lay.load_flight_lines(lines, "flights_db.flight_files_again", str(tmp_path / "rejects"))
+    headers = lines.where("line like 'year,%'").count()
+    assert counts["loaded"] + counts["malformed"] + headers == lines.count() and counts["malformed"] > 0
+    assert table.where("cancelled = 1 and dep_time is null").count() > 0
+
+
 def test_format_copies_round_trip(spark, flights):
     got = {r.file_format: (r.rows, r.same_rows) for r in lay.flights_format_copies(flights).collect()}
     n = flights.count()

@@ -18,6 +18,7 @@ ORACLES = [
     ("hourly_traffic_stats", tr.hourly_traffic_stats_batch_job, tr.HOURLY_TRAFFIC_STATS_SQL),
     ("host_daily_traffic", tr.host_daily_traffic_job, tr.HOST_DAILY_TRAFFIC_SQL),
     ("packet_size_distribution", tr.packet_size_distribution_job, tr.PACKET_SIZE_DISTRIBUTION_SQL),
+    ("burst_windows", tr.burst_windows_job, tr.BURST_WINDOWS_SQL),
     ("packet_records", tr.packet_records_job, tr.PACKET_RECORDS_SQL),
 ]
 
@@ -141,3 +142,14 @@ def test_distinct_hosts_per_hour_within_bound(spark, folder):
     approx = {r.hour: r.hosts_estimate for r in tr.approx_distinct_hosts_per_hour(packets).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[h] - n) <= 0.05 * n for h, n in exact.items())
+
+
+def test_messages_are_read_back_once_and_whole(spark):
+    """Made-up alerts; one host name holds a tab and line breaks, and every message arrives twice."""
+    rule = tr.Rule(2, None, 0.1, 60)
+    alerts = [(2, ip, T0 + dt.timedelta(seconds=i), "LimitExceeded", 1 / (i + 3)) for i, ip in enumerate(["10.9.8.7", "a\tb\r\nc%09"])]
+    df = spark.createDataFrame(alerts, "rule_type int, ip string, tick timestamp, status string, value_mib double")
+    messages = tr.alert_messages(df, [rule]).select("message")
+    back = tr.delivered_alerts(messages.union(messages)).collect()
+    assert sorted(tuple(r)[2:] for r in back) == sorted((ip, status, value, 0.1, 60) for _, ip, _, status, value in alerts)
+    assert len({r.alert_id for r in back}) == 2 and sorted(r.tick for r in back) == [a[2] for a in alerts]

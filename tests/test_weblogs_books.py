@@ -19,6 +19,8 @@ ORACLES = [
     ("client_daily_traffic", weblogs.client_daily_traffic_job, weblogs.CLIENT_DAILY_TRAFFIC_SQL, False),
     ("longest_word", books.longest_word_job, books.LONGEST_WORD_SQL, False),
     ("longest_word_per_book", books.longest_word_per_book_job, books.LONGEST_WORD_PER_BOOK_SQL, False),
+    ("client_sessions", weblogs.client_sessions_job, weblogs.CLIENT_SESSIONS_SQL, False),
+    ("word_counts", books.word_counts_job, books.WORD_COUNTS_SQL, True),
     ("book_line_stats", books.book_line_stats_job, books.BOOK_LINE_STATS_SQL, False),
 ]
 

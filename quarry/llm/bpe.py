@@ -60,16 +60,17 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}  # by left << 32 | right
+        self._halves: dict[int, list[int]] = {}  # what a token was merged from
         self._automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self._automaton.make_automaton()
 
-    def merge(self, piece: bytes) -> list[int]:
-        """BPE by its definition: join the neighbours of lowest rank until none are left."""
+    def merge(self, piece: bytes, until: int = 1) -> list[int]:
+        """BPE by its definition: join the neighbours of lowest rank until none, or ``until`` parts, are left."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > until:
             rank, i = min((self.ranks.get(a + b, len(self.ranks) + 1 << 32), i)
                           for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if parts[i] + parts[i + 1] not in self.ranks:
@@ -78,46 +79,80 @@ class BytePairEncoder:
         return [self.ranks[part] for part in parts]
 
     def _agree(self, left: int, right: int) -> bool:
-        known = self._pairs.get((left, right))
-        if known is None:
-            if len(self._pairs) >= REMEMBERED:
-                self._pairs.clear()
-            known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self._pairs[left, right] = known
+        if len(self._pairs) >= 2 * REMEMBERED:
+            self._pairs.clear()
+        known = self._pairs[left << 32 | right] = self._stay_apart(left, right)
         return known
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging both tokens' bytes together gives these two tokens.
+
+        Goes back through the merges next to the border, the latest first. The
+        neighbours there must not have been due to merge before the one undone;
+        of equal merges, the leftmost comes first.
+        """
+        tokens, ranks, halves = self.tokens, self.ranks, self._halves
+        due = len(ranks) + 1 << 32
+        while True:
+            if ranks.get(tokens[left] + tokens[right], due) < due:
+                return False
+            latest = left if left > right else right
+            if len(tokens[latest]) == 1:
+                return True
+            if latest not in halves:
+                halves[latest] = self.merge(tokens[latest], until=2)
+            if left > right:
+                due, left = left, halves[left][1]
+            else:
+                due, right = right + 1, halves[right][0]
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        longest = [rank for _, (_, rank) in self._automaton.iter_long(piece.decode("latin-1"))]
-        known = self._pairs
-        for pair in zip(longest, longest[1:]):
-            if not (known[pair] if pair in known else self._agree(*pair)):
-                return self._backtrack(piece)
+        text = piece.decode("latin-1")
+        known = self._pairs.get
+        longest: list[int] = []
+        before = -1
+        for _, (_, rank) in self._automaton.iter_long(text):
+            if before >= 0:
+                fits = known(before << 32 | rank)
+                if not (self._agree(before, rank) if fits is None else fits):
+                    return self._backtrack(text)
+            longest.append(rank)
+            before = rank
         return longest
 
-    def _backtrack(self, piece: bytes) -> list[int]:
+    def _backtrack(self, text: str) -> list[int]:
         """For pieces whose longest matches don't all agree."""
-        options: list[list[tuple[int, int]]] = [[] for _ in piece]  # by start, shortest first
-        for end, (length, rank) in self._automaton.iter(piece.decode("latin-1")):
-            options[end - length + 1].append((length, rank))
-        taken: list[tuple[int, int]] = []
-        at = 0
-        dead = bytearray(len(piece) + 1)  # places from which no way leads on
-        while at < len(piece):
+        options: list[list[tuple[int, int]]] = [[] for _ in text]  # by start, shortest first
+        for end, match in self._automaton.iter(text):
+            options[end - match[0] + 1].append(match)
+        known = self._pairs.get
+        taken: list[int] = []
+        starts: list[int] = []
+        at, size = 0, len(text)
+        dead = bytearray(size + 1)  # places from which no way leads on
+        while at < size:
             left = options[at]
             while left:
                 length, rank = left.pop()
-                if not dead[at + length] and (not taken or self._agree(taken[-1][1], rank)):
-                    taken.append((length, rank))
-                    at += length
-                    break
+                if dead[at + length]:
+                    continue
+                if taken:
+                    fits = known(taken[-1] << 32 | rank)
+                    if not (self._agree(taken[-1], rank) if fits is None else fits):
+                        continue
+                taken.append(rank)
+                starts.append(at)
+                at += length
+                break
             else:
                 dead[at] = 1
-                at -= taken.pop()[0]
-        return [rank for _, rank in taken]
+                at = starts.pop()
+                taken.pop()
+        return taken
 
 
 class _Chunks(dict):
@@ -126,6 +161,7 @@ class _Chunks(dict):
     def __init__(self, encoder: BytePairEncoder):
         super().__init__()
         self.encoder = encoder
+        self.packed = {rank: struct.pack("<I", rank) for rank in encoder.tokens}
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
@@ -134,10 +170,11 @@ class _Chunks(dict):
             self.clear()
         made = self.older.get(chunk)
         if made is None:
-            ids: list[int] = []
-            for piece in _SPLIT.findall(chunk):
-                ids += self.encoder.encode_piece(piece.encode())
-            made = struct.pack(f"<{len(ids)}I", *ids)
+            pieces = [chunk] if chunk[1:].isalpha() and chunk.isascii() and chunk[0] == " " else _SPLIT.findall(chunk)
+            if len(pieces) > 1:  # such as a word and its comma; the word recurs without it
+                made = b"".join(map(self.__getitem__, pieces))
+            else:
+                made = b"".join(map(self.packed.__getitem__, self.encoder.encode_piece(chunk.encode())))
         self[chunk] = made
         return made
 

@@ -57,12 +57,16 @@ def _letters(text: str | Column) -> Column:
 
 def fit_language_model(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
                        sample_rows: int = 2000) -> LanguageModel:
-    """Count n-grams in at most ``sample_rows`` labelled rows, chosen by a hash of their text.
+    """Count n-grams in at most ``sample_rows`` labelled texts, those of the smallest hashes.
 
-    Rows with a NULL text or language take no part. The column for no language
-    gives every bucket the same probability.
+    A bound on the hash, set by the number of rows, leaves about twice the
+    sample, so what tasks pass on doesn't grow with their number. Repeated
+    texts count once. Rows with a NULL text or language take no part. The
+    column for no language gives every bucket the same probability.
     """
+    share = min(1.0, 2 * sample_rows / max(1, labelled.count()))
     rows = (labelled.select(_letters(F.col(text_column)).alias("text"), F.col(language_column).alias("lang")).dropna()
+            .where(F.xxhash64("text") <= min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)).distinct()
             .orderBy(F.xxhash64("text"), "lang").limit(sample_rows).toArrow().combine_chunks())
     languages = tuple(sorted(set(rows["lang"].to_pylist())))
     counts = np.full((2, 1 << BITS, len(languages) + 1), 0.5)

@@ -77,11 +77,21 @@ def per_second(clean: DataFrame) -> DataFrame:
                                           F.sum("bytes").alias("bytes"))
 
 
-def sliding_sums(seconds: DataFrame, period: int) -> DataFrame:
-    """(ip, tick_s, window_bytes) for every tick whose window holds a packet."""
-    ticks = seconds.select("ip", F.explode(F.sequence(F.col("sec") + 1, F.col("sec") + period)).alias("tick_s"),
-                           "bytes")
-    return ticks.groupBy("ip", "tick_s").agg(F.sum("bytes").alias("window_bytes"))
+def sliding_sums(seconds: DataFrame, period: int, block_s: int = 3600) -> DataFrame:
+    """(ip, tick_s, window_bytes) for every tick whose window holds a packet.
+
+    Seconds are shuffled once, by host and block of time; only those whose
+    ticks reach into the next block are copied. Ticks are made after that,
+    within a task that holds at most a block of one host at a time.
+    """
+    length = max(block_s, period)
+    first, last = F.col("sec") + 1, F.col("sec") + period
+    blocks = F.array_distinct(F.array(F.floor(first / length), F.floor(last / length)))
+    placed = seconds.select("ip", "sec", "bytes", F.explode(blocks).alias("block")).repartition("ip", "block")
+    start = F.col("block") * length
+    ticks = placed.select("ip", "block", "bytes", F.explode(
+        F.sequence(F.greatest(first, start), F.least(last, start + length - 1))).alias("tick_s"))
+    return ticks.groupBy("ip", "block", "tick_s").agg(F.sum("bytes").alias("window_bytes")).drop("block")
 
 
 def sliding_traffic_sums(packets: DataFrame, period: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import traffic as tr
 from tests.conftest import assert_same
@@ -115,6 +116,28 @@ def test_transitions_equal_brute_force(spark, rule):
     assert _transitions(spark, rows, rule) == brute_force(rows, rule)
 
 
+def test_incidents_are_unbroken_runs_across_blocks_of_time(spark):
+    """Made-up packets around a full hour, where the seconds of one window fall into two blocks."""
+    rule = tr.Rule(2, None, 50 / tr.MIB, 4)
+    seconds = {3590: 60, 3597: 60, 3601: 60, 3606: 60, 3612: 10}
+    packets = _packets(spark, [(s, ip, b) for s, b in seconds.items() for ip in ("10.0.0.8", "10.0.0.9")])
+    found = sorted(tuple(r) for r in tr.burst_windows(packets, [rule]).collect())
+    runs = [(3591, 3594), (3598, 3605), (3607, 3610)]  # the second and third windows adjoin
+    assert found == [(2, ip, T0 + dt.timedelta(seconds=a), T0 + dt.timedelta(seconds=b), b - a + 1, 60 / tr.MIB)
+                     for ip in ("10.0.0.8", "10.0.0.9") for a, b in runs]
+    sums = {r.tick_s: r.window_bytes for r in tr.sliding_sums(tr.per_second(tr.clean_packets(packets)), 4)
+            .where("ip = '10.0.0.8'").select((F.col("tick_s") - int(T0.replace(tzinfo=dt.timezone.utc).timestamp())).alias("tick_s"),
+                                            "window_bytes").collect()}
+    want = {t: sum(b for s, b in seconds.items() if t - 4 <= s < t) for t in range(3580, 3630)}
+    assert sums == {t: b for t, b in want.items() if b}
+
+
+def test_ticks_are_made_after_the_shuffle(spark, folder):
+    plan = tr.sliding_traffic_sums_job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("sequence(") < plan.index("Exchange hashpartitioning(ip")  # plans are written from the end
+    assert "tick_s" not in plan[plan.index("Exchange hashpartitioning(ip"):]
+
+
 def test_replays_and_non_ipv4_are_ignored(spark):
     rows = [(0, T0, 4, "a", 10), (0, T0, 4, "a", 10), (1, T0, 6, "::1", 10), (2, T0, None, None, 10)]
     df = spark.createDataFrame(rows, PACKETS)
@@ -133,7 +156,6 @@ def test_messages_are_tab_joined_and_stable(spark):
 
 
 def test_distinct_hosts_per_hour_within_bound(spark, folder):
-    from pyspark.sql import functions as F
     from quarry.sources.tables import Tables
     packets = Tables(spark, folder).packets
     clean = tr.clean_packets(packets)

@@ -5,7 +5,8 @@ replays within the watermark. Two consumers follow:
 
 * ``hourly_stats_stream``: a tumbling one-hour window per host, emitted in
   append mode once the watermark passes the hour's end, written as CSV.
-* ``monitor_stream``: one stateful operator per host
+* ``monitor_stream``: sums of each host and second, made within each task by
+  ``host_seconds_stream``, then one stateful operator per host
   (``applyInPandasWithState``) keeping per-second byte totals, the last status
   of each rule and open hourly totals in checkpointed state. When the
   watermark passes a tick, the tick closes; a status is emitted when first
@@ -25,6 +26,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +40,7 @@ HOURLY_SCHEMA_DDL = "time timestamp, host_ip string, traffic_consumed double, av
 MONITOR_OUTPUT_DDL = ("kind string, rule_type int, ip string, tick timestamp, status string, value_mib double, "
                       "time timestamp, traffic_consumed double, average_speed double")
 MONITOR_STATE_DDL = "payload string"
+SUMMED_TOGETHER = 500_000  # packets of one task that are held to be summed
 
 
 def packet_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -60,6 +63,33 @@ def clean_packet_stream(stream: DataFrame, delay: str = WATERMARK_DELAY) -> Data
     return ipv4.select("seq", "ts", "ip", "bytes")
 
 
+def _sum_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed() -> Iterator[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(["ip", "sec"]).aggregate([("ts", "max"), ("bytes", "sum")])
+        yield from sums.select(["ip", "sec", "ts_max", "bytes_sum"]).rename_columns(["ip", "sec", "ts", "bytes"]).to_batches()
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= SUMMED_TOGETHER:
+            yield from summed()
+            held, rows = [], 0
+    if rows:
+        yield from summed()
+
+
+def host_seconds_stream(clean: DataFrame) -> DataFrame:
+    """(ip, sec, ts, bytes): what each task holds of a host's second, as one row; ``ts`` is its latest packet.
+
+    A host that sends much of the traffic thus reaches its stateful task as a
+    few rows a second. ``ts`` stays the field it was, so it keeps its watermark.
+    """
+    # Epoch seconds travel as numbers, so the state never depends on the session time zone.
+    rows = clean.select("ip", F.unix_seconds("ts").alias("sec"), "ts", F.col("bytes").cast("long").alias("bytes"))
+    return rows.mapInArrow(_sum_seconds, rows.schema)
+
+
 def hourly_stats_stream(clean: DataFrame) -> DataFrame:
     per = clean.groupBy(F.window("ts", "1 hour"), F.col("ip").alias("host_ip")).agg(F.sum("bytes").alias("b"))
     mib = F.col("b") / MIB
@@ -196,11 +226,16 @@ def make_monitor_function(rules: Sequence[Rule], hourly: bool = True, idle_expir
 
 def monitor_stream(clean: DataFrame, rules: Sequence[Rule], hourly: bool = True,
                    idle_expiry_s: int | None = None) -> DataFrame:
-    """Alert transitions (and hourly rows when ``hourly``) from one stateful operator per host."""
+    """Alert transitions (and hourly rows when ``hourly``) from one stateful operator per host.
+
+    When every rule names a host and no hourly rows are wanted, other hosts never reach the shuffle.
+    """
     fn = make_monitor_function(rules, hourly, idle_expiry_s)
-    # Epoch seconds travel as numbers, so the state never depends on the session time zone.
-    rows = clean.select("ip", "ts", "bytes", F.unix_seconds("ts").alias("sec"))
-    return rows.groupBy("ip").applyInPandasWithState(
+    named = [r.host_ip for r in rules]
+    if not hourly and None not in named:
+        clean = clean.where(F.col("ip").isin(named))
+    seconds = host_seconds_stream(clean)
+    return seconds.groupBy("ip").applyInPandasWithState(
         fn, MONITOR_OUTPUT_DDL, MONITOR_STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout)
 
 

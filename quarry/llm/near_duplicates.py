@@ -11,7 +11,9 @@ coordinate with the probability of their weighted Jaccard similarity.
 Documents that agree in all coordinates of a band meet in a bucket. There, a
 spanning tree of the highest estimated similarities links them, so that a
 bucket gives no more links than it has documents. Links whose estimate isn't
-clear are checked on the texts, and connected documents form a group.
+clear are checked on the texts. A rejected link may leave documents apart that
+another pair would have joined, so the parts around rejected links are then
+compared with each other on all their texts. Connected documents form a group.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ COORDINATES = BANDS * BAND_ROWS
 SKETCHED = 128  # coordinates of which a byte is kept, to estimate similarities
 UNSURE = 0.11  # three standard deviations of such an estimate
 TOGETHER = 2048  # documents of a bucket that are compared at once
+RUNS_TOGETHER = 1 << 20  # runs of words in texts that are compared at once
 SHINGLE = 5
 
 
@@ -82,7 +85,8 @@ def _sign(batches):
         for row, data, offsets in row_blocks(batch.column(1), 1 << 20):
             rows = len(offsets) - 1
             owners, elements = _elements(data, offsets)
-            found = np.flatnonzero(np.bincount(owners, minlength=rows))
+            weight = np.bincount(owners, minlength=rows)
+            found = np.flatnonzero(weight)
             drawn = signatures(owners, elements, rows)[found]
             bands = mix((mix(drawn, 82).reshape(-1, BANDS, BAND_ROWS) * odd).sum(axis=2)
                         + np.arange(BANDS, dtype=np.uint64), 83).view(np.int64)
@@ -90,7 +94,8 @@ def _sign(batches):
             yield pa.record_batch(
                 [batch.column(0).take(pa.array(row + found)),
                  pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.reshape(-1))),
-                 pa.array([m.tobytes() for m in marks], pa.binary())], ["id", "bands", "marks"])
+                 pa.array([m.tobytes() for m in marks], pa.binary()), pa.array(weight[found], pa.int64())],
+                ["id", "bands", "marks", "weight"])
 
 
 def _tree(ids: np.ndarray, marks: np.ndarray, least: float):
@@ -107,19 +112,9 @@ def _tree(ids: np.ndarray, marks: np.ndarray, least: float):
         nearest, best = np.where(near > best, node, nearest), np.maximum(near, best)
 
 
-def _link(batches, least: float):
-    """Rows come sorted by bucket; a bucket may run on into the next batch."""
+def _whole_buckets(batches):
+    """Tables of whole buckets. Rows come sorted by bucket; a bucket may run on into the next batch."""
     rest = None
-    kinds = {"a": pa.int64(), "b": pa.int64(), "estimate": pa.float64()}
-
-    def links(table: pa.Table) -> pa.RecordBatch:
-        buckets, ids = table["bucket"].to_numpy(), table["id"].to_numpy()
-        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, SKETCHED)
-        edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(ids)]])
-        found = [x for a, b in zip(edges, edges[1:]) if b - a > 1 for x in _tree(ids[a:b], marks[a:b], least)]
-        columns = zip(*found) if found else ((), (), ())
-        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
-
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([rest, table]) if rest is not None else table
@@ -129,9 +124,25 @@ def _link(batches, least: float):
         whole = int(np.flatnonzero(buckets != buckets[-1])[-1]) + 1 if (buckets != buckets[-1]).any() else 0
         rest = table.slice(whole)
         if whole:
-            yield links(table.slice(0, whole))
+            yield table.slice(0, whole)
     if rest is not None:
-        yield links(rest)
+        yield rest
+
+
+def _edges(buckets: np.ndarray):
+    """First and last place of each bucket."""
+    edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(buckets)]])
+    return zip(edges, edges[1:])
+
+
+def _link(batches, least: float):
+    kinds = {"a": pa.int64(), "b": pa.int64(), "estimate": pa.float64()}
+    for table in _whole_buckets(batches):
+        ids = table["id"].to_numpy()
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, SKETCHED)
+        found = [x for a, b in _edges(table["bucket"].to_numpy()) if b - a > 1 for x in _tree(ids[a:b], marks[a:b], least)]
+        columns = zip(*found) if found else ((), (), ())
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
 def _similar(batches):
@@ -145,9 +156,76 @@ def _similar(batches):
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
+def _joins(texts: pa.ChunkedArray, parts: np.ndarray, asks: np.ndarray, least: float):
+    """Places of pairs of similarity ``least`` or more that join all parts which such pairs join.
+
+    The texts that ask are compared with all others.
+    """
+    blocks = [(row, len(offsets) - 1, *_elements(data, offsets)) for row, data, offsets in row_blocks(texts.combine_chunks(), 1 << 20)]
+    owners = np.concatenate([row + owner for row, _, owner, _ in blocks])
+    _, elements = np.unique(np.concatenate([e for *_, e in blocks]), return_inverse=True)
+    weight = np.bincount(owners, minlength=len(texts))
+    bounds = np.concatenate([[0], np.cumsum(weight)])
+    parts = np.unique(parts, return_inverse=True)[1]
+    has = np.zeros(len(elements) + 1, np.uint8)
+    for i in np.flatnonzero(asks):
+        if (parts == parts[i]).all():
+            continue
+        own = elements[bounds[i]:bounds[i + 1]]
+        has[own] = 1
+        both = np.diff(np.concatenate([[0], np.cumsum(has[elements], dtype=np.int64)])[bounds])
+        has[own] = 0
+        near = np.flatnonzero((both / np.maximum(1, weight + weight[i] - both) >= least) & (parts != parts[i]))
+        joined, first = np.unique(parts[near], return_index=True)
+        yield from ((i, j) for j in near[first])
+        parts[np.isin(parts, joined)] = parts[i]
+
+
+def _join(batches, least: float):
+    for table in _whole_buckets(batches):
+        ids, parts, asks = (table[c].to_numpy() for c in ("id", "part", "asks"))
+        found = [(ids[a + i], ids[a + j]) for a, b in _edges(table["bucket"].to_numpy())
+                 for i, j in _joins(table["text"].slice(a, b - a), parts[a:b], asks[a:b], least)]
+        yield pa.record_batch([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _links_between_parts(texts: DataFrame, weights: DataFrame, near: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that the trees ``near`` left out, between parts that ``links`` leave apart.
+
+    Trees connect all documents of high enough estimates, so parts that a
+    missing link could join are connected by rejected links: they are a family.
+    All documents outside the largest part of a family are compared with the
+    whole family. Large families are dealt over many tasks.
+    """
+    parts = stored(connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("part")))
+    of = [parts.select(F.col("id").alias(end), F.col("part").alias(f"part_{end}")) for end in ("a", "b")]
+    apart = (near.join(of[0], "a", "left").join(of[1], "b", "left")
+             .select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")).filter("a != b"))
+    families = connected_components(apart).select(F.col("node").alias("part"), F.col("component").alias("family"))
+    members = stored(families.join(parts, "part", "left").select(F.coalesce("id", "part").alias("id"), "part", "family")
+                     .join(weights, "id"))
+    sizes = members.groupBy("family", "part").agg(F.count("*").alias("n"), F.sum("weight").alias("w"))
+    sizes = sizes.groupBy("family").agg(F.sum("n").alias("n"), F.sum("w").alias("w"),
+                                        F.max(F.struct("n", "w", "part")).alias("top")).filter("n > 2")  # a pair is checked already
+
+    def shares(n, w):
+        return F.greatest(F.ceil(n / TOGETHER), F.ceil(w / RUNS_TOGETHER))
+
+    sizes = sizes.select("family", F.col("top.part").alias("top"), shares(F.col("n"), F.col("w")).alias("all_shares"),
+                         shares(F.col("n") - F.col("top.n"), F.col("w") - F.col("top.w")).alias("ask_shares"))
+    asks = F.col("part") != F.col("top")
+    ask, answer = F.pmod(F.xxhash64("id"), "ask_shares"), F.pmod(F.xxhash64(F.lit(1), "id"), "all_shares")
+    answering = F.transform(F.sequence(F.lit(0).cast("long"), F.col("ask_shares") - 1), lambda i: F.xxhash64("family", i, answer))
+    asking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("all_shares") - 1), lambda i: F.xxhash64("family", ask, i))
+    dealt = members.join(sizes, "family").select(
+        "id", "part", asks.alias("asks"), F.explode(F.when(asks, F.array_union(answering, asking)).otherwise(answering)).alias("bucket"))
+    return (dealt.join(texts, "id").select("bucket", "id", "part", "asks", "text")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda b: _join(b, least), "a long, b long"))
+
+
 def near_duplicate_links(texts: DataFrame, least: float = 0.8) -> DataFrame:
     """Links (a, b) that connect all texts (id, text) of similarity ``least`` or more; ids are unique."""
-    signed = stored(texts.mapInArrow(_sign, "id long, bands array<long>, marks binary"))
+    signed = stored(texts.mapInArrow(_sign, "id long, bands array<long>, marks binary, weight long"))
     banded = signed.select("id", F.explode("bands").alias("band"))
     buckets = (banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"),
                                           F.min("id").alias("first"), F.max("id").alias("last")).filter("n > 1"))
@@ -166,7 +244,8 @@ def near_duplicate_links(texts: DataFrame, least: float = 0.8) -> DataFrame:
     ends = unsure.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
     pairs = (ends.join(texts, "id").groupBy("a", "b").agg(F.min("text").alias("x"), F.max("text").alias("y"))
              .mapInArrow(_similar, "a long, b long, similarity double").filter(F.col("similarity") >= least))
-    return near.filter(F.col("estimate") >= least + UNSURE).select("a", "b").union(pairs.select("a", "b"))
+    links = stored(near.filter(F.col("estimate") >= least + UNSURE).select("a", "b").union(pairs.select("a", "b")))
+    return links.union(_links_between_parts(texts, signed.select("id", "weight"), near, links, least))
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

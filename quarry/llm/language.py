@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,28 +55,41 @@ def _letters(text: str | Column) -> Column:
     return F.translate(F.lower(text), "0123456789!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~", " ")
 
 
+def _count_grams(table: pa.Table) -> pa.Table:
+    """Counts of all buckets in the texts of one language."""
+    counts = np.zeros((2, 1 << BITS), np.float32)
+    for chunk in table["text"].chunks:
+        for _, data, offsets in row_blocks(chunk):
+            for kind, (buckets, _, _) in enumerate(_grams(data, offsets)):
+                counts[kind] += np.bincount(buckets, minlength=1 << BITS)
+    return pa.table({"lang": table["lang"].slice(0, 1), "counts": pa.array([counts.tobytes()], pa.binary())})
+
+
 def fit_language_model(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
                        sample_rows: int = 2000) -> LanguageModel:
-    """Count n-grams in at most ``sample_rows`` labelled texts, those of the smallest hashes.
+    """Count n-grams in at most ``sample_rows`` texts of each language, those of the smallest hashes.
 
-    A bound on the hash, set by the number of rows, leaves about twice the
-    sample, so what tasks pass on doesn't grow with their number. Repeated
-    texts count once. Rows with a NULL text or language take no part. The
-    column for no language gives every bucket the same probability.
+    Every language that occurs is learned, however rare it is. A bound on the
+    hash, set by the number of different texts of a language, leaves about
+    twice the sample, so what tasks pass on doesn't grow with their number.
+    Repeated texts count once. Rows with a NULL text or language take no part.
+    The column for no language gives every bucket the same probability.
     """
-    share = min(1.0, 2 * sample_rows / max(1, labelled.count()))
-    rows = (labelled.select(_letters(F.col(text_column)).alias("text"), F.col(language_column).alias("lang")).dropna()
-            .where(F.xxhash64("text") <= min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)).distinct()
-            .orderBy(F.xxhash64("text"), "lang").limit(sample_rows).toArrow().combine_chunks())
-    languages = tuple(sorted(set(rows["lang"].to_pylist())))
-    counts = np.full((2, 1 << BITS, len(languages) + 1), 0.5)
-    for i, language in enumerate(languages):
-        texts = rows.filter(pa.compute.equal(rows["lang"], language))["text"]
-        for chunk in texts.chunks:
-            for _, data, offsets in row_blocks(chunk):
-                for kind, (buckets, _, _) in enumerate(_grams(data, offsets)):
-                    counts[kind, :, i] += np.bincount(buckets, minlength=1 << BITS)
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+    prepare(labelled.sparkSession)
+    rows = labelled.select(_letters(F.col(text_column)).alias("text"), F.col(language_column).alias("lang")).dropna()
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    share = F.least(F.lit(1.0), 2.0 * sample_rows / F.greatest(F.approx_count_distinct("hash"), F.lit(1)))
+    shares = rows.groupBy("lang").agg(share.alias("share"))
+    sample = (rows.join(F.broadcast(shares), "lang").where(F.col("hash") / 2.0 ** 64 + 0.5 <= F.col("share"))
+              .select("lang", "hash", "text").distinct()
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text")))
+              .where(F.col("place") <= sample_rows).select("lang", "text"))
+    found = sorted(sample.groupBy("lang").applyInArrow(_count_grams, "lang string, counts binary").collect())
+    counts = np.full((2, 1 << BITS, len(found) + 1), 0.5)
+    for i, row in enumerate(found):
+        counts[:, :, i] += np.frombuffer(row["counts"], np.float32).reshape(2, -1)
+    counts /= counts.sum(axis=1, keepdims=True)
+    return LanguageModel(tuple(row["lang"] for row in found), np.log(counts, out=counts).astype(np.float32))
 
 
 def _likelihoods(column: pa.Array, model: LanguageModel) -> np.ndarray:

@@ -8,7 +8,7 @@ write in one language; how far each can be believed is counted over all rows:
 * which languages a host has. Few rows say little, so a host's shares lean on
   those of its domain, these on those of the address suffix, and these on all rows.
 
-Bayes' rule joins them. Counts are kept in tables of fixed size, by hash.
+Bayes' rule joins them. Each host, domain and suffix has counts of its own.
 """
 
 from __future__ import annotations
@@ -21,14 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.frames import free_name, prepare, with_fields
+from quarry.llm.frames import prepare, stored, with_fields
 from quarry.llm.words import hash_runs, hash_words, row_blocks, split_words
 from quarry.sources.tables import read_table
 
 NONE = "und"  # no known language
 BITS = 16
 LEVELS = ("suffix", "domain", "host")
-TABLE = 1 << 14  # entries of each table of counts
+TABLE = 1 << 14  # entries of the table of declared languages
+FEW_HOSTS = 50_000  # so many hosts are broadcast with their counts
+OFTEN = 0.001  # a host with this share of the rows is broadcast in any case
 LEAN = 5.0  # rows that the level above counts for
 INDEPENDENT = 0.2  # neighbouring byte sequences overlap, so each counts for less
 
@@ -108,11 +110,13 @@ def _shares(log_odds: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _by_text(batches, model):
+def _by_text(batches, model, as_shares: bool):
+    """The text in the first column gives way to its likelihoods, or the shares they come to, in the last."""
     for batch in batches:
-        shares = _shares(_likelihoods(batch.column(0), model.value))
-        flat = pa.ListArray.from_arrays(np.arange(0, shares.size + 1, shares.shape[1], dtype=np.int32), pa.array(shares.reshape(-1)))
-        yield pa.record_batch([*batch.columns[1:], flat], [*batch.schema.names[1:], "shares"])
+        found = _likelihoods(batch.column(0), model.value)
+        found = _shares(found) if as_shares else found
+        flat = pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), pa.array(found.reshape(-1)))
+        yield pa.record_batch([*batch.columns[1:], flat], [*batch.schema.names[1:], "by_text"])
 
 
 def _lean(counts: np.ndarray, above: np.ndarray) -> np.ndarray:
@@ -121,17 +125,19 @@ def _lean(counts: np.ndarray, above: np.ndarray) -> np.ndarray:
 
 def _identify(batches, n_columns: int, model, tables, schema: pa.Schema):
     names = np.array([*model.value.languages, NONE])
+    width = len(names)
     for batch in batches:
-        text, declared, *levels = batch.columns[n_columns:]
-        likelihoods = _likelihoods(text, model.value)
+        declared, likelihoods, seen = batch.columns[n_columns:]
+        likelihoods = likelihoods.flatten().to_numpy().reshape(-1, width)
         own = _shares(likelihoods)  # what this row itself has added to the counts
-        counts = tables.value["all"][0] - own
+        counts = tables.value["all"] - own
         prior = np.maximum(counts, 0) + 1
         prior /= prior.sum(axis=1, keepdims=True)
-        for level, keys in zip(LEVELS, levels):
-            known = keys.is_valid().to_numpy(zero_copy_only=False)
-            found = np.maximum(tables.value[level][keys.fill_null(0).to_numpy()] - own, 0)
-            prior = np.where(known[:, None], _lean(found, prior), prior)
+        levels = np.full((len(own), len(LEVELS), width), np.nan)
+        levels[seen.is_valid().to_numpy(zero_copy_only=False)] = seen.drop_null().flatten().to_numpy().reshape(-1, len(LEVELS), width)
+        for level in range(len(LEVELS)):
+            found = levels[:, level]
+            prior = np.where(np.isnan(found), prior, _lean(np.maximum(found - own, 0), prior))
         said = np.maximum(tables.value["declared"][declared.fill_null(0).to_numpy()] - own, 0) + 0.5
         said = np.log(said / (np.maximum(counts, 0) + 0.5 * TABLE))
         said[~declared.is_valid().to_numpy(zero_copy_only=False)] = 0
@@ -144,40 +150,84 @@ def _identify(batches, n_columns: int, model, tables, schema: pa.Schema):
         yield pa.record_batch([columns[name] for name in schema.names], schema=schema)
 
 
-def identify_languages(rows: DataFrame, model: LanguageModel, text: Column, declared: Column, host: Column) -> DataFrame:
+def _host_counts(counted: DataFrame, sums: Column, width: int) -> DataFrame:
+    """(host, n, seen): the rows of each host, and the counts of its suffix, domain and own, one after the other."""
+    hosts = stored(counted.filter("host is not null").groupBy("host", "domain", "suffix").agg(F.sum("n").alias("n"), sums))
+    domains = hosts.groupBy("domain", "suffix").agg(sums)
+    suffixes = domains.groupBy("suffix").agg(sums)
+    found = (hosts.withColumnRenamed("by_text", "of_host")
+             .join(domains.select("domain", F.col("by_text").alias("of_domain")), "domain", "left")
+             .join(suffixes.select("suffix", F.col("by_text").alias("of_suffix")), "suffix", "left"))
+    unknown = F.array_repeat(F.lit(float("nan")), width)
+    return stored(found.select("host", "n", F.concat(*[F.coalesce(f"of_{level}", unknown) for level in LEVELS]).alias("seen")))
+
+
+def _with_host_counts(rows: DataFrame, hosts: DataFrame, host: str, seen: str) -> DataFrame:
+    """``rows`` with the counts of their host. Frequent hosts are broadcast, so none fills a task of the join."""
+    n_hosts, n_rows = hosts.agg(F.count("*"), F.sum("n")).first()
+    few = n_hosts <= FEW_HOSTS
+    columns = [F.col(c) for c in rows.columns]
+    often = hosts if few else hosts.filter(F.col("n") >= OFTEN * n_rows)
+    rows = rows.join(F.broadcast(often.select(F.col("host").alias("often_host"), F.col("seen").alias("often_seen"))),
+                     F.col(host) == F.col("often_host"), "left")
+    if few:
+        return rows.select(*columns, F.col("often_seen").alias(seen))
+    # Rows that need no more counts are spread over the tasks by a number that no host has.
+    done = F.col("often_seen").isNotNull() | F.col(host).isNull()
+    rows = rows.withColumns({"rare_key": F.when(~done, F.col(host)).otherwise(""),
+                             "rare_spread": F.when(done, F.pmod(F.xxhash64("by_text"), F.lit(10_000)) + 1).otherwise(F.lit(0))})
+    rare = hosts.filter(F.col("n") < OFTEN * n_rows).select(
+        F.col("host").alias("rare_host"), F.lit(0).cast("long").alias("rare_zero"), F.col("seen").alias("rare_seen"))
+    rows = rows.join(rare, (F.col("rare_key") == F.col("rare_host")) & (F.col("rare_spread") == F.col("rare_zero")), "left")
+    return rows.select(*columns, F.coalesce("often_seen", "rare_seen").alias(seen))
+
+
+def identify_languages(rows: DataFrame, model: LanguageModel, text: Column, declared: Column, host: Column,
+                       keep: list[str] | None = None) -> DataFrame:
     """``rows`` with ``language`` and ``confidence``, the probability of that language.
 
     ``text``, ``declared`` and ``host`` say where the evidence is; NULL is none.
     Texts without letters, and those likelier under no language than under any,
     are ``und``. Columns named ``language`` or ``confidence`` are replaced.
+    Of the columns of ``rows``, those in ``keep`` are returned, or all.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     prepare(rows.sparkSession)
     context = rows.sparkSession.sparkContext
     labels = F.split(F.lower(host), r"\.")
-    keys = {"declared": F.lower(F.regexp_extract(declared, "^[A-Za-z]+", 0)), "suffix": F.element_at(labels, -1),
-            "domain": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."), "host": F.lower(host)}
-    keys = {name: F.when(c != "", F.pmod(F.xxhash64(c), F.lit(TABLE)).cast("int")) for name, c in keys.items()}
-    evidence = [_letters(text), *keys.values()]
+    said = F.lower(F.regexp_extract(declared, "^[A-Za-z]+", 0))
+    said = F.when(said != "", F.pmod(F.xxhash64(said), F.lit(TABLE)).cast("int"))
+    keys = {"suffix": F.element_at(labels, -1), "host": F.lower(host),
+            "domain": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")}
+    keys = {name: F.when(c != "", c) for name, c in keys.items()}
     shared = context.broadcast(model)
     width = len(model.languages) + 1
-    first = rows.select(evidence[0].alias("text"), *[c.alias(name) for name, c in keys.items()])
-    shares = first.mapInArrow(lambda b: _by_text(b, shared),
-                              ", ".join(f"{name} int" for name in keys) + ", shares array<double>")
-    sums = F.array(*[F.coalesce(F.sum(F.col("shares")[i]), F.lit(0.0)) for i in range(width)]).alias("sums")
-    tables = {name: np.zeros((TABLE, width)) for name in ("all", *keys)}
-    levels = F.explode(F.array(F.struct(F.lit("all").alias("table"), F.lit(0).alias("key")),
-                               *[F.struct(F.lit(name).alias("table"), F.col(name).alias("key")) for name in keys]))
-    counted = (shares.select("shares", levels.alias("at")).filter("at.key is not null")
-               .groupBy("at.table", "at.key").agg(sums))
-    for row in counted.toLocalIterator():
-        tables[row["table"]][row["key"]] = row["sums"]
+    first = rows.select(_letters(text).alias("text"), said.alias("declared"), *[c.alias(name) for name, c in keys.items()])
+    shares = first.mapInArrow(lambda b: _by_text(b, shared, True),
+                              "declared int, " + ", ".join(f"{name} string" for name in keys) + ", by_text array<double>")
+    sums = F.array(*[F.coalesce(F.sum(F.col("by_text")[i]), F.lit(0.0)) for i in range(width)]).alias("by_text")
+    counted = stored(shares.groupBy("declared", *keys).agg(F.count("*").alias("n"), sums))
+    tables = {"all": np.zeros(width), "declared": np.zeros((TABLE, width))}
+    for row in counted.groupBy("declared").agg(sums).toLocalIterator():
+        tables["all"] += row["by_text"]
+        if row["declared"] is not None:
+            tables["declared"][row["declared"]] = row["by_text"]
     counts = context.broadcast(tables)
-    out = with_fields(rows.schema, language=T.StringType(), confidence=T.DoubleType())
-    arrow, n = to_arrow_schema(out), len(rows.columns)
-    named = [e.alias(free_name(rows, f"evidence_{i}")) for i, e in enumerate(evidence)]
-    return rows.select("*", *named).mapInArrow(lambda b: _identify(b, n, shared, counts, arrow), out)
+    kept = rows.select(*keep) if keep is not None else rows
+    out = with_fields(kept.schema, language=T.StringType(), confidence=T.DoubleType())
+    arrow, n = to_arrow_schema(out), len(kept.columns)
+    # Names by place, so that no column of the rows meets one of the counts.
+    plain = [T.StructField(f"column_{i}", f.dataType) for i, f in enumerate(kept.schema.fields)]
+    measured = rows.select(_letters(text).alias("text"), *[F.col(c).alias(f.name) for c, f in zip(kept.columns, plain)],
+                           keys["host"].alias("host"), said.alias("declared"))
+    measured = measured.mapInArrow(lambda b: _by_text(b, shared, False), T.StructType(
+        [*plain, T.StructField("host", T.StringType()), T.StructField("declared", T.IntegerType()),
+         T.StructField("by_text", T.ArrayType(T.DoubleType()))]))
+    found = _with_host_counts(measured, _host_counts(counted, sums, width), "host", "seen")
+    found = found.select(*[F.col(f.name).alias(c) for c, f in zip(kept.columns, plain)],
+                         F.col("declared").alias("evidence_declared"), F.col("by_text").alias("evidence_text"), "seen")
+    return found.mapInArrow(lambda b: _identify(b, n, shared, counts, arrow), out)
 
 
 def page_text(html: Column) -> Column:
@@ -191,5 +241,6 @@ def page_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     declared = F.regexp_extract("html", r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z-]+)", 1)
     host = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    found = identify_languages(pages, model, page_text(F.col("html")), declared, host)
-    return found.select("page_id", declared.alias("declared"), host.alias("host"), "language", "confidence")
+    pages = pages.select("page_id", "html", declared.alias("declared"), host.alias("host"))
+    return identify_languages(pages, model, page_text(F.col("html")), F.col("declared"), F.col("host"),
+                              keep=["page_id", "declared", "host"])

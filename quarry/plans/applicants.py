@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -249,57 +250,105 @@ def _evaluator(raw: str = "rawPrediction") -> BinaryClassificationEvaluator:
                                          metricName="areaUnderROC", numBins=0)
 
 
-FIT_COLUMNS = "elastic_net double, max_iter int, reg_param double, auc double"
+def _sums(x, y, folds, weights, offsets, left_out, logistic: bool) -> np.ndarray:
+    """Slopes of all paths (columns) over these rows, those of the offsets last. A path leaves out one fold."""
+    found = x @ weights + offsets
+    if logistic:
+        found = 1 / (1 + np.exp(-np.clip(found, -500, 500))) - y[:, None]
+    found = found * (folds[:, None] != left_out)
+    return np.vstack([x.T @ found, found.sum(axis=0)])
 
 
-def _area(scores: np.ndarray, labels: np.ndarray) -> float:
-    """Area under the ROC curve from mean ranks, NaN if a label is missing."""
-    positives = int(labels.sum())
-    negatives = len(labels) - positives
-    if not positives or not negatives:
-        return float("nan")
-    ranks = pd.Series(scores).rank().to_numpy()
-    return float((ranks[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives))
+def elastic_net_paths(total, n, mean, deviation, left_out, elastic_net, reg, stops: list[int]):
+    """Logistic regressions by accelerated proximal gradient; (stop, weights, intercepts) at each iteration count.
 
-
-def elastic_net_path(x: np.ndarray, y: np.ndarray, elastic_net: float, reg: float, stops: list[int]):
-    """Logistic regression by accelerated proximal gradient; (stop, weights, intercept) at each iteration count.
-
-    Columns are scaled to unit deviation, and the penalty acts on the scaled weights.
+    Each column is a path, and ``total`` gives the ``_sums`` of all of them over
+    all rows. Features are scaled to unit deviation, and the penalty acts on the
+    scaled weights.
     """
-    deviation = x.std(axis=0, ddof=1) if len(x) > 1 else np.zeros(x.shape[1])
     scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
-    z = np.column_stack([(x - x.mean(axis=0)) * scale, np.ones(len(x))])
-    v = np.ones(z.shape[1])
+
+    def plain(w):
+        weights = w[:-1] * scale
+        return weights, w[-1] - (mean * weights).sum(axis=0)
+
+    def slopes(w, logistic):
+        found = total(*plain(w), left_out, logistic)
+        return np.vstack([scale * (found[:-1] - mean * found[-1]), found[-1:]])
+
+    v = np.ones((len(mean) + 1, len(n)))
     for _ in range(20):  # the largest curvature sets the step
-        v = z.T @ (z @ v)
-        v /= np.linalg.norm(v) or 1
-    step = 1 / (1.05 * np.linalg.norm(z @ v) ** 2 / (4 * len(z)) + reg * (1 - elastic_net) + 1e-12)
-    penalised = np.append(np.ones(x.shape[1]), 0)
-    w = ahead = np.zeros(z.shape[1])
+        v = slopes(v, False)
+        v /= np.maximum(np.linalg.norm(v, axis=0), 1e-300)
+    step = 1 / (1.05 * (v * slopes(v, False)).sum(axis=0) / (4 * n) + reg * (1 - elastic_net) + 1e-12)
+    penalised = np.append(np.ones(len(mean)), 0)[:, None]
+    w = ahead = np.zeros_like(v)
     pace = 1.0
     for i in range(1, max(stops) + 1):
-        slope = z.T @ (1 / (1 + np.exp(-np.clip(z @ ahead, -500, 500))) - y) / len(z)
-        moved = ahead - step * (slope + reg * (1 - elastic_net) * penalised * ahead)
+        moved = ahead - step * (slopes(ahead, True) / n + reg * (1 - elastic_net) * penalised * ahead)
         new = np.sign(moved) * np.maximum(np.abs(moved) - step * reg * elastic_net * penalised, 0)
         next_pace = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
         ahead, w, pace = new + (pace - 1) / next_pace * (new - w), new, next_pace
         if i in stops:
-            weights = w[:-1] * scale
-            yield i, weights, w[-1] - x.mean(axis=0) @ weights
+            yield i, *plain(w)
+
+
+def elastic_net_path(x: np.ndarray, y: np.ndarray, elastic_net: float, reg: float, stops: list[int]):
+    """One path of ``elastic_net_paths`` on rows in memory."""
+    folds, deviation = np.zeros(len(x)), x.std(axis=0, ddof=1) if len(x) > 1 else np.zeros(x.shape[1])
+    for stop, weights, offsets in elastic_net_paths(lambda *at: _sums(x, y, folds, *at), np.array([len(x)]), x.mean(axis=0)[:, None],
+                                                    deviation[:, None], np.array([-1]), elastic_net, reg, stops):
+        yield stop, weights[:, 0], offsets[0]
+
+
+def _arrays(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    x, y, folds = batch.columns
+    return x.flatten().to_numpy().reshape(len(y), -1), y.to_numpy(), folds.to_numpy()
+
+
+def _packed(batches):
+    for batch in batches:
+        if len(batch):
+            yield pa.record_batch([pa.array([np.ascontiguousarray(a, float).tobytes()], pa.binary()) for a in _arrays(batch)],
+                                  ["x", "y", "folds"])
+
+
+def _moments(x, folds, center) -> np.ndarray:
+    """For each fold, the number of rows and the sums of the centred features and their squares."""
+    x = x - center
+    return np.array([np.concatenate([[(folds == f).sum()], x[folds == f].sum(axis=0), (x[folds == f] ** 2).sum(axis=0)])
+                     for f in range(FOLDS)])
+
+
+def _held_out_scores(batches, center, weights, left_out):
+    for batch in batches:
+        x, y, folds = _arrays(batch)
+        scores = (x - center) @ weights
+        row, path = np.nonzero(folds[:, None] == left_out)
+        yield pa.record_batch([pa.array(path, pa.int32()), pa.array(scores[row, path]), pa.array(y[row])], ["path", "score", "label"])
+
+
+def _won(batches):
+    """Counts of each path in a run of ascending scores, and how often a positive row is above a negative one."""
+    for batch in batches:
+        frame = batch.to_pandas()
+        before = frame.groupby("path")["neg"].cumsum() - frame["neg"] / 2
+        frame["won"] = frame["pos"] * before
+        found = frame.groupby("path", as_index=False).agg(score=("score", "min"), pos=("pos", "sum"), neg=("neg", "sum"), won=("won", "sum"))
+        yield pa.RecordBatch.from_pandas(found.astype({"path": "int32", "won": float}), preserve_index=False)
 
 
-def _fit_paths(frames, rows, stops):
-    """Each input row is one path: a penalty and the fold that it leaves out."""
-    x, y, folds = rows.value
-    for frame in frames:
-        found = []
-        for path in frame.itertuples(index=False):
-            train, test = folds != path.fold, folds == path.fold
-            if train.any() and test.any():
-                for stop, weights, _ in elastic_net_path(x[train], y[train], path.elastic_net, path.reg_param, stops):
-                    found.append((path.elastic_net, stop, path.reg_param, _area(x[test] @ weights, y[test])))
-        yield pd.DataFrame(found, columns=["elastic_net", "max_iter", "reg_param", "auc"])
+def _areas(scored: DataFrame, paths: int) -> np.ndarray:
+    """Exact area under the ROC curve of each path, NaN if a label is missing."""
+    runs = (scored.groupBy("path", "score").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"))
+            .repartitionByRange("path", "score").sortWithinPartitions("path", "score")
+            .mapInArrow(_won, "path int, score double, pos long, neg long, won double").collect())
+    pos, neg, won = np.zeros((3, paths))
+    for run in sorted(runs, key=lambda r: (r.path, r.score)):
+        won[run.path] += run.won + run.pos * neg[run.path]
+        pos[run.path] += run.pos
+        neg[run.path] += run.neg
+    return np.divide(won, pos * neg, out=np.full(paths, np.nan), where=pos * neg > 0)
 
 
 @dataclass
@@ -308,24 +357,47 @@ class CrossValidated:
     bestModel: LogisticRegressionModel
 
 
-def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]], fit_rows: int = 50_000) -> CrossValidated:
-    """Mean area under the ROC curve of every grid point, and a model fitted with the best on all rows.
+def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]]) -> CrossValidated:
+    """Mean area under the ROC curve of every grid point over all rows, and a model fitted with the best.
 
-    Iteration limits are stops on one path, so a task fits one penalty on one
-    set of folds and reports all limits. Folds are compared on at most
-    ``fit_rows`` rows, chosen by a hash of their number; each task holds these.
+    Iteration limits are stops on one path, so there is a path for each penalty
+    and fold. Rows stay in their tasks: each iteration of all paths is one pass
+    over them, of which only the summed slopes reach the driver.
     """
-    spark = encoded.sparkSession
-    ship_package(spark)
-    sample = (encoded.select(vector_to_array("features").alias("x"), "label", "fold", "row_no")
-              .orderBy(F.xxhash64("row_no"), "row_no").limit(fit_rows).toPandas())
-    rows = spark.sparkContext.broadcast((np.stack(sample.x.to_numpy()), sample.label.to_numpy(float), sample.fold.to_numpy()))
-    stops = sorted({it for _, it, _ in points})
-    paths = [(float(en), float(reg), fold) for en, reg in sorted({(en, reg) for en, _, reg in points}) for fold in range(FOLDS)]
-    found = (spark.createDataFrame(paths, "elastic_net double, reg_param double, fold int").repartition(len(paths))
-             .mapInPandas(lambda frames: _fit_paths(frames, rows, stops), FIT_COLUMNS).where(~F.isnan("auc"))
-             .groupBy("elastic_net", "max_iter", "reg_param").agg(F.avg("auc").alias("auc")).collect())
-    areas = {(r.elastic_net, r.max_iter, r.reg_param): r.auc for r in found}
+    ship_package(encoded.sparkSession)
+    rows = encoded.select(vector_to_array("features").alias("x"), F.col("label").cast("double").alias("y"), F.col("fold").cast("int").alias("fold"))
+    blocks = rows.mapInArrow(_packed, "x binary, y binary, folds binary").rdd.map(
+        lambda r: (np.frombuffer(r.x).reshape(len(r.y) // 8, -1), np.frombuffer(r.y), np.frombuffer(r.folds)))
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    depth = 1 if blocks.getNumPartitions() <= 64 else 2
+
+    def summed(of):
+        return blocks.map(of).treeReduce(np.add, depth)
+
+    first = summed(lambda b: _moments(b[0], b[2], 0.0)).sum(axis=0)
+    width = len(first) // 2
+    center = first[1:width + 1] / first[0]
+    moments = summed(lambda b: _moments(b[0], b[2], center))
+    penalties = sorted({(float(en), float(reg)) for en, _, reg in points})
+    used = [f for f in range(FOLDS) if 0 < moments[f, 0] < first[0]]
+    paths = [(en, reg, fold) for en, reg in penalties for fold in used]
+    areas = {}
+    if paths:
+        elastic_net, reg, left_out = (np.array(c) for c in zip(*paths))
+        kept = (moments.sum(axis=0) - moments[left_out]).T
+        n, mean, square = kept[0], kept[1:width + 1] / kept[0], kept[width + 1:] / kept[0]
+        variance = square - mean ** 2
+        variance[variance <= 1e-10 * square] = 0  # a constant feature, but for rounding
+        deviation = np.sqrt(variance * n / np.maximum(n - 1, 1))
+
+        def total(*at):
+            return summed(lambda b: _sums(b[0] - center, b[1], b[2], *at))
+
+        for stop, weights, _ in elastic_net_paths(total, n, mean, deviation, left_out, elastic_net, reg, sorted({it for _, it, _ in points})):
+            scored = rows.mapInArrow(lambda b, w=weights: _held_out_scores(b, center, w, left_out), "path int, score double, label double")
+            found = _areas(scored, len(paths)).reshape(len(penalties), len(used))
+            areas |= {(en, stop, reg): float(np.nanmean(a)) for (en, reg), a in zip(penalties, found) if not np.isnan(a).all()}
+    blocks.unpersist()
     means = [areas.get((float(en), it, float(reg)), 0.5) for en, it, reg in points]
     en, it, reg = points[max(range(len(points)), key=lambda i: (means[i], -i))]
     best = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=en, maxIter=it, regParam=reg)

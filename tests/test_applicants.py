@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +169,20 @@ def test_a_path_ends_where_sparks_own_fit_does(spark):
         model = LogisticRegression(elasticNetParam=elastic_net, regParam=0.05, maxIter=200, tol=1e-9).fit(rows)
         _, weights, intercept = list(ap.elastic_net_path(x, y, elastic_net, 0.05, [400]))[-1]
         assert np.allclose(weights, model.coefficients.toArray(), atol=1e-3) and abs(intercept - model.intercept) < 1e-3
+
+
+def test_cross_validation_uses_all_rows(spark):
+    from pyspark.ml.linalg import Vectors
+    draw = np.random.default_rng(12)
+    x = draw.normal(5, [1, 3], (51_000, 2)).round(2)
+    y = (x @ [1, -0.5] + draw.normal(0, 2, len(x)) > 2.5).astype(float)
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b), i % 10, i) for i, (a, b) in enumerate(zip(x, y))],
+                                 ["features", "label", "fold", "row_no"])
+    areas = []
+    for fold in range(10):
+        test = np.arange(len(x)) % 10 == fold
+        _, weights, _ = next(ap.elastic_net_path(x[~test], y[~test], 0.5, 0.1, [5]))
+        ranks, positive = pd.Series(x[test] @ weights).round(12).rank().to_numpy(), y[test] == 1
+        n = positive.sum()
+        areas.append((ranks[positive].sum() - n * (n + 1) / 2) / (n * (~positive).sum()))
+    assert abs(ap.cross_validate(rows, [(0.5, 5, 0.1)]).avgMetrics[0] - np.mean(areas)) < 1e-6

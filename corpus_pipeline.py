@@ -7,7 +7,7 @@ written as Parquet, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.language import NONE, fit_language_model, identify_languages
@@ -32,9 +32,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; those without an id stay."""
-    grouped = group_near_duplicates(docs)
-    return grouped.filter("doc_id is null or doc_id = group_id").select(*docs.columns)
+    """Keep the first document of each group of near duplicates; those without an id stay.
+
+    Of rows that share the first id, the one whose columns have the smallest hash stays.
+    """
+    firsts = group_near_duplicates(docs.filter("doc_id is not null")).filter("doc_id = group_id")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns)))
+    firsts = firsts.withColumn("place_in_id", place).filter("place_in_id = 1").select(*docs.columns)
+    return firsts.unionByName(docs.filter("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.llm.frames import prepare, stored, with_fields
+from quarry.llm.frames import prepare, stored
 from quarry.llm.words import hash_runs, hash_words, row_blocks, split_words
 from quarry.sources.tables import read_table
 
@@ -71,22 +70,22 @@ def fit_language_model(labelled: DataFrame, text_column: str = "text", language_
                        sample_rows: int = 2000) -> LanguageModel:
     """Count n-grams in at most ``sample_rows`` texts of each language, those of the smallest hashes.
 
-    Every language that occurs is learned, however rare it is. A bound on the
-    hash, set by the number of different texts of a language, leaves about
-    twice the sample, so what tasks pass on doesn't grow with their number.
-    Repeated texts count once. Rows with a NULL text or language take no part.
+    Every language that occurs is learned, however rare it is. A declared value
+    names a language as language tags do: its first part has two or three
+    letters, as in ``en`` or ``pt-BR``. Other values, and rows with a NULL text,
+    take no part. So the model has half a megabyte for each language code in
+    use, whatever else was declared. Repeated texts count once. The sample is
+    chosen by hash; only the texts that are in it leave their tasks.
     The column for no language gives every bucket the same probability.
     """
     prepare(labelled.sparkSession)
-    rows = labelled.select(_letters(F.col(text_column)).alias("text"), F.col(language_column).alias("lang")).dropna()
+    code = F.lower(F.regexp_extract(F.col(language_column), "^([A-Za-z]{2,3})([-_].*)?$", 1))
+    rows = labelled.select(_letters(F.col(text_column)).alias("text"), F.when(~code.isin("", NONE), code).alias("lang")).dropna()
     rows = rows.withColumn("hash", F.xxhash64("text"))
-    share = F.least(F.lit(1.0), 2.0 * sample_rows / F.greatest(F.approx_count_distinct("hash"), F.lit(1)))
-    shares = rows.groupBy("lang").agg(share.alias("share"))
-    sample = (rows.join(F.broadcast(shares), "lang").where(F.col("hash") / 2.0 ** 64 + 0.5 <= F.col("share"))
-              .select("lang", "hash", "text").distinct()
-              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text")))
-              .where(F.col("place") <= sample_rows).select("lang", "text"))
-    found = sorted(sample.groupBy("lang").applyInArrow(_count_grams, "lang string, counts binary").collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = rows.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= sample_rows)
+    sample = rows.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    found = sorted(sample.select("lang", "text").groupBy("lang").applyInArrow(_count_grams, "lang string, counts binary").collect())
     counts = np.full((2, 1 << BITS, len(found) + 1), 0.5)
     for i, row in enumerate(found):
         counts[:, :, i] += np.frombuffer(row["counts"], np.float32).reshape(2, -1)
@@ -110,44 +109,37 @@ def _shares(log_odds: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _by_text(batches, model, as_shares: bool):
-    """The text in the first column gives way to its likelihoods, or the shares they come to, in the last."""
-    for batch in batches:
-        found = _likelihoods(batch.column(0), model.value)
-        found = _shares(found) if as_shares else found
-        flat = pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), pa.array(found.reshape(-1)))
-        yield pa.record_batch([*batch.columns[1:], flat], [*batch.schema.names[1:], "by_text"])
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), pa.array(rows.reshape(-1)))
 
 
 def _lean(counts: np.ndarray, above: np.ndarray) -> np.ndarray:
     return (counts + LEAN * above) / (counts.sum(axis=1, keepdims=True) + LEAN)
 
 
-def _identify(batches, n_columns: int, model, tables, schema: pa.Schema):
-    names = np.array([*model.value.languages, NONE])
+def _decide(declared: pa.Array, likelihoods: pa.Array, seen: pa.Array, model: LanguageModel, tables: dict) -> pa.Array:
+    """Language and confidence of each row, from all evidence."""
+    names = np.array([*model.languages, NONE])
     width = len(names)
-    for batch in batches:
-        declared, likelihoods, seen = batch.columns[n_columns:]
-        likelihoods = likelihoods.flatten().to_numpy().reshape(-1, width)
-        own = _shares(likelihoods)  # what this row itself has added to the counts
-        counts = tables.value["all"] - own
-        prior = np.maximum(counts, 0) + 1
-        prior /= prior.sum(axis=1, keepdims=True)
-        levels = np.full((len(own), len(LEVELS), width), np.nan)
-        levels[seen.is_valid().to_numpy(zero_copy_only=False)] = seen.drop_null().flatten().to_numpy().reshape(-1, len(LEVELS), width)
-        for level in range(len(LEVELS)):
-            found = levels[:, level]
-            prior = np.where(np.isnan(found), prior, _lean(np.maximum(found - own, 0), prior))
-        said = np.maximum(tables.value["declared"][declared.fill_null(0).to_numpy()] - own, 0) + 0.5
-        said = np.log(said / (np.maximum(counts, 0) + 0.5 * TABLE))
-        said[~declared.is_valid().to_numpy(zero_copy_only=False)] = 0
-        shares = _shares(likelihoods + np.log(prior) + said)
-        best = shares.argmax(axis=1)
-        silent = likelihoods[:, 0] == 0  # no letters at all
-        columns = dict(zip(batch.schema.names, batch.columns[:n_columns]))
-        columns |= {"language": pa.array(np.where(silent, NONE, names[best]).tolist(), pa.string()),
-                    "confidence": pa.array(np.where(silent, 1.0, shares[np.arange(len(best)), best]), pa.float64())}
-        yield pa.record_batch([columns[name] for name in schema.names], schema=schema)
+    likelihoods = likelihoods.flatten().to_numpy().reshape(-1, width)
+    own = _shares(likelihoods)  # what this row itself has added to the counts
+    counts = tables["all"] - own
+    prior = np.maximum(counts, 0) + 1
+    prior /= prior.sum(axis=1, keepdims=True)
+    levels = np.full((len(own), len(LEVELS), width), np.nan)
+    levels[seen.is_valid().to_numpy(zero_copy_only=False)] = seen.drop_null().flatten().to_numpy().reshape(-1, len(LEVELS), width)
+    for level in range(len(LEVELS)):
+        found = levels[:, level]
+        prior = np.where(np.isnan(found), prior, _lean(np.maximum(found - own, 0), prior))
+    said = np.maximum(tables["declared"][declared.fill_null(0).to_numpy()] - own, 0) + 0.5
+    said = np.log(said / (np.maximum(counts, 0) + 0.5 * TABLE))
+    said[~declared.is_valid().to_numpy(zero_copy_only=False)] = 0
+    shares = _shares(likelihoods + np.log(prior) + said)
+    best = shares.argmax(axis=1)
+    silent = likelihoods[:, 0] == 0  # no letters at all
+    return pa.StructArray.from_arrays(
+        [pa.array(np.where(silent, NONE, names[best]).tolist(), pa.string()),
+         pa.array(np.where(silent, 1.0, shares[np.arange(len(best)), best]), pa.float64())], ["language", "confidence"])
 
 
 def _host_counts(counted: DataFrame, sums: Column, width: int) -> DataFrame:
@@ -191,8 +183,6 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: Column, decl
     are ``und``. Columns named ``language`` or ``confidence`` are replaced.
     Of the columns of ``rows``, those in ``keep`` are returned, or all.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     prepare(rows.sparkSession)
     context = rows.sparkSession.sparkContext
     labels = F.split(F.lower(host), r"\.")
@@ -203,31 +193,34 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: Column, decl
     keys = {name: F.when(c != "", c) for name, c in keys.items()}
     shared = context.broadcast(model)
     width = len(model.languages) + 1
-    first = rows.select(_letters(text).alias("text"), said.alias("declared"), *[c.alias(name) for name, c in keys.items()])
-    shares = first.mapInArrow(lambda b: _by_text(b, shared, True),
-                              "declared int, " + ", ".join(f"{name} string" for name in keys) + ", by_text array<double>")
+
+    def likelihoods(texts: pa.Array) -> pa.Array:
+        return _lists(_likelihoods(texts, shared.value))
+
+    def shares(texts: pa.Array) -> pa.Array:
+        return _lists(_shares(_likelihoods(texts, shared.value)))
+
     sums = F.array(*[F.coalesce(F.sum(F.col("by_text")[i]), F.lit(0.0)) for i in range(width)]).alias("by_text")
-    counted = stored(shares.groupBy("declared", *keys).agg(F.count("*").alias("n"), sums))
+    first = rows.select(said.alias("declared"), *[c.alias(name) for name, c in keys.items()],
+                        F.arrow_udf(shares, "array<double>")(_letters(text)).alias("by_text"))
+    counted = stored(first.groupBy("declared", *keys).agg(F.count("*").alias("n"), sums))
     tables = {"all": np.zeros(width), "declared": np.zeros((TABLE, width))}
     for row in counted.groupBy("declared").agg(sums).toLocalIterator():
         tables["all"] += row["by_text"]
         if row["declared"] is not None:
             tables["declared"][row["declared"]] = row["by_text"]
     counts = context.broadcast(tables)
-    kept = rows.select(*keep) if keep is not None else rows
-    out = with_fields(kept.schema, language=T.StringType(), confidence=T.DoubleType())
-    arrow, n = to_arrow_schema(out), len(kept.columns)
+
+    def decide(declared: pa.Array, likelihoods: pa.Array, seen: pa.Array) -> pa.Array:
+        return _decide(declared, likelihoods, seen, shared.value, counts.value)
+
     # Names by place, so that no column of the rows meets one of the counts.
-    plain = [T.StructField(f"column_{i}", f.dataType) for i, f in enumerate(kept.schema.fields)]
-    measured = rows.select(_letters(text).alias("text"), *[F.col(c).alias(f.name) for c, f in zip(kept.columns, plain)],
-                           keys["host"].alias("host"), said.alias("declared"))
-    measured = measured.mapInArrow(lambda b: _by_text(b, shared, False), T.StructType(
-        [*plain, T.StructField("host", T.StringType()), T.StructField("declared", T.IntegerType()),
-         T.StructField("by_text", T.ArrayType(T.DoubleType()))]))
+    kept = {c: f"column_{i}" for i, c in enumerate(rows.columns if keep is None else keep) if c.lower() not in ("language", "confidence")}
+    measured = rows.select(*[F.col(c).alias(name) for c, name in kept.items()], keys["host"].alias("host"), said.alias("declared"),
+                           F.arrow_udf(likelihoods, "array<double>")(_letters(text)).alias("by_text"))
     found = _with_host_counts(measured, _host_counts(counted, sums, width), "host", "seen")
-    found = found.select(*[F.col(f.name).alias(c) for c, f in zip(kept.columns, plain)],
-                         F.col("declared").alias("evidence_declared"), F.col("by_text").alias("evidence_text"), "seen")
-    return found.mapInArrow(lambda b: _identify(b, n, shared, counts, arrow), out)
+    found = found.withColumn("found", F.arrow_udf(decide, "struct<language:string,confidence:double>")("declared", "by_text", "seen"))
+    return found.select(*[F.col(name).alias(c) for c, name in kept.items()], "found.language", "found.confidence")
 
 
 def page_text(html: Column) -> Column:

@@ -31,7 +31,7 @@ from quarry.sources.tables import read_table
 BANDS, BAND_ROWS = 38, 6  # misses a pair of similarity 0.8 once in 100,000
 COORDINATES = BANDS * BAND_ROWS
 SKETCHED = 128  # coordinates of which a byte is kept, to estimate similarities
-UNSURE = 0.11  # three standard deviations of such an estimate
+UNSURE = 0.16  # four and a half standard deviations of such an estimate: one in 300,000 is further off
 TOGETHER = 2048  # documents of a bucket that are compared at once
 RUNS_TOGETHER = 1 << 20  # runs of words in texts that are compared at once
 SHINGLE = 5

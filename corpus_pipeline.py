@@ -3,10 +3,15 @@
 Each stage works on the documents that the stage before it kept, and all but
 the last return the columns of ``documents``. Between stages the documents are
 written as Parquet, so a lost executor never repeats an earlier stage.
+
+Further columns are passed on as they are, whatever their names: while a stage
+runs, they have names that none of its operators uses.
 """
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +30,27 @@ def _with_text_of(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.withColumn("n_chars", length).select(*docs.columns)
 
 
+def _passing_on_columns(stage):
+    """Hide the columns that ``stage`` doesn't know from it."""
+    known = ("doc_id", "text", "lang", "source", "n_chars")
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        hidden = {c: c if c in known else f"passed_on_{i}" for i, c in enumerate(docs.columns)}
+        kept = stage(spark, docs.select(*[F.col(f"`{c}`").alias(name) for c, name in hidden.items()]), sf_dir)
+        return kept.select(*[F.col(name).alias(c) for c, name in hidden.items()])
+
+    return run_stage
+
+
+@_passing_on_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no known language, such as bare numbers and signs, and empty ones."""
     found = identify_languages(docs, fit_language_model(docs), F.col("text"), F.col("lang"), F.col("source"))
     return found.filter(F.col("language") != NONE).select(*docs.columns)
 
 
+@_passing_on_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates; those without an id stay.
 
@@ -42,12 +62,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return firsts.unionByName(docs.filter("doc_id is null"))
 
 
+@_passing_on_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages of 50 words that an earlier document has; drop documents of which nothing is left."""
     cut = remove_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_words")
     return _with_text_of(cut, docs)
 
 
+@_passing_on_columns
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in the place of each secret."""
     return _with_text_of(redact_secrets(find_secrets(docs)), docs)

@@ -5,7 +5,8 @@ filter. Cleaning fills missing card counts, drops incomplete rows and applies
 seventeen validity rules, sending failures to a quarantine with the first
 rule broken. Categorical codes become one slot per level in ascending level
 order; the fitted Spark ML pipeline produces the sparse vectors, so features,
-model and reports all come from the same encoding. Folds are a hash of
+model and reports all come from the same encoding. Grid points are compared, and
+the best is fitted, by the same passes over sparse blocks of rows. Folds are a hash of
 ``row_no``, so they do not depend on partitioning or the grid point.
 """
 
@@ -19,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cumulative import running_totals
+from quarry.operators.sparse_rows import SparseRows
 from quarry.session import ensure_checkpoint_dir, fresh_path, ship_package
 from quarry.sources.tables import (APPLICANT_COLUMNS, APPLICANTS_SCHEMA, TARGETS_SCHEMA, Tables,
                                    check_schema)
@@ -301,31 +302,52 @@ def elastic_net_path(x: np.ndarray, y: np.ndarray, elastic_net: float, reg: floa
         yield stop, weights[:, 0], offsets[0]
 
 
-def _arrays(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    x, y, folds = batch.columns
-    return x.flatten().to_numpy().reshape(len(y), -1), y.to_numpy(), folds.to_numpy()
+def _entries(features: str) -> Column:
+    """The entries of a column of feature vectors: width, slots and values."""
+    def parts(vector):
+        if hasattr(vector, "indices"):
+            return vector.size, vector.indices.tolist(), vector.values.tolist()
+        return len(vector), list(range(len(vector))), vector.toArray().tolist()
+
+    return F.udf(parts, "struct<width:int,slots:array<int>,values:array<double>>")(features)
+
+
+def _block(columns) -> SparseRows:
+    """The rows of an Arrow batch whose first columns are width, slots and values."""
+    width, slots, values = columns[:3]
+    starts = slots.offsets.to_numpy() - slots.offsets[0].as_py()
+    return SparseRows(starts, slots.flatten().to_numpy(), values.flatten().to_numpy(), width[0].as_py())
 
 
 def _packed(batches):
     for batch in batches:
         if len(batch):
-            yield pa.record_batch([pa.array([np.ascontiguousarray(a, float).tobytes()], pa.binary()) for a in _arrays(batch)],
-                                  ["x", "y", "folds"])
+            x = _block(batch.columns)
+            arrays = [np.asarray(a, float) for a in (x.starts, x.slots, x.values, *batch.columns[3:])]
+            yield pa.record_batch([batch.column(0)[:1], *[pa.array([a.tobytes()], pa.binary()) for a in arrays]],
+                                  ["width", "starts", "slots", "vals", "y", "folds"])
+
 
+def _unpacked(row) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    starts, slots, values, y, folds = (np.frombuffer(row[i]) for i in range(1, 6))
+    return SparseRows(starts.astype(np.int64), slots.astype(np.int64), values, row["width"]), y, folds
 
-def _moments(x, folds, center) -> np.ndarray:
-    """For each fold, the number of rows and the sums of the centred features and their squares."""
-    x = x - center
-    return np.array([np.concatenate([[(folds == f).sum()], x[folds == f].sum(axis=0), (x[folds == f] ** 2).sum(axis=0)])
-                     for f in range(FOLDS)])
 
+def _moments(x: SparseRows, folds, center) -> np.ndarray:
+    """For each fold, the number of rows, the sums of the features and their squared distances from ``center``."""
+    of = (folds[:, None] == np.arange(FOLDS)).astype(float)
+    zeros = of.sum(axis=0) - x.valued(np.ones(len(x.values))).T @ of
+    squares = x.valued((x.values - center[x.slots]) ** 2).T @ of + zeros * center[:, None] ** 2
+    return np.vstack([of.sum(axis=0), x.T @ of, squares]).T
 
-def _held_out_scores(batches, center, weights, left_out):
+
+def _held_out_scores(batches, weights, left_out):
     for batch in batches:
-        x, y, folds = _arrays(batch)
-        scores = (x - center) @ weights
-        row, path = np.nonzero(folds[:, None] == left_out)
-        yield pa.record_batch([pa.array(path, pa.int32()), pa.array(scores[row, path]), pa.array(y[row])], ["path", "score", "label"])
+        if len(batch):
+            y, folds = (c.to_numpy() for c in batch.columns[3:])
+            scores = _block(batch.columns) @ weights
+            row, path = np.nonzero(folds[:, None] == left_out)
+            yield pa.record_batch([pa.array(path, pa.int32()), pa.array(scores[row, path]), pa.array(y[row])], ["path", "score", "label"])
 
 
 def _won(batches):
@@ -351,57 +373,85 @@ def _areas(scored: DataFrame, paths: int) -> np.ndarray:
     return np.divide(won, pos * neg, out=np.full(paths, np.nan), where=pos * neg > 0)
 
 
+@dataclass
+class LogisticModel:
+    """Coefficients for features as they stand, in slot order."""
+
+    coefficients: np.ndarray
+    intercept: float
+
+    def probability(self, features: str) -> Column:
+        """The chance of response for a column of feature vectors."""
+        entries = _entries(features)
+        weighted = F.zip_with(entries["slots"], entries["values"], lambda slot, v: v * F.get(F.lit(self.coefficients), slot))
+        return 1 / (1 + F.exp(-F.aggregate(weighted, F.lit(float(self.intercept)), lambda a, v: a + v)))
+
+
 @dataclass
 class CrossValidated:
     avgMetrics: list[float]
-    bestModel: LogisticRegressionModel
+    bestModel: LogisticModel
 
 
 def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]]) -> CrossValidated:
     """Mean area under the ROC curve of every grid point over all rows, and a model fitted with the best.
 
     Iteration limits are stops on one path, so there is a path for each penalty
-    and fold. Rows stay in their tasks: each iteration of all paths is one pass
-    over them, of which only the summed slopes reach the driver.
+    and fold. Rows stay in their tasks, as sparse blocks: each iteration of all paths is one pass
+    over them, of which only the summed slopes reach the driver. The best point
+    is refitted by the same iterations, on a path that leaves out no fold.
     """
     ship_package(encoded.sparkSession)
-    rows = encoded.select(vector_to_array("features").alias("x"), F.col("label").cast("double").alias("y"), F.col("fold").cast("int").alias("fold"))
-    blocks = rows.mapInArrow(_packed, "x binary, y binary, folds binary").rdd.map(
-        lambda r: (np.frombuffer(r.x).reshape(len(r.y) // 8, -1), np.frombuffer(r.y), np.frombuffer(r.folds)))
+    rows = encoded.select(_entries("features").alias("x"), F.col("label").cast("double").alias("y"), F.col("fold").cast("int").alias("fold"))
+    rows = rows.select("x.width", "x.slots", F.col("x.values").alias("vals"), "y", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = rows.mapInArrow(_packed, "width int, starts binary, slots binary, vals binary, y binary, folds binary").rdd.map(_unpacked)
     blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     depth = 1 if blocks.getNumPartitions() <= 64 else 2
 
     def summed(of):
         return blocks.map(of).treeReduce(np.add, depth)
 
-    first = summed(lambda b: _moments(b[0], b[2], 0.0)).sum(axis=0)
-    width = len(first) // 2
+    width = blocks.map(lambda b: b[0].width).first()
+    first = summed(lambda b: _moments(b[0], b[2], np.zeros(width))).sum(axis=0)
     center = first[1:width + 1] / first[0]
     moments = summed(lambda b: _moments(b[0], b[2], center))
+
+    def fitted(elastic_net, reg, left_out, stops):
+        """(stop, weights, intercepts) of a path for each penalty and left-out fold; -1 leaves out none."""
+        kept = (moments.sum(axis=0) - np.where(left_out[:, None] < 0, 0, moments[left_out])).T
+        n, mean, square = kept[0], kept[1:width + 1] / kept[0], kept[width + 1:] / kept[0]
+        shift = (mean - center[:, None]) ** 2
+        variance = square - shift
+        variance[variance <= 1e-10 * (shift + center[:, None] ** 2)] = 0  # a constant feature, but for rounding
+        deviation = np.sqrt(variance * n / np.maximum(n - 1, 1))
+        return elastic_net_paths(lambda *at: summed(lambda b: _sums(*b, *at)), n, mean, deviation, left_out, elastic_net, reg, stops)
+
     penalties = sorted({(float(en), float(reg)) for en, _, reg in points})
     used = [f for f in range(FOLDS) if 0 < moments[f, 0] < first[0]]
     paths = [(en, reg, fold) for en, reg in penalties for fold in used]
     areas = {}
     if paths:
         elastic_net, reg, left_out = (np.array(c) for c in zip(*paths))
-        kept = (moments.sum(axis=0) - moments[left_out]).T
-        n, mean, square = kept[0], kept[1:width + 1] / kept[0], kept[width + 1:] / kept[0]
-        variance = square - mean ** 2
-        variance[variance <= 1e-10 * square] = 0  # a constant feature, but for rounding
-        deviation = np.sqrt(variance * n / np.maximum(n - 1, 1))
-
-        def total(*at):
-            return summed(lambda b: _sums(b[0] - center, b[1], b[2], *at))
-
-        for stop, weights, _ in elastic_net_paths(total, n, mean, deviation, left_out, elastic_net, reg, sorted({it for _, it, _ in points})):
-            scored = rows.mapInArrow(lambda b, w=weights: _held_out_scores(b, center, w, left_out), "path int, score double, label double")
+        for stop, weights, _ in fitted(elastic_net, reg, left_out, sorted({it for _, it, _ in points})):
+            scored = rows.mapInArrow(lambda b, w=weights: _held_out_scores(b, w, left_out), "path int, score double, label double")
             found = _areas(scored, len(paths)).reshape(len(penalties), len(used))
             areas |= {(en, stop, reg): float(np.nanmean(a)) for (en, reg), a in zip(penalties, found) if not np.isnan(a).all()}
-    blocks.unpersist()
     means = [areas.get((float(en), it, float(reg)), 0.5) for en, it, reg in points]
     en, it, reg = points[max(range(len(points)), key=lambda i: (means[i], -i))]
-    best = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=en, maxIter=it, regParam=reg)
-    return CrossValidated(means, best.fit(encoded))
+    [(_, weights, offsets)] = fitted(np.array([float(en)]), np.array([float(reg)]), np.array([-1]), [it])
+    blocks.unpersist()
+    rows.unpersist()
+    return CrossValidated(means, LogisticModel(weights[:, 0], float(offsets[0])))
+
+
+def score_applicants(encoder: PipelineModel, model: LogisticModel, clean: DataFrame) -> DataFrame:
+    """(row_no, probability) of valid rows; levels unknown to the encoder set no slot."""
+    index, onehot, assemble = encoder.copy().stages
+    indexed = index.setHandleInvalid("keep").transform(_with_keys(clean))
+    # Unknown levels get one index more than the encoder was fitted with; their slot is the one it drops.
+    indexed = indexed.withColumns({f"{c}__idx": F.col(f"{c}__idx").alias(f"{c}__idx", metadata={}) for c in CATEGORICAL})
+    vectors = onehot.setHandleInvalid("keep").setDropLast(True).transform(indexed)
+    return assemble.transform(vectors).select("row_no", model.probability("features").alias("probability"))
 
 
 class ResponseModel:
@@ -413,18 +463,11 @@ class ResponseModel:
         self.points = points
         self.cv_model = cv_model
         self.model = cv_model.bestModel
-        scored = self.model.transform(encoded)
-        self.scores = scored.select("row_no", "target", vector_to_array("probability")[1].alias("probability"))
+        self.scores = encoded.select("row_no", "target", self.model.probability("features").alias("probability"))
 
     def score(self, clean: DataFrame) -> DataFrame:
-        """(row_no, probability) of valid rows that took no part in the fit; levels unknown to it set no slot."""
-        index, onehot, assemble = self.encoder.copy().stages
-        indexed = index.setHandleInvalid("keep").transform(_with_keys(clean))
-        # Unknown levels get one index more than the encoder was fitted with; their slot is the one it drops.
-        indexed = indexed.withColumns({f"{c}__idx": F.col(f"{c}__idx").alias(f"{c}__idx", metadata={}) for c in CATEGORICAL})
-        vectors = onehot.setHandleInvalid("keep").setDropLast(True).transform(indexed)
-        scored = self.model.transform(assemble.transform(vectors))
-        return scored.select("row_no", vector_to_array("probability")[1].alias("probability"))
+        """(row_no, probability) of valid rows that took no part in the fit."""
+        return score_applicants(self.encoder, self.model, clean)
 
     def grid_table(self) -> DataFrame:
         spark = self.encoded.sparkSession
@@ -445,8 +488,30 @@ class ResponseModel:
                                     "train_auc double")
         return row.withColumn("rows_used", rows_used)
 
+    def factors(self, levels: DataFrame) -> DataFrame:
+        """(slot, column_name, level, coefficient): what each trait adds to the log-odds; slot -1 is the intercept.
+
+        ``levels`` are the ``categorical_levels`` of the rows that the model was fitted on.
+        """
+        layout = slot_layout(levels).select(F.col("column_name").alias("name"), "offset", "is_numeric")
+        slots = layout.join(levels, (F.col("name") == F.col("column_name")) & ~F.col("is_numeric"), "left").filter(
+            F.col("is_numeric") | F.col("level").isNotNull()).select(
+            (F.col("offset") + F.coalesce("level_index", F.lit(0))).cast("int").alias("slot"), F.col("name").alias("column_name"), "level")
+        intercept = levels.sparkSession.createDataFrame([(-1, "intercept", None, self.model.intercept)],
+                                                        "slot int, column_name string, level int, coefficient double")
+        return slots.withColumn("coefficient", F.get(F.lit(self.model.coefficients), F.col("slot"))).union(intercept)
+
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        """Keep the encoder and the coefficients, which is all that scoring needs."""
+        rows = [(i, float(c)) for i, c in enumerate([self.model.intercept, *self.model.coefficients], -1)]
+        self.encoded.sparkSession.createDataFrame(rows, "slot int, coefficient double").write.parquet(f"{path}/coefficients")
+        self.encoder.write().save(f"{path}/encoder")
+
+
+def saved_response_scores(spark: SparkSession, path: str, applicants: DataFrame) -> DataFrame:
+    """(row_no, probability) of valid applicants under the model that ``ResponseModel.save`` wrote to ``path``."""
+    weights = np.array([r.coefficient for r in sorted(spark.read.parquet(f"{path}/coefficients").collect())])
+    return score_applicants(PipelineModel.load(f"{path}/encoder"), LogisticModel(weights[1:], float(weights[0])), applicants)
 
 
 def roc_points(scores: DataFrame) -> DataFrame:
@@ -517,8 +582,17 @@ def response_model_grid_job(spark: SparkSession, folder: str) -> DataFrame:
     return fitted_response_model(spark, folder).grid_table()
 
 
-def applicant_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    return fitted_response_model(spark, folder).scores
+def response_model_factors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each applicant trait raises or lowers the chance of response."""
+    return fitted_response_model(spark, folder).factors(categorical_levels(_clean_from(spark, folder)))
+
+
+def applicant_scores_job(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Scores of all cleaned applicants, under the saved ``model`` if there is one; otherwise a new one is fitted."""
+    if model is None:
+        return fitted_response_model(spark, folder).scores
+    clean = _clean_from(spark, folder)
+    return clean.select("row_no", "target").join(saved_response_scores(spark, model, clean), "row_no")
 
 
 def unanswered(applicants: DataFrame, targets: DataFrame) -> DataFrame:
@@ -527,13 +601,18 @@ def unanswered(applicants: DataFrame, targets: DataFrame) -> DataFrame:
     return valid_rows(complete_cases(applicants.join(answered, "row_no", "left_anti").withColumn("target", F.lit(0))))
 
 
-def new_applicant_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+def new_applicant_scores_job(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Scores of the applicants whose response isn't known, under the saved ``model`` or a new one."""
     t = Tables(spark, folder)
-    return fitted_response_model(spark, folder).score(unanswered(t.applicants, t.targets))
+    waiting = unanswered(t.applicants, t.targets)
+    if model is None:
+        return fitted_response_model(spark, folder).score(waiting)
+    return saved_response_scores(spark, model, waiting)
 
 
-def response_model_roc_job(spark: SparkSession, folder: str) -> DataFrame:
-    return roc_points(fitted_response_model(spark, folder).scores)
+def response_model_roc_job(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """The ROC curve of the scores of ``applicant_scores_job``."""
+    return roc_points(applicant_scores_job(spark, folder, model))
 
 
 # ------------------------------------------- reference SQL (DuckDB dialect)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.sparse_rows import SparseRows
 from quarry.plans import applicants as ap
 from quarry.sources.tables import APPLICANTS_SCHEMA, Tables
 from tests.conftest import assert_same
@@ -186,3 +187,47 @@ def test_cross_validation_uses_all_rows(spark):
         n = positive.sum()
         areas.append((ranks[positive].sum() - n * (n + 1) / 2) / (n * (~positive).sum()))
     assert abs(ap.cross_validate(rows, [(0.5, 5, 0.1)]).avgMetrics[0] - np.mean(areas)) < 1e-6
+
+
+def test_sparse_products_equal_dense_ones():
+    draw = np.random.default_rng(3)
+    dense = draw.normal(size=(40, 30)) * (draw.random((40, 30)) < 0.1)
+    rows, slots = np.nonzero(dense)
+    sparse = SparseRows(np.searchsorted(rows, np.arange(41)), slots, dense[rows, slots], 30)
+    weights, found = draw.normal(size=(30, 19)), draw.normal(size=(40, 19))
+    assert np.allclose(sparse @ weights, dense @ weights) and np.allclose(sparse.T @ found, dense.T @ found)
+
+
+def test_a_feature_with_ten_thousand_levels(spark):
+    """Made-up rows: one number and one of 10,000 levels each. The best point is refitted as it was compared."""
+    from pyspark.ml.linalg import Vectors
+    draw = np.random.default_rng(14)
+    number, level = draw.normal(50, 2, 3000), draw.integers(0, 10_000, 3000)
+    y = (number - 50 + 3 * (level % 2) + draw.normal(0, 1, 3000) > 1.5).astype(float)
+    rows = spark.createDataFrame([(Vectors.sparse(10_001, [0, 1 + int(b)], [float(a), 1.0]), float(c), i % 10)
+                                  for i, (a, b, c) in enumerate(zip(number, level, y))], ["features", "label", "fold"])
+    found = ap.cross_validate(rows, [(0.5, 15, 0.001), (0.5, 5, 10.0)])
+    x = np.zeros((3000, 10_001))
+    x[:, 0], x[np.arange(3000), 1 + level] = number, 1
+    _, weights, intercept = next(ap.elastic_net_path(x, y, 0.5, 0.001, [15]))
+    assert found.avgMetrics[0] > max(0.7, found.avgMetrics[1])
+    assert np.allclose(found.bestModel.coefficients, weights, atol=1e-6) and abs(found.bestModel.intercept - intercept) < 1e-4
+
+
+def test_factors_and_the_saved_model_give_the_scores(spark, folder, tmp_path):
+    t = Tables(spark, folder)
+    clean = ap.clean_applicants(t.applicants, t.targets)
+    encoder, encoded = ap.encode(clean)
+    points = [(0.1, 10, 0.01)]
+    fitted = ap.ResponseModel(encoded, points, ap.cross_validate(encoded, points), encoder)
+    known = {r.row_no: r.probability for r in fitted.scores.collect()}
+    factors = {r.slot: r for r in fitted.factors(ap.categorical_levels(clean)).collect()}
+    slots = ap.applicant_features_long(clean).toPandas()
+    assert len(factors) == 1 + encoded.first().features.size and factors[-1].column_name == "intercept"
+    slots["z"] = slots["value"] * slots["slot"].map(lambda s: factors[s].coefficient)
+    z = slots.groupby("row_no")["z"].sum() + factors[-1].coefficient
+    assert all(abs(1 / (1 + np.exp(-z[k])) - p) < 1e-9 for k, p in known.items())
+    fitted.save(str(tmp_path / "model"))
+    again = {r.row_no: r.probability for r in ap.applicant_scores_job(spark, folder, str(tmp_path / "model")).collect()}
+    assert known.keys() == again.keys() and all(abs(known[k] - again[k]) < 1e-12 for k in known)
+    assert ap.new_applicant_scores_job(spark, folder, str(tmp_path / "model")).count() == ap.unanswered(t.applicants, t.targets).count()

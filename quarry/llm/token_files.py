@@ -43,15 +43,18 @@ SHARD = ("part int, first long, doc_ids array<long>, lengths array<long>, termin
 # an apostrophe, which may belong to the letters after it. Other characters
 # can merge with their neighbours, so texts aren't cut next to them.
 _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _SPACE, _OTHER = range(6)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
-_KIND = np.full(256, _SIGN, np.uint8)
-_KIND[ord("a"):ord("z") + 1], _KIND[ord("0"):ord("9") + 1] = _LETTER, _DIGIT
-_KIND[ord("'")], _KIND[[9, 10, 11, 12, 13, 32]], _KIND[128:] = _APOSTROPHE, _SPACE, _OTHER
-_CUT = np.zeros((6, 6), bool)
-_CUT[_LETTER, [_DIGIT, _SIGN, _APOSTROPHE]] = True
-_CUT[_DIGIT, [_LETTER, _DIGIT, _SIGN, _APOSTROPHE]] = True
-_CUT[_SIGN, [_LETTER, _DIGIT]] = _CUT[_APOSTROPHE, _DIGIT] = _CUT[_SPACE] = True
+_LOWER = bytes(range(256)).lower()
+_KIND = bytes(_LETTER if chr(c).isalpha() else _DIGIT if chr(c).isdigit() else _APOSTROPHE if c == ord("'") else
+              _SPACE if c in b" \t\n\v\f\r" else _SIGN for c in range(128)) + bytes([_OTHER]) * 128
+_CUT = bytearray(256)  # at 8 * kind before + kind after
+for _before, _after in ((_LETTER, [_DIGIT, _SIGN, _APOSTROPHE]), (_DIGIT, [_LETTER, _DIGIT, _SIGN, _APOSTROPHE]),
+                        (_SIGN, [_LETTER, _DIGIT]), (_APOSTROPHE, [_DIGIT]), (_SPACE, range(6))):
+    for _kind in _after:
+        _CUT[8 * _before + _kind] = 1
+
+
+def _mapped(data: np.ndarray, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
 
 
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -70,25 +73,39 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size()
+        self.ends_word = np.zeros(self.size, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _tokenise(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of each word. Words of letters are tokenised as one text, as the last tokens of words are marked."""
+        whole = [w.isalpha() and w == w.lower() for w in words]
+        letters, others = ([w for w, x in zip(words, whole) if x == y] for y in (True, False))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) == len(letters):
+            ids = ids.tobytes()
+            yield from ((w, ids[a:b]) for w, a, b in zip(letters, [0, *ends], ends))
+        else:  # some letter stands for a letter and a sign
+            others = words
+        yield from ((w, array("I", e.ids).tobytes())
+                    for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)))
+
     def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update((w, array("I", e.ids).tobytes())
-                          for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        self.known.update(self._tokenise([w for w in words if w not in self.known]))
         return [self.known[w] for w in words]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of consecutive UTF-8 texts, each with ``end_id`` after it, and how many each text has."""
-        data = _LOWER[data]
-        kind = _KIND[data]
+        data = _mapped(data, _LOWER)
+        kind = _mapped(data, _KIND)
         first = np.ones(len(data), bool)
-        first[1:] = _CUT[kind[:-1], kind[1:]]
+        first[1:] = _mapped(kind[:-1] * np.uint8(8) + kind[1:], _CUT)
         first[offsets[offsets < len(data)]] = True
         kept = kind != _SPACE
-        rows = np.concatenate([[0], np.cumsum(first & kept)])[offsets]
+        rows = np.searchsorted(np.flatnonzero(first & kept), offsets)
         data = data[kept]
         places = np.append(np.flatnonzero(first[kept]), len(data)).astype(np.int64)
         words = pa.Array.from_buffers(pa.large_string(), len(places) - 1,

@@ -236,8 +236,40 @@ def approx_top_bidder_ids(bid_lines: DataFrame, support: float = 0.01) -> DataFr
     return heavy_hitters(bid_ids(bid_lines), "id", support=support)
 
 
+def city_auction_results(bid_lines: DataFrame, impression_lines: DataFrame, cities: DataFrame) -> DataFrame:
+    """Bids, impressions and the total price paid per city name; ``cities`` is a lookup (id, name).
+
+    Both logs are summed per city id before the lookup. Unknown ids count under id 0's name.
+    """
+    def per_id(lines: DataFrame, at: int, **sums) -> DataFrame:
+        p = split_once(lines).where(F.size("p") > at)
+        return p.groupBy(field(F.col("p"), at).alias("key")).agg(*[v.cast("bigint").alias(k) for k, v in sums.items()])
+
+    none, one = F.lit(0), F.count(F.lit(1))
+    bids = per_id(bid_lines, 6, bids=one, impressions=F.max(none), paid=F.max(none))
+    shown = per_id(impression_lines, 7, bids=F.max(none), impressions=one,
+                   paid=F.coalesce(F.sum(strict_int(field(F.col("p"), 20))), none))
+    named = join_lookup_default(bids.unionByName(shown), F.col("key"), cities, "id", "name", "0", "city")
+    per_city = named.groupBy("city").agg(F.sum("bids").alias("bids"), F.sum("impressions").alias("impressions"),
+                                         F.sum("paid").alias("total_paid"))
+    return per_city.select("*", F.try_divide(F.col("impressions").cast("double"), F.col("bids")).alias("impressions_per_bid"))
+
+
+def contact_frequency(lines: DataFrame) -> DataFrame:
+    """How many visitors saw each advertiser's ads once, twice and so on."""
+    p = split_once(lines)
+    seen = p.select(missing_token(field(F.col("p"), 22), "null", "").alias("advertiser"),
+                    missing_token(field(F.col("p"), 3), "null", "").alias("visitor"))
+    contacts = seen.groupBy("advertiser", "visitor").agg(F.count(F.lit(1)).alias("contacts")).na.drop()
+    return contacts.groupBy("advertiser", "contacts").agg(F.count(F.lit(1)).alias("visitors"))
+
+
 # ---------------------------------------------------------------- folder jobs
 
+def contact_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
+    return contact_frequency(Tables(spark, folder).impression_lines)
+
+
 def advertiser_daily_spend_job(spark: SparkSession, folder: str) -> DataFrame:
     return advertiser_daily_spend(Tables(spark, folder).impression_lines)
 
@@ -405,6 +437,23 @@ WHERE {_PRICE} > 250 AND try_strptime(substr({_f(1)}, 1, 10), '%Y%m%d%H') IS NOT
 GROUP BY 1, 2
 """
 
+CONTACT_FREQUENCY_SQL = f"""
+SELECT advertiser, contacts, count(*)::BIGINT AS visitors
+FROM (SELECT {_f(22)} AS advertiser, {_f(3)} AS visitor, count(*)::BIGINT AS contacts FROM impression_lines
+      WHERE {_f(22)} NOT IN ('', 'null') AND {_f(3)} NOT IN ('', 'null') GROUP BY 1, 2) v
+GROUP BY 1, 2
+"""
+
+CITY_AUCTION_RESULTS_SQL = f"""
+WITH r AS (SELECT {_f(6)} AS id, 1 AS bid, 0 AS shown, 0 AS paid FROM bid_lines WHERE {_f(6)} IS NOT NULL
+           UNION ALL
+           SELECT {_f(7)}, 0, 1, coalesce(CASE WHEN regexp_full_match({_f(20)}, '[+-]?[0-9]+') THEN TRY_CAST({_f(20)} AS INTEGER) END, 0)
+           FROM impression_lines WHERE {_f(7)} IS NOT NULL)
+SELECT coalesce(c.city_name, (SELECT min(city_name) FROM ad_cities WHERE city_id = 0), 'unknown') AS city, sum(bid)::BIGINT AS bids,
+       sum(shown)::BIGINT AS impressions, sum(paid)::BIGINT AS total_paid, sum(shown) / nullif(sum(bid), 0) AS impressions_per_bid
+FROM r LEFT JOIN ad_cities c ON r.id = c.city_id::VARCHAR GROUP BY 1
+"""
+
 ADVERTISER_DAILY_SPEND_SQL = f"""
 SELECT {_f(22)} AS advertiser, try_strptime(substr({_f(1)}, 1, 8), '%Y%m%d')::DATE AS day, count(*)::BIGINT AS impressions,
        count(DISTINCT CASE WHEN {_f(3)} NOT IN ('', 'null') THEN {_f(3)} END)::BIGINT AS visitors,

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.cumulative import running_totals
 from quarry.operators.sparse_rows import SparseRows
+from quarry.plans.layouts import replace_table
 from quarry.session import ensure_checkpoint_dir, fresh_path, ship_package
 from quarry.sources.tables import (APPLICANT_COLUMNS, APPLICANTS_SCHEMA, TARGETS_SCHEMA, Tables,
                                    check_schema)
@@ -91,6 +92,13 @@ def pair_files(spark: SparkSession, applicants_path: str, targets_path: str) ->
     return pair_targets(applicants.select("row_no", *COLUMNS), targets.select("row_no", "target"))
 
 
+def load_applicant_files(spark: SparkSession, applicants_path: str, targets_path: str, table: str) -> DataFrame:
+    """Replace ``table`` by the paired lines of the raw files, numbered from 1; no row is filtered."""
+    paired = pair_files(spark, applicants_path, targets_path)
+    replace_table(paired.select((F.col("row_no") + 1).alias("line_no"), *COLUMNS, "target"), table)
+    return spark.table(table)
+
+
 def complete_cases(paired: DataFrame) -> DataFrame:
     """Missing card counts become 0; then rows with any NULL (target included) drop."""
     return paired.na.fill(0, subset=["num_utilized_cards"]).na.drop(how="any")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import (count_by_key, distinct_list, filter_conditions)
+from quarry.operators.relational import (count_by_key, distinct_list, filter_conditions, sample_rows)
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import Tables
 
@@ -236,8 +236,8 @@ SAMPLE_COLUMNS = ("year", "month", "carrier", "origin", "dest", "flight_num")
 
 
 def flight_sample(flights: DataFrame, fraction: float = 0.01, seed: int = 2007) -> DataFrame:
-    """Bernoulli sample without replacement; the same seed and input give the same rows."""
-    return flights.sample(withReplacement=False, fraction=fraction, seed=seed).select(*SAMPLE_COLUMNS)
+    """Bernoulli sample without replacement; the same seed and rows give the same sample, however they are stored."""
+    return sample_rows(flights.select(*SAMPLE_COLUMNS), fraction, seed)
 
 
 # ---------------------------------------------------------------- folder jobs

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from quarry.functions.fields import missing_token, strict_int
 from quarry.plans import flights as fq
 from quarry.session import fresh_path
-from quarry.sources.tables import FLIGHTS_SCHEMA, Tables
+from quarry.sources.delimited import scan_csv_quoted
+from quarry.sources.tables import AIRPORTS_SCHEMA, CARRIERS_SCHEMA, FLIGHTS_SCHEMA, Tables
 
 DATABASE = "flights_db"
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -142,20 +143,6 @@ def flight_tables_load(flights: DataFrame, carriers: DataFrame, airports: DataFr
     return out
 
 
-def load_flight_files(spark: SparkSession, flights_path: str, carriers_path: str, airports_path: str,
-                      database: str = DATABASE) -> tuple[DataFrame, dict[str, int]]:
-    """Load raw quoted CSV files with headers; malformed rows are dropped and counted."""
-    from quarry.sources.delimited import scan_csv_quoted
-    from quarry.sources.tables import AIRPORTS_SCHEMA, CARRIERS_SCHEMA
-    frames, dropped = {}, {}
-    for name, path, schema in (("flights", flights_path, FLIGHTS_SCHEMA), ("carriers", carriers_path, CARRIERS_SCHEMA),
-                               ("airports", airports_path, AIRPORTS_SCHEMA)):
-        df, bad = scan_csv_quoted(spark, path, schema)
-        frames[name] = df
-        dropped[name] = bad
-    return flight_tables_load(frames["flights"], frames["carriers"], frames["airports"], database), dropped
-
-
 FILE_FIELD = '(?:"[^"]*"|[^",]*)'
 FILE_LINE = f"^{FILE_FIELD}(?:,{FILE_FIELD}){{{len(FLIGHTS_SCHEMA) - 1}}}\\z"
 
@@ -185,6 +172,44 @@ def load_flight_lines(lines: DataFrame, table: str, rejects_path: str) -> tuple[
     return spark.table(table), counts
 
 
+def load_flight_files(lines: DataFrame, carriers_path: str, airports_path: str, rejects_path: str,
+                      database: str = DATABASE, nulls: Sequence[str] = ("NA", "")) -> dict[str, DataFrame]:
+    """Replace the flight, carrier and airport tables by the contents of raw files.
+
+    ``lines`` are the flight files' lines (source_file, line); malformed ones go
+    to ``rejects_path``. The other two are comma-separated, with a header and
+    quoted text; a damaged line there stops the load before any table changes,
+    as flights would lose their names.
+    """
+    spark = lines.sparkSession
+    ensure_database(spark, database)
+    small = {}
+    for name, path, schema in (("carriers", carriers_path, CARRIERS_SCHEMA), ("airports", airports_path, AIRPORTS_SCHEMA)):
+        small[name], damaged = scan_csv_quoted(spark, path, schema, nulls)
+        if damaged:
+            raise ValueError(f"{path}: {damaged} malformed lines")
+    tables = {name: spark.table(replace_table(df, f"{database}.{name}_from_files")) for name, df in small.items()}
+    return {"flights": load_flight_lines(lines, f"{database}.flights_from_files", rejects_path)[0], **tables}
+
+
+def unknown_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """Carrier and airport codes that flights use and the other two tables lack, with their flights.
+
+    Flights are counted per route and carrier first. A flight counts once for an airport at both of its ends.
+    """
+    routes = flights.groupBy("carrier", "origin", "dest").agg(F.count(F.lit(1)).alias("n"))
+
+    def code(kind: str, column: str):
+        return F.struct(F.lit(kind).alias("code_type"), F.col(column).alias("code"))
+
+    used = routes.select("n", F.explode(F.array_distinct(F.array(
+        code("carrier", "carrier"), code("airport", "origin"), code("airport", "dest")))).alias("c"))
+    counts = used.where("c.code is not null").groupBy("c.code_type", "c.code").agg(F.sum("n").alias("flights"))
+    known = (carriers.select(F.lit("carrier").alias("code_type"), "code")
+             .union(airports.select(F.lit("airport"), "iata")))
+    return counts.join(known, ["code_type", "code"], "left_anti")
+
+
 def flights_format_copies(flights: DataFrame, formats: Sequence[str] = FORMATS,
                           database: str = DATABASE) -> DataFrame:
     """One table per storage format; rows read back and whether they equal the input."""
@@ -419,6 +444,16 @@ def _file_column(place: int, name: str, kind: str) -> str:
     return f"{text if kind == 'string' else number} AS {name}"
 
 
+UNKNOWN_CODES_SQL = f"""
+WITH s AS (SELECT row_number() OVER () AS id, [replace(f, '"', '') FOR f IN regexp_extract_all(line, '({FILE_FIELD})(?:,|$)', 1)] AS p
+           FROM flight_lines WHERE regexp_matches(line, '{FILE_LINE}') AND NOT starts_with(line, 'year,')),
+u AS (SELECT id, 'carrier' AS code_type, p[9] AS code FROM s UNION SELECT id, 'airport', p[17] FROM s UNION SELECT id, 'airport', p[18] FROM s)
+SELECT code_type, code, count(*)::BIGINT AS flights FROM u
+WHERE code NOT IN ('', 'NA') AND NOT EXISTS (SELECT 1 FROM carriers c WHERE code_type = 'carrier' AND c.code = u.code)
+  AND NOT EXISTS (SELECT 1 FROM airports a WHERE code_type = 'airport' AND a.iata = u.code)
+GROUP BY 1, 2
+"""
+
 FLIGHT_FILE_LOAD_SQL = f"""
 WITH s AS (SELECT source_file, [replace(f, '"', '') FOR f IN regexp_extract_all(line, '({FILE_FIELD})(?:,|$)', 1)] AS p
            FROM flight_lines WHERE regexp_matches(line, '{FILE_LINE}') AND NOT starts_with(line, 'year,'))

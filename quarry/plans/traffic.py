@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.relational import union_all
-from quarry.sources.tables import Tables
+from quarry.session import fresh_path
+from quarry.sources.delimited import catalog_table
+from quarry.sources.tables import MONITOR_SETTINGS_SCHEMA, Tables
 
 MIB = 1_048_576
 WATERMARK_DELAY = "15 minutes"
@@ -122,6 +124,29 @@ def resolve_monitor_rules(settings: DataFrame) -> DataFrame:
         (~(host_ok & limit_ok & period_ok)).alias("from_default"))
 
 
+def enter_settings(spark: SparkSession, table: str, rows: Sequence[tuple], replace: bool = False) -> None:
+    """Append rows (host_ip, rule_type, limit_value, period) to the settings table, or replace its contents by them."""
+    names = [f.name for f in MONITOR_SETTINGS_SCHEMA]
+    values = ", ".join("(" + ", ".join(f"CAST(:{f.name}_{i} AS {f.dataType.simpleString()})" for f in MONITOR_SETTINGS_SCHEMA) + ")"
+                       for i in range(len(rows)))
+    spark.sql(f"INSERT {'OVERWRITE' if replace else 'INTO'} {table} ({', '.join(names)}) VALUES {values}",
+              args={f"{name}_{i}": value for i, row in enumerate(rows) for name, value in zip(names, row)})
+
+
+def settings_report(spark: SparkSession, table: str) -> DataFrame:
+    """The rule of each type that the settings table gives now, and how many rows it holds of that type.
+
+    The table is read once and released; later changes to it don't change the report.
+    """
+    out = fresh_path(spark, "reports", "monitor_settings")
+    with catalog_table(spark, table) as settings:
+        held = settings.groupBy("rule_type").agg(F.count(F.lit(1)).alias("settings_rows"))
+        resolve_monitor_rules(settings).join(held, "rule_type", "left").select(
+            "rule_type", F.coalesce("settings_rows", F.lit(0)).alias("settings_rows"), "host_ip", "limit_value", "period",
+            "from_default").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def load_rules(settings: DataFrame) -> list[Rule]:
     """The resolved rules, read once (at most one row per rule type)."""
     rows = resolve_monitor_rules(settings).orderBy("rule_type").collect()
@@ -323,9 +348,12 @@ def packet_size_distribution(packets: DataFrame) -> DataFrame:
 
 
 def approx_distinct_hosts_per_hour(packets: DataFrame, lg_k: int = 16) -> DataFrame:
-    """Distinct sending hosts per clock hour from one HLL sketch per hour."""
-    clean = clean_packets(packets)
-    return clean.groupBy(utc_hour_start(F.col("sec")).alias("hour")).agg(
+    """Distinct sending hosts per clock hour from one HLL sketch per hour.
+
+    Replays can't change a distinct count, so packets are sketched where they are read.
+    """
+    ipv4 = packets.where((F.col("ip_version") == 4) & F.col("ip").isNotNull())
+    return ipv4.groupBy(utc_hour_start(F.unix_seconds("ts")).alias("hour")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("bigint").alias("hosts_estimate"))
 
 
@@ -464,6 +492,13 @@ SELECT ip, to_timestamp(t) AS tick, sum(b)::BIGINT AS window_bytes
 FROM (SELECT ip, unnest(generate_series(s + 1, s + 10)) AS t, b FROM sec) x GROUP BY ip, t
 """
 
+TOP_SENDER_SQL = "WITH " + _PER_SECOND + """,
+w AS (SELECT ip, t, sum(b)::BIGINT AS n FROM (SELECT ip, unnest(generate_series(s + 1, s + 60)) AS t, b FROM sec) x GROUP BY ip, t)
+SELECT to_timestamp(t) AS tick, first(ip ORDER BY n DESC, ip) AS ip, max(n) AS host_bytes, sum(n)::BIGINT AS total_bytes,
+       max(n) / nullif(sum(n), 0) AS share
+FROM w GROUP BY t
+"""
+
 ALERT_STATUS_BY_TICK_SQL = ("WITH " + _RESOLVED_RULES + "," + _PER_SECOND + "," + _STATUS
                             + " SELECT rule_type, ip, to_timestamp(tick_s) AS tick, value_mib, status FROM st")
 

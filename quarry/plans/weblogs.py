@@ -23,6 +23,10 @@ from quarry.sources.tables import Tables
 ACCESS_LINE = (r'(?s)^(\S+) [A-Za-z0-9_.-]+ [A-Za-z0-9_.-]+ \[(.*)\] ".*" [0-9]{3} ([0-9]+|-) '
                r'".*" "(.*)"\z')
 
+# The same line up to its status, with a request of method, address and protocol.
+# Groups: 1 client, 2 address without its query string, 3 status.
+REQUEST_LINE = r'(?s)^(?=(\S+) )[^\]]*\] "[^\s"]+ (?=[^\s"])([^\s"?]*)[^\s"]* [^\s"]+" ([0-9]{3}) .*\z'
+
 BROWSER_CLASSES = ("IE", "FIREFOX", "OTHER")
 
 
@@ -152,9 +156,35 @@ def client_sessions(lines: DataFrame, pause_s: int = 1800) -> DataFrame:
         F.sum("bytes").cast("bigint").alias("total_bytes")).drop("session_window")
 
 
+def page_errors(lines: DataFrame) -> DataFrame:
+    """Pages with failed requests (status 400 to 599), the most failures first, with the clients that met them.
+
+    The page is the address up to its query string. Requests are summed per
+    page and client first, so a page that everybody opens is counted by many tasks.
+    """
+    rows = matched_fields(lines.where(F.col("line").rlike(ACCESS_LINE)), [("client", 1), ("page", 2), ("status", 3)], REQUEST_LINE)
+    failed = F.col("status").cast("int").between(400, 599)
+    per_client = rows.groupBy("page", "client").agg(F.count(F.lit(1)).alias("requests"), F.count_if(failed).alias("failed"))
+    per_page = per_client.groupBy("page").agg(F.sum("requests").alias("requests"), F.sum("failed").alias("failed"),
+                                              F.count_if(F.col("failed") > 0).alias("clients"))
+    return per_page.where(F.col("failed") > 0).select(
+        "page", "requests", "failed", (F.col("failed") / F.col("requests")).alias("failed_share"), "clients").orderBy(
+        F.desc("failed"), F.asc("page"))
+
+
+def client_browser_totals(lines: DataFrame) -> DataFrame:
+    """Lines with a byte count and their bytes per client and browser class; other reports add these up."""
+    per = access_log_ingest(lines).groupBy("client", browser_class(F.col("user_agent")).alias("browser_class")).agg(
+        F.count("bytes").alias("lines"), F.sum("bytes").alias("total_bytes"))
+    return per.where(F.col("lines") > 0)
+
+
 def write_client_traffic(result: DataFrame, csv_path: str, seq_path: str) -> None:
-    """The ordered ``client,mean,total`` text file and a SequenceFile keyed by client."""
-    write_delimited(result, csv_path, sep=",", single_file=True)
+    """``client,mean,total`` text and a SequenceFile keyed by client.
+
+    The text keeps the order of ``result`` from one part file to the next; a small result has one part.
+    """
+    write_delimited(result, csv_path, sep=",")
     kv = result.select("client", F.concat_ws(",", F.col("mean_bytes").cast("string"),
                                              F.col("total_bytes").cast("string")).alias("value"))
     write_sequence_file(kv, "client", "value", seq_path)
@@ -183,11 +213,22 @@ def client_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_traffic_report(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Writes both files under ``out`` and returns the totals and the browser counts."""
-    lines = Tables(spark, folder).access_lines
-    result = client_traffic(lines)
+    """Writes both files under ``out`` and returns the totals and the browser counts.
+
+    The log is parsed once; all results come from the stored totals per client and browser.
+    """
+    client_browser_totals(Tables(spark, folder).access_lines).write.parquet(f"{out}/client_browser_totals")
+    totals = spark.read.parquet(f"{out}/client_browser_totals")
+    result = totals.groupBy("client").agg((F.sum("total_bytes") / F.sum("lines")).alias("mean_bytes"),
+                                          F.sum("total_bytes").alias("total_bytes")).orderBy(F.desc("total_bytes"), F.asc("client"))
     write_client_traffic(result, f"{out}/client_traffic_csv", f"{out}/client_traffic_seq")
-    return result, browser_counts(lines)
+    counts = totals.agg(*[F.coalesce(F.sum(F.when(F.col("browser_class") == c, F.col("lines"))), F.lit(0)).alias(c)
+                          for c in BROWSER_CLASSES])
+    return result, counts.unpivot([], list(BROWSER_CLASSES), "browser_class", "lines")
+
+
+def page_errors_job(spark: SparkSession, folder: str) -> DataFrame:
+    return page_errors(Tables(spark, folder).access_lines)
 
 
 def top_clients_by_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,6 +295,15 @@ FROM (SELECT {_CLASS} AS browser_class, {_BYTES} AS b FROM access_lines WHERE {_
 WHERE b IS NOT NULL GROUP BY browser_class
 """
 
+PAGE_ERRORS_SQL = f"""
+WITH r AS (SELECT {_g(1)} AS client, regexp_extract(line, '^[^\\]]*\\] "[^\\s"]+ ([^\\s"]+) [^\\s"]+" ([0-9]{{3}}) ', ['address', 'status']) AS q
+           FROM access_lines WHERE {_OK}),
+p AS (SELECT client, split_part(q.address, '?', 1) AS page, q.status >= '400' AND q.status < '600' AS bad FROM r WHERE q.status <> '')
+SELECT page, count(*)::BIGINT AS requests, count(*) FILTER (WHERE bad)::BIGINT AS failed, avg(bad::INT) AS failed_share,
+       count(DISTINCT client) FILTER (WHERE bad)::BIGINT AS clients
+FROM p GROUP BY page HAVING failed > 0 ORDER BY failed DESC, page
+"""
+
 CLIENT_DAILY_TRAFFIC_SQL = f"""
 SELECT client, day, count(*)::BIGINT AS requests, count(b)::BIGINT AS byte_requests,
        coalesce(sum(b), 0)::BIGINT AS total_bytes

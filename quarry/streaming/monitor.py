@@ -90,6 +90,30 @@ def host_seconds_stream(clean: DataFrame) -> DataFrame:
     return rows.mapInArrow(_sum_seconds, rows.schema)
 
 
+def sliding_sums_stream(clean: DataFrame, period: int) -> DataFrame:
+    """(window, ip, window_bytes) for every second's window of the last ``period`` seconds that holds a packet.
+
+    ``window.end`` is the tick. Packets are summed per host and second before they are copied to their windows.
+    """
+    windows = F.window("ts", f"{period} seconds", "1 second")
+    return host_seconds_stream(clean).groupBy(windows, "ip").agg(F.sum("bytes").alias("window_bytes"))
+
+
+def top_sender_stream(clean: DataFrame, period: int = 60) -> DataFrame:
+    """At every tick, the host that sent most in the last ``period`` seconds and its share; ties go to the smallest address."""
+    first = F.min(F.struct((-F.col("window_bytes")).alias("sent"), "ip")).alias("first")
+    ticks = sliding_sums_stream(clean, period).groupBy("window").agg(first, F.sum("window_bytes").alias("total_bytes"))
+    sent = -F.col("first.sent")
+    return ticks.select(F.col("window.end").alias("tick"), "first.ip", sent.alias("host_bytes"), "total_bytes",
+                        F.try_divide(sent.cast("double"), F.col("total_bytes")).alias("share"))
+
+
+def start_append(rows: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream's final rows as Parquet to ``out``, each once; resumable from ``checkpoint``."""
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")).start()
+
+
 def hourly_stats_stream(clean: DataFrame) -> DataFrame:
     per = clean.groupBy(F.window("ts", "1 hour"), F.col("ip").alias("host_ip")).agg(F.sum("bytes").alias("b"))
     mib = F.col("b") / MIB
@@ -124,12 +148,11 @@ def statistics_table(spark: SparkSession, folder: str, name: str = "statistics_b
 # ------------------------------------------------------------ stateful monitor
 
 def _rule_ticks(secs: np.ndarray, vals: np.ndarray, rule: Rule, low: int, high: int):
-    """Candidate ticks in [low, high] with their window sums: every non-empty tick and
-    the first empty tick after each run. Between candidates every window is empty."""
+    """Ticks in [low, high] at which a second enters or leaves the window, with their window sums.
+    Sums, and so statuses, stay as they are in between."""
     if len(secs) == 0 or high < low:
         return np.empty(0, dtype=np.int64), np.empty(0)
-    offsets = np.arange(1, rule.period + 2, dtype=np.int64)
-    cand = np.unique((secs[:, None] + offsets[None, :]).ravel())
+    cand = np.union1d(secs + 1, secs + rule.period + 1)
     cand = cand[(cand >= low) & (cand <= high)]
     prefix = np.concatenate([[0.0], np.cumsum(vals, dtype=np.float64)])
     hi = np.searchsorted(secs, cand - 1, side="right")

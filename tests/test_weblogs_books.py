@@ -14,6 +14,7 @@ ORACLES = [
     ("access_log_rejects", weblogs.access_log_rejects_job, weblogs.ACCESS_LOG_REJECTS_SQL, False),
     ("client_traffic", weblogs.client_traffic_job, weblogs.CLIENT_TRAFFIC_SQL, True),
     ("top_clients_by_bytes", weblogs.top_clients_by_bytes_job, weblogs.TOP_CLIENTS_BY_BYTES_SQL, True),
+    ("page_errors", weblogs.page_errors_job, weblogs.PAGE_ERRORS_SQL, True),
     ("browser_counts", weblogs.browser_counts_job, weblogs.BROWSER_COUNTS_SQL, False),
     ("bytes_by_browser_class", weblogs.bytes_by_browser_class_job, weblogs.BYTES_BY_BROWSER_CLASS_SQL, False),
     ("client_daily_traffic", weblogs.client_daily_traffic_job, weblogs.CLIENT_DAILY_TRAFFIC_SQL, False),
@@ -55,9 +56,18 @@ def test_browser_counts_zero_filled_on_empty(spark):
     assert counts == {"IE": 0, "FIREFOX": 0, "OTHER": 0}
 
 
+def test_page_errors_take_whole_requests_only(spark):
+    rest = ' 10 "-" "made-up agent"'
+    lines = [f'{client} - - [01/Jan/2024:00:00:00 +0000] "{request}" {status}' + rest for client, request, status in [
+        ("a", "GET /x?q=1 HTTP/1.1", 404), ("a", "GET /x HTTP/1.1", 500), ("b", "GET /x HTTP/1.1", 200), ("b", "GET /X HTTP/1.1", 399),
+        ("b", "GET ?q HTTP/1.1", 599), ("b", "GET /x", 404), ("b", "GET  /x HTTP/1.1", 404), ("b", "GET /x HTTP/1.1 more", 404)]]
+    assert [tuple(r) for r in weblogs.page_errors(_log(spark, lines)).collect()] == [("/x", 3, 2, 2 / 3, 1), ("", 1, 1, 1.0, 1)]
+
+
 def test_client_traffic_files(spark, folder, tmp_path):
     out = str(tmp_path / "ct")
-    result, _ = weblogs.client_traffic_report(spark, folder, out)
+    result, browsers = weblogs.client_traffic_report(spark, folder, out)
+    assert sorted(browsers.collect()) == sorted(weblogs.browser_counts_job(spark, folder).collect())
     csv_parts = [p for p in os.listdir(f"{out}/client_traffic_csv") if p.startswith("part-")]
     assert len(csv_parts) == 1
     with open(f"{out}/client_traffic_csv/{csv_parts[0]}") as fh:

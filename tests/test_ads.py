@@ -81,7 +81,7 @@ def test_city_profile_keeps_ties(spark):
 
 # Hand-written expected fields for a few agent strings (made up for the test).
 AGENTS = [
-    ("Mozilla/5.0 (Windows NT 6.1; rv:25.0) Gecko/20100101 Firefox/25.0",
+    ("Mozilla/5.0 (Windows NT 10.0; Win64; x64; rv:98.0) Gecko/20100101 Firefox/98.0",
      ("Browser", "Firefox", "Windows", "Computer")),
     ("Mozilla/4.0 (compatible; MSIE 8.0; Windows NT 5.1; Trident/4.0)",
      ("Browser", "IE", "Windows", "Computer")),

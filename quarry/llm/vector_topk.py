@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.llm.frames import prepare
 from quarry.sources.tables import read_table
 
-DEPTHS = (1 / 16, 1 / 4, 1 / 2)  # shares of the lists after which bounds are compared
+DEPTHS = (7 / 8, 15 / 16)  # shares of the lists after which bounds are compared; with many dimensions, earlier ones settle nothing
 BLOCK = 8192
 QUERY_BLOCK = 1024
 
@@ -34,7 +34,7 @@ def _number_type(queries: np.ndarray, vectors: np.ndarray):
 
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
-    """For each query the best ``k`` of ``vectors`` but itself: query id, vector id and score."""
+    """For each query the best ``k`` of ``vectors`` but itself: query id, vector id, score, and the share of the lists it read."""
     kind = _number_type(queries, vectors)
     vectors = vectors.astype(kind)
     weights = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1).astype(kind)
@@ -52,16 +52,16 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         upper = np.where(own, worst, weights[open_queries] @ best.T)
         kth = np.partition(lower, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
         may = (upper >= kth[:, None]) & ~own
-        done = (may.sum(axis=1) <= 8 * k) | (depth == 1)
+        done = (may.sum(axis=1) <= max(8 * k, len(ids) // 64)) | (depth == 1)
         for row in np.flatnonzero(done):
             left, query = np.flatnonzero(may[row]), open_queries[row]
             scores = (vectors[left] @ queries[query].astype(kind)).astype(np.int64)
             first = np.lexsort((ids[left], -scores))[:k]
-            out.append((np.full(len(first), query_ids[query]), ids[left][first], scores[first]))
+            out.append((np.full(len(first), query_ids[query]), ids[left][first], scores[first], np.full(len(first), depth)))
         open_queries = open_queries[~done]
         if not len(open_queries):
             break
-    return [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
+    return [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
 
 
 def _packed(table: pa.Table) -> pa.Table:
@@ -83,7 +83,7 @@ def _search(batches, k: int):
         for query_ids, queries, ids, matrix, width in zip(*(batch.column(i).to_pylist() for i in range(5))):
             query_ids, queries, ids, matrix = (np.frombuffer(x, np.int64) for x in (query_ids, queries, ids, matrix))
             found = search_block(query_ids, queries.reshape(-1, width), ids, matrix.reshape(-1, width), k)
-            yield pa.record_batch([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+            yield pa.record_batch([pa.array(x) for x in found[:3]], ["query_id", "vec_id", "score"])
 
 
 def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256, id_column: str = "vec_id",

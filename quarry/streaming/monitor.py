@@ -15,8 +15,8 @@ replays within the watermark. Two consumers follow:
   event-time timeout wakes a silent host when its next tick or hour closes.
 
 Both outputs of ``monitor_stream`` come from one read of the source; a
-``foreachBatch`` sink splits them and writes each batch under its batch id,
-so a replayed batch rewrites the same files.
+``foreachBatch`` sink splits them, writes each batch under its number and then
+records that it is whole; readers see whole batches only.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ HOURLY_SCHEMA_DDL = "time timestamp, host_ip string, traffic_consumed double, av
 MONITOR_OUTPUT_DDL = ("kind string, rule_type int, ip string, tick timestamp, status string, value_mib double, "
                       "time timestamp, traffic_consumed double, average_speed double")
 MONITOR_STATE_DDL = "payload string"
+WHOLE_BATCHES_DDL = "batch_id bigint, alerts bigint, hours bigint"
 SUMMED_TOGETHER = 500_000  # packets of one task that are held to be summed
 
 
@@ -281,32 +282,60 @@ def start_alert_stream(clean: DataFrame, rules: Sequence[Rule], out: str, checkp
     return writer.start()
 
 
-def start_traffic_monitor(clean: DataFrame, rules: Sequence[Rule], alerts_out: str, messages_out: str,
-                          stats_folder: str, checkpoint: str, available_now: bool = True,
-                          bootstrap_servers: str | None = None, topic: str = "alerts") -> StreamingQuery:
-    """The whole monitor on one source read: alerts, their messages and hourly statistics.
+def last_whole_batch(spark: SparkSession, out: str) -> int:
+    """The highest batch number whose outputs are all written, -1 if there is none. Batches end in order, so all before it are whole."""
+    batches = spark.read.schema(WHOLE_BATCHES_DDL).parquet(f"{out}/whole_batches")
+    return batches.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+
 
-    Each micro-batch is split by kind. Alerts and messages are written under
-    the batch id (overwrite), hourly rows as CSV under the statistics folder,
-    so a batch replayed after a failure rewrites the same files. Messages go
-    to the Kafka topic when a broker is given.
+def monitor_output(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """Rows of the monitor's ``alerts``, ``messages`` or ``statistics`` from its whole batches; others aren't even listed as input.
+
+    All three outputs end with the same batch if nothing is written between the reads.
+    """
+    reader, path = spark.read, f"{out}/{name}"
+    if name == "statistics":
+        rows = reader.schema(f"{HOURLY_SCHEMA_DDL}, batch_id bigint").csv(path)
+    else:
+        rows = reader.text(path) if name == "messages" else reader.parquet(path)
+    return rows.where(F.col("batch_id") <= last_whole_batch(spark, out)).drop("batch_id")
+
+
+def start_traffic_monitor(clean: DataFrame, rules: Sequence[Rule], out: str, available_now: bool = True,
+                          bootstrap_servers: str | None = None, topic: str = "alerts") -> StreamingQuery:
+    """The whole monitor on one source read: alerts, their messages and hourly statistics, as folders in ``out``.
+
+    Each micro-batch writes its rows of all three under its number, then a
+    record that it is whole. After a stop, a batch that wasn't whole is written
+    anew; one that was is only run to advance the state. ``monitor_output``
+    therefore never shows a part of a batch. The checkpoint lies in ``out``
+    too, since batch numbers belong to it. Messages go to the Kafka topic when
+    a broker is given; there, a batch that is written anew repeats its messages.
     """
-    rows = monitor_stream(clean, rules, hourly=True)
+    spark, record = clean.sparkSession, f"{out}/whole_batches"
+    spark.createDataFrame([], WHOLE_BATCHES_DDL).write.mode("append").parquet(record)
+    done = last_whole_batch(spark, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= done:
+            batch.write.format("noop").mode("overwrite").save()
+            return
         batch = batch.persist()
-        alerts = alerts_of(batch)
-        alerts.write.mode("overwrite").parquet(f"{alerts_out}/batch-{batch_id:08d}")
-        msgs = alert_messages(alerts, rules)
+        alerts, part = alerts_of(batch), f"batch_id={batch_id}"
+        alerts.write.mode("overwrite").parquet(f"{out}/alerts/{part}")
+        messages = alert_messages(alerts, rules)
         if bootstrap_servers:
-            (msgs.select(F.col("message").alias("value")).write.format("kafka")
+            (messages.select(F.col("message").alias("value")).write.format("kafka")
              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
         else:
-            msgs.select("message").write.mode("overwrite").text(f"{messages_out}/batch-{batch_id:08d}")
-        hourly_of(batch).write.mode("overwrite").csv(f"{stats_folder}/batch-{batch_id:08d}")
+            messages.select("message").write.mode("overwrite").text(f"{out}/messages/{part}")
+        hourly_of(batch).write.mode("overwrite").csv(f"{out}/statistics/{part}")
+        counts = batch.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.count_if(F.col("kind") == "alert").alias("alerts"),
+                           F.count_if(F.col("kind") == "hourly").alias("hours"))
+        counts.write.mode("append").parquet(record)
         batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = monitor_stream(clean, rules, hourly=True).writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 

@@ -109,7 +109,8 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5, scale: int
     queries = _blocks(rows.filter("asks"), asked, QUERY_BLOCK).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block"), "width",
         F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"))
-    pairs = queries.join(_blocks(rows, total, BLOCK), ["block", "width"])
+    # Spark takes packed blocks for small rows and would broadcast all copies of the queries through its driver.
+    pairs = queries.hint("merge").join(_blocks(rows, total, BLOCK), ["block", "width"])
     found = pairs.select("query_ids", "queries", "ids", "matrix", "width").mapInArrow(
         lambda b: _search(b, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

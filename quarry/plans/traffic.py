@@ -2,9 +2,9 @@
 
 Packets are IPv4 rows with an address, each ``seq`` once. A packet in second
 ``s`` counts at ticks ``s + 1`` to ``s + period``. The plans pre-aggregate to
-one row per (host, second), expand each second over the ticks it reaches and
-re-aggregate by (host, tick); both shuffles are keyed by tick as well as host,
-so one host sending a third of all packets still spreads over every task.
+one row per (host, second) and shuffle these by host and block of time, so one
+host sending a third of all packets still spreads over every task. Running sums
+in each block give the windows.
 
 Alert transitions need only the ticks where a window changes: a second enters
 at ``s + 1`` and leaves at ``s + period + 1``. Running sums of these deltas,
@@ -83,17 +83,25 @@ def sliding_sums(seconds: DataFrame, period: int, block_s: int = 3600) -> DataFr
     """(ip, tick_s, window_bytes) for every tick whose window holds a packet.
 
     Seconds are shuffled once, by host and block of time; only those whose
-    ticks reach into the next block are copied. Ticks are made after that,
-    within a task that holds at most a block of one host at a time.
+    ticks reach into the next block are copied. Within a block, running sums
+    over the ticks where seconds enter and leave give the window of each run of
+    equal ticks, and a run becomes its ticks as it is passed on. A task thus
+    sorts two rows a second, and never holds the ticks.
     """
     length = max(block_s, period)
     first, last = F.col("sec") + 1, F.col("sec") + period
     blocks = F.array_distinct(F.array(F.floor(first / length), F.floor(last / length)))
     placed = seconds.select("ip", "sec", "bytes", F.explode(blocks).alias("block")).repartition("ip", "block")
     start = F.col("block") * length
-    ticks = placed.select("ip", "block", "bytes", F.explode(
-        F.sequence(F.greatest(first, start), F.least(last, start + length - 1))).alias("tick_s"))
-    return ticks.groupBy("ip", "block", "tick_s").agg(F.sum("bytes").alias("window_bytes")).drop("block")
+    changes = placed.select("ip", "block", F.inline(F.array(
+        F.struct(F.greatest(first, start).alias("tick_s"), F.col("bytes").alias("moved"), F.lit(1).alias("seconds")),
+        F.struct(F.least(last + 1, start + length).alias("tick_s"), (-F.col("bytes")).alias("moved"), F.lit(-1).alias("seconds")))))
+    ordered = Window.partitionBy("ip", "block").orderBy("tick_s")
+    so_far = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = changes.select("ip", "tick_s", F.lead("tick_s").over(ordered).alias("next_s"), F.sum("moved").over(so_far).alias("window_bytes"),
+                          F.sum("seconds").over(so_far).alias("held"))
+    return runs.where((F.col("held") > 0) & (F.col("next_s") > F.col("tick_s"))).select(
+        "ip", F.explode(F.sequence("tick_s", F.col("next_s") - 1)).alias("tick_s"), "window_bytes")
 
 
 def sliding_traffic_sums(packets: DataFrame, period: int = 10) -> DataFrame:

@@ -138,6 +138,16 @@ def test_ticks_are_made_after_the_shuffle(spark, folder):
     assert "tick_s" not in plan[plan.index("Exchange hashpartitioning(ip"):]
 
 
+def _holds_ticks(df) -> bool:
+    """Whether ticks are gathered again after seconds were expanded to them; plans are written from the end."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any("Aggregate" in line and "tick_s" in line for line in plan[:plan.index("sequence(")].splitlines())
+
+
+def test_status_of_ticks_is_passed_on_without_holding_them(spark):
+    assert not _holds_ticks(tr.alert_status_by_tick(_packets(spark, [(0, "h", 100)]), [tr.Rule(2, None, 1.0, 60)]))
+
+
 def test_replays_and_non_ipv4_are_ignored(spark):
     rows = [(0, T0, 4, "a", 10), (0, T0, 4, "a", 10), (1, T0, 6, "::1", 10), (2, T0, None, None, 10)]
     df = spark.createDataFrame(rows, PACKETS)

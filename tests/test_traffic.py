@@ -152,6 +152,10 @@ def test_incidents_are_found_without_holding_all_ticks(spark):
     assert not _holds_ticks(tr.burst_windows(_packets(spark, [(0, "h", 100)]), [tr.Rule(2, None, 1.0, 60)]))
 
 
+def test_sliding_sums_are_passed_on_without_holding_ticks(spark):
+    assert not _holds_ticks(tr.sliding_traffic_sums(_packets(spark, [(0, "h", 100), (3, "h", 5)])))
+
+
 def test_replays_and_non_ipv4_are_ignored(spark):
     rows = [(0, T0, 4, "a", 10), (0, T0, 4, "a", 10), (1, T0, 6, "::1", 10), (2, T0, None, None, 10)]
     df = spark.createDataFrame(rows, PACKETS)

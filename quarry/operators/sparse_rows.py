@@ -3,6 +3,8 @@
 A row of one-hot features has as many entries as there are source columns,
 however many levels these have. Memory and time follow the entries, not the
 width, so a feature with ten thousand levels costs no more than one with ten.
+Slots that many rows hold are multiplied as a dense matrix, which takes a
+fraction of the time an entry; only the rare ones are looked up by entry.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 
 TOGETHER = 8  # columns that are multiplied at once; bounds the working memory
+COMMON = 1 / 64  # share of the rows that hold a slot of the dense part, which so has at most 64 cells an entry
 
 
 class SparseRows:
@@ -20,7 +23,7 @@ class SparseRows:
 
     def __init__(self, starts: np.ndarray, slots: np.ndarray, values: np.ndarray, width: int):
         self.starts, self.slots, self.values, self.width = starts, slots, values, width
-        self._by_slot = None
+        self._split = None
 
     def __len__(self) -> int:
         return len(self.starts) - 1
@@ -29,25 +32,46 @@ class SparseRows:
         """The same entries with other values."""
         return SparseRows(self.starts, self.slots, values, self.width)
 
+    def _parts(self):
+        """The common slots, their columns as a dense matrix, and the owners, slots and values of the other entries."""
+        if self._split is None:
+            common = np.bincount(self.slots, minlength=self.width) > COMMON * len(self)
+            held, place = np.flatnonzero(common), np.cumsum(common) - 1
+            owners, dense = np.repeat(np.arange(len(self)), np.diff(self.starts)), common[self.slots]
+            matrix = np.zeros((len(self), len(held)))
+            np.add.at(matrix, (owners[dense], place[self.slots[dense]]), self.values[dense])
+            self._split = held, matrix, owners[~dense], self.slots[~dense], self.values[~dense]
+        return self._split
+
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        return _products(self.slots, self.values, self.starts, weights, len(self))
+        held, matrix, owners, slots, values = self._parts()
+        out = matrix @ weights[held]
+        _add_products(out, owners, slots, values, weights)
+        return out
 
     @property
-    def T(self) -> SparseRows:
-        if self._by_slot is None:
-            order = np.argsort(self.slots, kind="stable")
-            owners = np.repeat(np.arange(len(self)), np.diff(self.starts))
-            starts = np.searchsorted(self.slots[order], np.arange(self.width + 1))
-            self._by_slot = SparseRows(starts, owners[order], self.values[order], len(self))
-        return self._by_slot
-
-
-def _products(slots, values, starts, weights, rows: int) -> np.ndarray:
-    out = np.zeros((rows, weights.shape[1]))
-    held = np.flatnonzero(np.diff(starts))
-    if len(held):
+    def T(self) -> _Transposed:
+        return _Transposed(self)
+
+
+class _Transposed:
+    def __init__(self, rows: SparseRows):
+        self.rows = rows
+
+    def __matmul__(self, found: np.ndarray) -> np.ndarray:
+        held, matrix, owners, slots, values = self.rows._parts()
+        out = np.zeros((self.rows.width, found.shape[1]))
+        out[held] = matrix.T @ found
+        order = np.argsort(slots, kind="stable")
+        _add_products(out, slots[order], owners[order], values[order], found)
+        return out
+
+
+def _add_products(out, targets, sources, values, weights) -> None:
+    """Add to the rows ``targets`` of ``out``, which ascend, the rows ``sources`` of ``weights`` times ``values``."""
+    if len(targets):
+        starts = np.flatnonzero(np.diff(targets, prepend=-1))
         for at in range(0, weights.shape[1], TOGETHER):
-            part = np.ascontiguousarray(weights[:, at:at + TOGETHER])[slots]
+            part = np.ascontiguousarray(weights[:, at:at + TOGETHER])[sources]
             part *= values[:, None]
-            out[held, at:at + TOGETHER] = np.add.reduceat(part, starts[held], axis=0)
-    return out
+            out[targets[starts], at:at + TOGETHER] += np.add.reduceat(part, starts, axis=0)

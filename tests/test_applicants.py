@@ -198,6 +198,18 @@ def test_sparse_products_equal_dense_ones():
     assert np.allclose(sparse @ weights, dense @ weights) and np.allclose(sparse.T @ found, dense.T @ found)
 
 
+def test_common_slots_are_multiplied_as_a_dense_matrix():
+    draw = np.random.default_rng(4)
+    slots = np.stack([np.zeros(500, int), 1 + draw.integers(0, 3, 500), 4 + draw.integers(0, 5000, 500)], axis=1)
+    rows = SparseRows(np.arange(0, 1501, 3), slots.ravel(), draw.normal(size=1500), 5004)
+    held, matrix, *others = rows._parts()
+    assert held.tolist() == [0, 1, 2, 3] and matrix.shape == (500, 4) and [len(o) for o in others] == [500] * 3
+    dense = np.zeros((500, 5004))
+    dense[np.repeat(np.arange(500), 3), rows.slots] = rows.values
+    weights, found = draw.normal(size=(5004, 11)), draw.normal(size=(500, 11))
+    assert np.allclose(rows @ weights, dense @ weights) and np.allclose(rows.T @ found, dense.T @ found)
+
+
 def test_a_feature_with_ten_thousand_levels(spark):
     """Made-up rows: one number and one of 10,000 levels each. The best point is refitted as it was compared."""
     from pyspark.ml.linalg import Vectors

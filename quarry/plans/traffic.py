@@ -59,12 +59,13 @@ class Rule:
         return STATUS_LABELS[self.rule_type][1]
 
 
-def clean_packets(packets: DataFrame) -> DataFrame:
-    """IPv4 packets with an address, replays removed; adds the epoch second ``sec``."""
+def clean_packets(packets: DataFrame, tasks: int | None = None) -> DataFrame:
+    """IPv4 packets with an address, replays removed by ``tasks`` tasks; adds the epoch second ``sec``."""
     ipv4 = packets.where((F.col("ip_version") == 4) & F.col("ip").isNotNull())
     # Rows sharing a seq are exact copies, so a hash distinct over the record
     # removes replays (dropDuplicates would plan a sort-based first() per column).
-    once = ipv4.select("seq", "ts", "ip", "bytes").distinct()
+    records = ipv4.select("seq", "ts", "ip", "bytes")
+    once = (records.repartition(tasks, "seq") if tasks else records).distinct()
     return once.select("seq", "ts", "ip", "bytes", F.unix_seconds("ts").alias("sec"))
 
 
@@ -73,39 +74,58 @@ def utc_hour_start(sec, hours_after: int = 0):
     return F.timestamp_seconds((F.floor(sec / 3600) + hours_after) * 3600)
 
 
-def per_second(clean: DataFrame) -> DataFrame:
+def per_second(clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """(ip, sec, packets, bytes): one row per host and active second."""
-    return clean.groupBy("ip", "sec").agg(F.count(F.lit(1)).alias("packets"),
+    placed = clean.repartition(tasks, "ip", "sec") if tasks else clean
+    return placed.groupBy("ip", "sec").agg(F.count(F.lit(1)).alias("packets"),
                                           F.sum("bytes").alias("bytes"))
 
 
-def sliding_sums(seconds: DataFrame, period: int, block_s: int = 3600) -> DataFrame:
-    """(ip, tick_s, window_bytes) for every tick whose window holds a packet.
+def tasks_for(packets: DataFrame, rows_in_task: int = 500_000) -> int:
+    """How many tasks work on these packets and their seconds, so that what a task holds doesn't grow with them."""
+    return max(packets.sparkSession.sparkContext.defaultParallelism, -(-packets.count() // rows_in_task))
 
-    Seconds are shuffled once, by host and block of time; only those whose
-    ticks reach into the next block are copied. Within a block, running sums
-    over the ticks where seconds enter and leave give the window of each run of
-    equal ticks, and a run becomes its ticks as it is passed on. A task thus
-    sorts two rows a second, and never holds the ticks.
+
+def window_runs(seconds: DataFrame, period: int, tasks: int | None = None, block_s: int = 3600) -> DataFrame:
+    """(ip, block, tick_s, next_s, window_bytes, at_edge): runs of ticks with equal, non-empty windows.
+
+    A run goes from ``tick_s`` to the tick before ``next_s``. Seconds are
+    shuffled once, by host and block of time, over ``tasks`` tasks; only those
+    whose ticks reach into the next block are copied. Within a block, running
+    sums over the ticks where seconds enter and leave give the windows. A run
+    ``at_edge`` is the first or last of its block, so it may go on in another.
     """
     length = max(block_s, period)
     first, last = F.col("sec") + 1, F.col("sec") + period
     blocks = F.array_distinct(F.array(F.floor(first / length), F.floor(last / length)))
-    placed = seconds.select("ip", "sec", "bytes", F.explode(blocks).alias("block")).repartition("ip", "block")
+    placed = seconds.select("ip", "sec", "bytes", F.explode(blocks).alias("block"))
+    placed = placed.repartition(tasks, "ip", "block") if tasks else placed.repartition("ip", "block")
     start = F.col("block") * length
     changes = placed.select("ip", "block", F.inline(F.array(
         F.struct(F.greatest(first, start).alias("tick_s"), F.col("bytes").alias("moved"), F.lit(1).alias("seconds")),
         F.struct(F.least(last + 1, start + length).alias("tick_s"), (-F.col("bytes")).alias("moved"), F.lit(-1).alias("seconds")))))
     ordered = Window.partitionBy("ip", "block").orderBy("tick_s")
     so_far = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = changes.select("ip", "tick_s", F.lead("tick_s").over(ordered).alias("next_s"), F.sum("moved").over(so_far).alias("window_bytes"),
-                          F.sum("seconds").over(so_far).alias("held"))
+    runs = changes.select("ip", "block", "tick_s", F.lead("tick_s").over(ordered).alias("next_s"),
+                          F.sum("moved").over(so_far).alias("window_bytes"), F.sum("seconds").over(so_far).alias("held"))
+    at_edge = (F.col("tick_s") == start) | (F.col("next_s") == start + length)
     return runs.where((F.col("held") > 0) & (F.col("next_s") > F.col("tick_s"))).select(
-        "ip", F.explode(F.sequence("tick_s", F.col("next_s") - 1)).alias("tick_s"), "window_bytes")
+        "ip", "block", "tick_s", "next_s", "window_bytes", at_edge.alias("at_edge"))
+
+
+def each_tick(runs: DataFrame, *columns: str) -> DataFrame:
+    """(ip, tick_s) and ``columns`` for every tick of the runs; a run becomes its ticks as it is passed on."""
+    return runs.select("ip", F.explode(F.sequence("tick_s", F.col("next_s") - 1)).alias("tick_s"), *columns)
+
+
+def sliding_sums(seconds: DataFrame, period: int, tasks: int | None = None, block_s: int = 3600) -> DataFrame:
+    """(ip, tick_s, window_bytes) for every tick whose window holds a packet."""
+    return each_tick(window_runs(seconds, period, tasks, block_s), "window_bytes")
 
 
 def sliding_traffic_sums(packets: DataFrame, period: int = 10) -> DataFrame:
-    sums = sliding_sums(per_second(clean_packets(packets)), period)
+    tasks = tasks_for(packets)
+    sums = sliding_sums(per_second(clean_packets(packets, tasks), tasks), period, tasks)
     return sums.select("ip", F.timestamp_seconds("tick_s").alias("tick"), "window_bytes")
 
 
@@ -167,20 +187,20 @@ def _value(rule: Rule, window_bytes):
     return window_bytes / F.lit(rule.period) if rule.rule_type == 1 else window_bytes.cast("double")
 
 
-def rule_status(rule: Rule, seconds: DataFrame) -> DataFrame:
-    """(rule_type, ip, tick_s, value_mib, status) over non-empty windows of one rule."""
+def status_runs(rule: Rule, seconds: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The ``window_runs`` of one rule with rule_type, value_mib and status, which all ticks of a run share."""
     scoped = seconds if rule.host_ip is None else seconds.where(F.col("ip") == rule.host_ip)
-    sums = sliding_sums(scoped, rule.period)
     value = _value(rule, F.col("window_bytes"))
     exceeded = value > F.lit(rule.limit_value * MIB)
-    return sums.select(F.lit(rule.rule_type).alias("rule_type"), "ip", "tick_s",
-                       (value / MIB).alias("value_mib"),
-                       F.when(exceeded, F.lit(rule.exceeded)).otherwise(F.lit(rule.norm)).alias("status"))
+    return window_runs(scoped, rule.period, tasks).select(
+        F.lit(rule.rule_type).alias("rule_type"), "ip", "block", "tick_s", "next_s", "at_edge", (value / MIB).alias("value_mib"),
+        F.when(exceeded, F.lit(rule.exceeded)).otherwise(F.lit(rule.norm)).alias("status"))
 
 
 def alert_status_by_tick(packets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    seconds = per_second(clean_packets(packets))
-    status = union_all(*[rule_status(r, seconds) for r in rules])
+    tasks = tasks_for(packets)
+    seconds = per_second(clean_packets(packets, tasks), tasks)
+    status = union_all(*[each_tick(status_runs(r, seconds, tasks), "rule_type", "value_mib", "status") for r in rules])
     return status.select("rule_type", "ip", F.timestamp_seconds("tick_s").alias("tick"), "value_mib", "status")
 
 

@@ -152,6 +152,13 @@ def test_incidents_are_found_without_holding_all_ticks(spark):
     assert not _holds_ticks(tr.burst_windows(_packets(spark, [(0, "h", 100)]), [tr.Rule(2, None, 1.0, 60)]))
 
 
+def test_tasks_of_sliding_windows_grow_with_the_packets(spark):
+    packets = _packets(spark, [(s, "10.0.0.8", 100) for s in range(100)])
+    assert tr.tasks_for(packets, rows_in_task=2) == 50
+    plan = tr.sliding_sums(tr.per_second(packets.withColumn("sec", F.unix_seconds("ts"))), 10, 50)._jdf.queryExecution().executedPlan().toString()
+    assert ", 50), REPARTITION_BY_NUM" in plan
+
+
 def test_sliding_sums_are_passed_on_without_holding_ticks(spark):
     assert not _holds_ticks(tr.sliding_traffic_sums(_packets(spark, [(0, "h", 100), (3, "h", 5)])))
 

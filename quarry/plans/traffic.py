@@ -204,12 +204,31 @@ def alert_status_by_tick(packets: DataFrame, rules: Sequence[Rule]) -> DataFrame
     return status.select("rule_type", "ip", F.timestamp_seconds("tick_s").alias("tick"), "value_mib", "status")
 
 
+def _joined(runs: DataFrame, *keys: str) -> DataFrame:
+    """Runs that follow each other without a gap, as one; ``keys`` say which belong together."""
+    ordered = Window.partitionBy(*keys).orderBy("tick_s")
+    opens = F.coalesce(F.lag("next_s").over(ordered) != F.col("tick_s"), F.lit(True))
+    stretch = F.sum(F.col("opens").cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return runs.withColumn("opens", opens).withColumn("stretch", stretch).groupBy(*keys, "stretch").agg(
+        F.min("tick_s").alias("tick_s"), F.max("next_s").alias("next_s"), F.max("value_mib").alias("value_mib"),
+        F.bool_or("at_edge").alias("at_edge")).drop("stretch")
+
+
 def burst_windows(packets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Incidents: each unbroken run of seconds in which a host exceeds a rule, and the highest value in it."""
-    over = alert_status_by_tick(packets, rules).where(F.col("status").isin([r.exceeded for r in rules]))
-    return over.groupBy("rule_type", "ip", F.session_window("tick", "1500 milliseconds")).agg(
-        F.min("tick").alias("start_tick"), F.max("tick").alias("end_tick"), F.count(F.lit(1)).alias("duration_seconds"),
-        F.max("value_mib").alias("peak_mib")).drop("session_window")
+    """Incidents: each unbroken run of seconds in which a host exceeds a rule, and the highest value in it.
+
+    Runs of equal status are joined where they lie, block by block. Only the
+    first and last incident of a block can go on in another, so no more than
+    these are gathered by host.
+    """
+    tasks = tasks_for(packets)
+    seconds = per_second(clean_packets(packets, tasks), tasks)
+    parts = union_all(*[_joined(status_runs(r, seconds, tasks).where(F.col("status") == r.exceeded), "rule_type", "ip", "block")
+                        for r in rules])
+    whole = _joined(parts.withColumn("block", F.when(~F.col("at_edge"), F.col("block"))), "rule_type", "ip", "block")
+    return whole.select("rule_type", "ip", F.timestamp_seconds("tick_s").alias("start_tick"),
+                        F.timestamp_seconds(F.col("next_s") - 1).alias("end_tick"),
+                        (F.col("next_s") - F.col("tick_s")).alias("duration_seconds"), F.col("value_mib").alias("peak_mib"))
 
 
 def window_changes(rule: Rule, seconds: DataFrame, day_seconds: int = 86_400) -> DataFrame:

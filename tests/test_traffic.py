@@ -149,7 +149,16 @@ def test_status_of_ticks_is_passed_on_without_holding_them(spark):
 
 
 def test_incidents_are_found_without_holding_all_ticks(spark):
-    assert not _holds_ticks(tr.burst_windows(_packets(spark, [(0, "h", 100)]), [tr.Rule(2, None, 1.0, 60)]))
+    """No ticks are made at all: incidents are joined from runs of equal windows."""
+    plan = tr.burst_windows(_packets(spark, [(0, "h", 100)]), [tr.Rule(2, None, 1.0, 60)])._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "sequence(" not in plan
+
+
+def test_an_incident_over_many_blocks_is_one_row(spark):
+    """Made-up packets, one every 50 seconds for five hours, keep a window of 60 seconds over the limit."""
+    packets = _packets(spark, [(s, "10.0.0.8", 100) for s in range(0, 18_000, 50)])
+    [found] = tr.burst_windows(packets, [tr.Rule(2, None, 50 / tr.MIB, 60)]).collect()
+    assert tuple(found) == (2, "10.0.0.8", T0 + dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=18_010), 18_010, 200 / tr.MIB)
 
 
 def test_tasks_of_sliding_windows_grow_with_the_packets(spark):

@@ -130,6 +130,16 @@ def test_layout_answers_small(spark, folder):
     assert len(rows) == 2 * 2 * 4 and all(r.same_answer for r in rows)
 
 
+def test_formats_of_a_layout_share_one_shuffle(spark, folder, monkeypatch):
+    t, write, gathered = Tables(spark, folder), lay.write_layout, []
+    monkeypatch.setattr(lay, "write_layout", lambda *args: gathered.append(args[4]) or write(*args))
+    out = lay.flight_layout_answers(t.flights, t.carriers, t.airports, layouts=("month_carrier_buckets",), formats=("text", "orc", "parquet"))
+    assert gathered == [False, True, True] and all(r.same_answer for r in out.collect())
+    for fmt in ("text", "orc"):
+        table = spark.table(f"flights_db.layout_month_carrier_buckets_{fmt}").select(*t.flights.columns)
+        assert spark.range(1).select(lay.same_multiset(table, t.flights)).first()[0] is True
+
+
 def test_same_multiset_counts_duplicates_and_nulls(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "n int, s string")
     b = spark.createDataFrame([(1, None), (2, "x"), (1, None)], "n int, s string")

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 
-TOGETHER = 8  # columns that are multiplied at once; bounds the working memory
-COMMON = 1 / 64  # share of the rows that hold a slot of the dense part, which so has at most 64 cells an entry
+TOGETHER = 32  # columns that are multiplied at once; bounds the working memory
+COMMON = 1 / 128  # share of the rows that hold a slot of the dense part, which so has at most 128 cells an entry
 
 
 class SparseRows:
@@ -38,8 +38,8 @@ class SparseRows:
             common = np.bincount(self.slots, minlength=self.width) > COMMON * len(self)
             held, place = np.flatnonzero(common), np.cumsum(common) - 1
             owners, dense = np.repeat(np.arange(len(self)), np.diff(self.starts)), common[self.slots]
-            matrix = np.zeros((len(self), len(held)))
-            np.add.at(matrix, (owners[dense], place[self.slots[dense]]), self.values[dense])
+            cells = owners[dense] * len(held) + place[self.slots[dense]]
+            matrix = np.bincount(cells, self.values[dense], len(self) * len(held)).reshape(len(self), len(held))
             self._split = held, matrix, owners[~dense], self.slots[~dense], self.values[~dense]
         return self._split
 

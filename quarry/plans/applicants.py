@@ -261,10 +261,14 @@ def _evaluator(raw: str = "rawPrediction") -> BinaryClassificationEvaluator:
 
 def _sums(x, y, folds, weights, offsets, left_out, logistic: bool) -> np.ndarray:
     """Slopes of all paths (columns) over these rows, those of the offsets last. A path leaves out one fold."""
-    found = x @ weights + offsets
-    if logistic:
-        found = 1 / (1 + np.exp(-np.clip(found, -500, 500))) - y[:, None]
-    found = found * (folds[:, None] != left_out)
+    found = x @ weights
+    found += offsets
+    if logistic:  # in place, as there are as many cells as rows times paths
+        np.exp(np.clip(np.negative(found, out=found), -500, 500, out=found), out=found)
+        found += 1
+        np.reciprocal(found, out=found)
+        found -= y[:, None]
+    found *= folds[:, None] != left_out
     return np.vstack([x.T @ found, found.sum(axis=0)])
 
 
@@ -277,21 +281,24 @@ def elastic_net_paths(total, n, mean, deviation, left_out, elastic_net, reg, sto
     """
     scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
 
-    def plain(w):
-        weights = w[:-1] * scale
-        return weights, w[-1] - (mean * weights).sum(axis=0)
+    def plain(w, at=slice(None)):
+        weights = w[:-1] * scale[:, at]
+        return weights, w[-1] - (mean[:, at] * weights).sum(axis=0)
 
-    def slopes(w, logistic):
-        found = total(*plain(w), left_out, logistic)
-        return np.vstack([scale * (found[:-1] - mean * found[-1]), found[-1:]])
+    def slopes(w, logistic, at=slice(None)):
+        found = total(*plain(w, at), left_out[at], logistic)
+        return np.vstack([scale[:, at] * (found[:-1] - mean[:, at] * found[-1]), found[-1:]])
 
-    v = np.ones((len(mean) + 1, len(n)))
-    for _ in range(20):  # the largest curvature sets the step
-        v = slopes(v, False)
+    # The largest curvature sets the step. It depends on the rows alone, so one path for each left-out fold finds it.
+    _, firsts, same = np.unique(left_out, return_index=True, return_inverse=True)
+    v = np.ones((len(mean) + 1, len(firsts)))
+    for _ in range(20):
+        v = slopes(v, False, firsts)
         v /= np.maximum(np.linalg.norm(v, axis=0), 1e-300)
-    step = 1 / (1.05 * (v * slopes(v, False)).sum(axis=0) / (4 * n) + reg * (1 - elastic_net) + 1e-12)
+    curvature = (v * slopes(v, False, firsts)).sum(axis=0)[same]
+    step = 1 / (1.05 * curvature / (4 * n) + reg * (1 - elastic_net) + 1e-12)
     penalised = np.append(np.ones(len(mean)), 0)[:, None]
-    w = ahead = np.zeros_like(v)
+    w = ahead = np.zeros((len(mean) + 1, len(n)))
     pace = 1.0
     for i in range(1, max(stops) + 1):
         moved = ahead - step * (slopes(ahead, True) / n + reg * (1 - elastic_net) * penalised * ahead)
@@ -406,8 +413,8 @@ def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]]) -
 
     Iteration limits are stops on one path, so there is a path for each penalty
     and fold. Rows stay in their tasks, as sparse blocks: each iteration of all paths is one pass
-    over them, of which only the summed slopes reach the driver. The best point
-    is refitted by the same iterations, on a path that leaves out no fold.
+    over them, of which only the summed slopes reach the driver. Each penalty also has a path
+    that leaves out no fold; the model is that of the best point.
     """
     ship_package(encoded.sparkSession)
     rows = encoded.select(_entries("features").alias("x"), F.col("label").cast("double").alias("y"), F.col("fold").cast("int").alias("fold"))
@@ -436,20 +443,19 @@ def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]]) -
 
     penalties = sorted({(float(en), float(reg)) for en, _, reg in points})
     used = [f for f in range(FOLDS) if 0 < moments[f, 0] < first[0]]
-    paths = [(en, reg, fold) for en, reg in penalties for fold in used]
-    areas = {}
-    if paths:
-        elastic_net, reg, left_out = (np.array(c) for c in zip(*paths))
-        for stop, weights, _ in fitted(elastic_net, reg, left_out, sorted({it for _, it, _ in points})):
-            scored = rows.mapInArrow(lambda b, w=weights: _held_out_scores(b, w, left_out), "path int, score double, label double")
-            found = _areas(scored, len(paths)).reshape(len(penalties), len(used))
-            areas |= {(en, stop, reg): float(np.nanmean(a)) for (en, reg), a in zip(penalties, found) if not np.isnan(a).all()}
+    elastic_net, reg, left_out = (np.array(c) for c in zip(*[(*p, fold) for fold in [*used, -1] for p in penalties]))
+    held_out = len(penalties) * len(used)  # paths that leave out a fold come first
+    areas, models = {}, {}
+    for stop, weights, offsets in fitted(elastic_net, reg, left_out, sorted({it for _, it, _ in points})):
+        scored = rows.mapInArrow(lambda b, w=weights[:, :held_out]: _held_out_scores(b, w, left_out[:held_out]), "path int, score double, label double")
+        found = _areas(scored, held_out).reshape(len(used), len(penalties)).T if used else np.full((len(penalties), 1), np.nan)
+        areas |= {(en, stop, reg): float(np.nanmean(a)) for (en, reg), a in zip(penalties, found) if not np.isnan(a).all()}
+        models |= {(en, stop, reg): LogisticModel(weights[:, held_out + i].copy(), float(offsets[held_out + i])) for i, (en, reg) in enumerate(penalties)}
     means = [areas.get((float(en), it, float(reg)), 0.5) for en, it, reg in points]
     en, it, reg = points[max(range(len(points)), key=lambda i: (means[i], -i))]
-    [(_, weights, offsets)] = fitted(np.array([float(en)]), np.array([float(reg)]), np.array([-1]), [it])
     blocks.unpersist()
     rows.unpersist()
-    return CrossValidated(means, LogisticModel(weights[:, 0], float(offsets[0])))
+    return CrossValidated(means, models[float(en), it, float(reg)])
 
 
 def score_applicants(encoder: PipelineModel, model: LogisticModel, clean: DataFrame) -> DataFrame:
@@ -573,7 +579,9 @@ def applicant_features_job(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_response_model(spark: SparkSession, folder: str) -> ResponseModel:
     """Cross-validate over the full grid and fit the best point, from the tables as they are now."""
     ensure_checkpoint_dir(spark)
-    encoder, encoded = encode(_clean_from(spark, folder))
+    # Each row is worked on in hundreds of passes, so all cores get equal shares, however few files the tables have.
+    clean = _clean_from(spark, folder).repartition(spark.sparkContext.defaultParallelism, "row_no")
+    encoder, encoded = encode(clean)
     encoded = encoded.checkpoint()
     fitted = ResponseModel(encoded, grid(), cross_validate(encoded, grid()), encoder)
     fitted.save(fresh_path(spark, "models", "response_model"))

@@ -243,3 +243,36 @@ def test_factors_and_the_saved_model_give_the_scores(spark, folder, tmp_path):
     again = {r.row_no: r.probability for r in ap.applicant_scores_job(spark, folder, str(tmp_path / "model")).collect()}
     assert known.keys() == again.keys() and all(abs(known[k] - again[k]) < 1e-12 for k in known)
     assert ap.new_applicant_scores_job(spark, folder, str(tmp_path / "model")).count() == ap.unanswered(t.applicants, t.targets).count()
+
+
+def test_the_fit_has_equal_shares_for_all_cores(spark, folder, monkeypatch):
+    """The tables are one file each, which a single task reads."""
+    given = []
+
+    def no_fit(encoded, points):
+        given.append(encoded)
+        return ap.CrossValidated([0.5] * len(points), ap.LogisticModel(np.zeros(encoded.first().features.size), 0.0))
+
+    monkeypatch.setattr(ap, "cross_validate", no_fit)
+    ap.fitted_response_model(spark, folder)
+    sizes = given[0].rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def test_the_step_is_sought_once_for_each_left_out_fold():
+    draw = np.random.default_rng(15)
+    x, y, folds = draw.normal(size=(300, 4)), (draw.random(300) < 0.4).astype(float), np.arange(300) % 3
+    left_out, reg = np.array([0, 1, 2, -1] * 2), np.repeat([0.01, 0.1], 4)
+    kept = [x[folds != f] for f in left_out]
+    n, mean, deviation = np.array([len(k) for k in kept]), *(np.stack([of(k) for k in kept], 1) for of in (lambda k: k.mean(0), lambda k: k.std(0, ddof=1)))
+    paths = []
+
+    def total(*at):
+        paths.append(at[0].shape[1])
+        return ap._sums(x, y, folds, *at)
+
+    [(_, weights, _)] = ap.elastic_net_paths(total, n, mean, deviation, left_out, np.full(8, 0.5), reg, [30])
+    assert paths == [4] * 21 + [8] * 30
+    for i, fold in enumerate(left_out):
+        [(_, alone, _)] = ap.elastic_net_path(x[folds != fold], y[folds != fold], 0.5, reg[i], [30])
+        assert np.allclose(weights[:, i], alone)

@@ -154,10 +154,8 @@ def _host_counts(counted: DataFrame, sums: Column, width: int) -> DataFrame:
     return stored(found.select("host", "n", F.concat(*[F.coalesce(f"of_{level}", unknown) for level in LEVELS]).alias("seen")))
 
 
-def _with_host_counts(rows: DataFrame, hosts: DataFrame, host: str, seen: str) -> DataFrame:
+def _with_host_counts(rows: DataFrame, hosts: DataFrame, host: str, seen: str, few: bool, n_rows: int) -> DataFrame:
     """``rows`` with the counts of their host. Frequent hosts are broadcast, so none fills a task of the join."""
-    n_hosts, n_rows = hosts.agg(F.count("*"), F.sum("n")).first()
-    few = n_hosts <= FEW_HOSTS
     columns = [F.col(c) for c in rows.columns]
     often = hosts if few else hosts.filter(F.col("n") >= OFTEN * n_rows)
     rows = rows.join(F.broadcast(often.select(F.col("host").alias("often_host"), F.col("seen").alias("often_seen"))),
@@ -214,12 +212,22 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: Column, decl
     def decide(declared: pa.Array, likelihoods: pa.Array, seen: pa.Array) -> pa.Array:
         return _decide(declared, likelihoods, seen, shared.value, counts.value)
 
+    def read_and_decide(declared: pa.Array, texts: pa.Array, seen: pa.Array) -> pa.Array:
+        return decide(declared, likelihoods(texts), seen)
+
+    hosts = _host_counts(counted, sums, width)
+    n_hosts, n_rows = hosts.agg(F.count("*"), F.sum("n")).first()
+    # Few hosts are broadcast, so texts are read after that join, and a task needs one Python worker and one queue of rows
+    # instead of two. Many hosts need a shuffle, through which the likelihoods go instead of the texts.
+    few = n_hosts <= FEW_HOSTS
+    evidence = _letters(text) if few else F.arrow_udf(likelihoods, "array<double>")(_letters(text))
+
     # Names by place, so that no column of the rows meets one of the counts.
     kept = {c: f"column_{i}" for i, c in enumerate(rows.columns if keep is None else keep) if c.lower() not in ("language", "confidence")}
     measured = rows.select(*[F.col(c).alias(name) for c, name in kept.items()], keys["host"].alias("host"), said.alias("declared"),
-                           F.arrow_udf(likelihoods, "array<double>")(_letters(text)).alias("by_text"))
-    found = _with_host_counts(measured, _host_counts(counted, sums, width), "host", "seen")
-    found = found.withColumn("found", F.arrow_udf(decide, "struct<language:string,confidence:double>")("declared", "by_text", "seen"))
+                           evidence.alias("by_text"))
+    found = _with_host_counts(measured, hosts, "host", "seen", few, n_rows)
+    found = found.withColumn("found", F.arrow_udf(read_and_decide if few else decide, "struct<language:string,confidence:double>")("declared", "by_text", "seen"))
     return found.select(*[F.col(name).alias(c) for c, name in kept.items()], "found.language", "found.confidence")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cumulative import running_totals
-from quarry.operators.sparse_rows import SparseRows
+from quarry.operators.sparse_rows import SparseRows, StandardRows
 from quarry.plans.layouts import replace_table
 from quarry.session import ensure_checkpoint_dir, fresh_path, ship_package
 from quarry.sources.tables import (APPLICANT_COLUMNS, APPLICANTS_SCHEMA, TARGETS_SCHEMA, Tables,
@@ -45,6 +45,7 @@ ELASTIC_NET = (0.0, 0.03, 0.1, 0.5, 0.9, 1.0)
 MAX_ITER = (10, 20, 50, 100, 200)
 REG_PARAM = (0.3, 0.1, 0.01)
 FOLDS = 10
+ARRIVED = 1e-9  # largest change of a scaled weight in an iteration that changes nothing but rounding
 
 
 def pair_targets(applicants: DataFrame, targets: DataFrame) -> DataFrame:
@@ -264,11 +265,12 @@ def _sums(x, y, folds, weights, offsets, left_out, logistic: bool) -> np.ndarray
     found = x @ weights
     found += offsets
     if logistic:  # in place, as there are as many cells as rows times paths
-        np.exp(np.clip(np.negative(found, out=found), -500, 500, out=found), out=found)
+        with np.errstate(over="ignore"):  # 1 / (1 + infinity) is 0
+            np.exp(np.negative(found, out=found), out=found)
         found += 1
         np.reciprocal(found, out=found)
         found -= y[:, None]
-    found *= folds[:, None] != left_out
+    found[folds[:, None] == left_out] = 0
     return np.vstack([x.T @ found, found.sum(axis=0)])
 
 
@@ -277,7 +279,8 @@ def elastic_net_paths(total, n, mean, deviation, left_out, elastic_net, reg, sto
 
     Each column is a path, and ``total`` gives the ``_sums`` of all of them over
     all rows. Features are scaled to unit deviation, and the penalty acts on the
-    scaled weights.
+    scaled weights. Every tenth iteration looks for paths that no longer move; they have
+    arrived, and take no part in later sums.
     """
     scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
 
@@ -298,13 +301,18 @@ def elastic_net_paths(total, n, mean, deviation, left_out, elastic_net, reg, sto
     curvature = (v * slopes(v, False, firsts)).sum(axis=0)[same]
     step = 1 / (1.05 * curvature / (4 * n) + reg * (1 - elastic_net) + 1e-12)
     penalised = np.append(np.ones(len(mean)), 0)[:, None]
-    w = ahead = np.zeros((len(mean) + 1, len(n)))
-    pace = 1.0
+    ridge, lasso = np.broadcast_to(reg * (1 - elastic_net), len(n)), np.broadcast_to(reg * elastic_net, len(n))
+    w, ahead = np.zeros((2, len(mean) + 1, len(n)))
+    moving, pace = np.arange(len(n)), 1.0
     for i in range(1, max(stops) + 1):
-        moved = ahead - step * (slopes(ahead, True) / n + reg * (1 - elastic_net) * penalised * ahead)
-        new = np.sign(moved) * np.maximum(np.abs(moved) - step * reg * elastic_net * penalised, 0)
-        next_pace = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
-        ahead, w, pace = new + (pace - 1) / next_pace * (new - w), new, next_pace
+        if len(moving):
+            was, start = w[:, moving], ahead[:, moving]
+            moved = start - step[moving] * (slopes(start, True, moving) / n[moving] + ridge[moving] * penalised * start)
+            new = np.sign(moved) * np.maximum(np.abs(moved) - step[moving] * lasso[moving] * penalised, 0)
+            next_pace = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
+            w[:, moving], ahead[:, moving], pace = new, new + (pace - 1) / next_pace * (new - was), next_pace
+            if i % 10 == 0:
+                moving = moving[np.maximum(np.abs(new - was), np.abs(new - start)).max(axis=0) > ARRIVED]
         if i in stops:
             yield i, *plain(w)
 
@@ -317,29 +325,22 @@ def elastic_net_path(x: np.ndarray, y: np.ndarray, elastic_net: float, reg: floa
         yield stop, weights[:, 0], offsets[0]
 
 
-def _entries(features: str) -> Column:
-    """The entries of a column of feature vectors: width, slots and values."""
-    def parts(vector):
-        if hasattr(vector, "indices"):
-            return vector.size, vector.indices.tolist(), vector.values.tolist()
-        return len(vector), list(range(len(vector))), vector.toArray().tolist()
-
-    return F.udf(parts, "struct<width:int,slots:array<int>,values:array<double>>")(features)
-
-
-def _block(columns) -> SparseRows:
-    """The rows of an Arrow batch whose first columns are width, slots and values."""
-    width, slots, values = columns[:3]
-    starts = slots.offsets.to_numpy() - slots.offsets[0].as_py()
-    return SparseRows(starts, slots.flatten().to_numpy(), values.flatten().to_numpy(), width[0].as_py())
+def _block(vectors: pa.StructArray) -> SparseRows:
+    """The rows of an Arrow column of feature vectors, which are sparse or dense each."""
+    kind, size, indices, values = vectors.flatten()
+    starts = values.offsets.to_numpy() - values.offsets[0].as_py()
+    lengths, sparse = np.diff(starts), kind.to_numpy() == 0
+    slots = np.arange(starts[-1]) - np.repeat(starts[:-1], lengths)  # a dense vector has a value for each slot
+    slots[np.repeat(sparse, lengths)] = indices.flatten().to_numpy()
+    return SparseRows(starts, slots, values.flatten().to_numpy(), size[0].as_py() if sparse[:1].any() else int(lengths[:1].sum()))
 
 
 def _packed(batches):
     for batch in batches:
         if len(batch):
-            x = _block(batch.columns)
-            arrays = [np.asarray(a, float) for a in (x.starts, x.slots, x.values, *batch.columns[3:])]
-            yield pa.record_batch([batch.column(0)[:1], *[pa.array([a.tobytes()], pa.binary()) for a in arrays]],
+            x = _block(batch.column(0))
+            arrays = [np.asarray(a, float) for a in (x.starts, x.slots, x.values, *batch.columns[1:])]
+            yield pa.record_batch([pa.array([x.width], pa.int32()), *[pa.array([a.tobytes()], pa.binary()) for a in arrays]],
                                   ["width", "starts", "slots", "vals", "y", "folds"])
 
 
@@ -359,8 +360,8 @@ def _moments(x: SparseRows, folds, center) -> np.ndarray:
 def _held_out_scores(batches, weights, left_out):
     for batch in batches:
         if len(batch):
-            y, folds = (c.to_numpy() for c in batch.columns[3:])
-            scores = _block(batch.columns) @ weights
+            y, folds = (c.to_numpy() for c in batch.columns[1:])
+            scores = (_block(batch.column(0)) @ weights).round(12)  # sums that differ by rounding alone are ties
             row, path = np.nonzero(folds[:, None] == left_out)
             yield pa.record_batch([pa.array(path, pa.int32()), pa.array(scores[row, path]), pa.array(y[row])], ["path", "score", "label"])
 
@@ -397,9 +398,12 @@ class LogisticModel:
 
     def probability(self, features: str) -> Column:
         """The chance of response for a column of feature vectors."""
-        entries = _entries(features)
-        weighted = F.zip_with(entries["slots"], entries["values"], lambda slot, v: v * F.get(F.lit(self.coefficients), slot))
-        return 1 / (1 + F.exp(-F.aggregate(weighted, F.lit(float(self.intercept)), lambda a, v: a + v)))
+        def scored(vectors: pa.Array) -> pa.Array:
+            x = _block(vectors)
+            # Entries are added one by one, so equal rows have equal sums wherever they stand.
+            return pa.array(self.intercept + np.bincount(x.owners(), x.values * self.coefficients[x.slots], len(x)))
+
+        return 1 / (1 + F.exp(-F.arrow_udf(scored, "double")(features)))
 
 
 @dataclass
@@ -417,19 +421,22 @@ def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]]) -
     that leaves out no fold; the model is that of the best point.
     """
     ship_package(encoded.sparkSession)
-    rows = encoded.select(_entries("features").alias("x"), F.col("label").cast("double").alias("y"), F.col("fold").cast("int").alias("fold"))
-    rows = rows.select("x.width", "x.slots", F.col("x.values").alias("vals"), "y", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = encoded.select("features", F.col("label").cast("double").alias("y"), F.col("fold").cast("int").alias("fold"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     blocks = rows.mapInArrow(_packed, "width int, starts binary, slots binary, vals binary, y binary, folds binary").rdd.map(_unpacked)
     blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     depth = 1 if blocks.getNumPartitions() <= 64 else 2
 
-    def summed(of):
-        return blocks.map(of).treeReduce(np.add, depth)
+    def summed(of, over=blocks):
+        return over.map(of).treeReduce(np.add, depth)
 
-    width = blocks.map(lambda b: b[0].width).first()
-    first = summed(lambda b: _moments(b[0], b[2], np.zeros(width))).sum(axis=0)
+    first = summed(lambda b: _moments(b[0], b[2], np.zeros(b[0].width))).sum(axis=0)
+    width = len(first) // 2
     center = first[1:width + 1] / first[0]
     moments = summed(lambda b: _moments(b[0], b[2], center))
+    spread = np.sqrt(moments.sum(axis=0)[width + 1:] / first[0])
+    scale = np.divide(1, spread, out=np.zeros(width), where=spread > 1e-5 * np.abs(center))
+    standard = blocks.map(lambda b: (StandardRows(b[0], center, scale), *b[1:])).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fitted(elastic_net, reg, left_out, stops):
         """(stop, weights, intercepts) of a path for each penalty and left-out fold; -1 leaves out none."""
@@ -439,7 +446,11 @@ def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]]) -
         variance = square - shift
         variance[variance <= 1e-10 * (shift + center[:, None] ** 2)] = 0  # a constant feature, but for rounding
         deviation = np.sqrt(variance * n / np.maximum(n - 1, 1))
-        return elastic_net_paths(lambda *at: summed(lambda b: _sums(*b, *at)), n, mean, deviation, left_out, elastic_net, reg, stops)
+        paths = elastic_net_paths(lambda *at: summed(lambda b: _sums(*b, *at), standard), n, (mean - center[:, None]) * scale[:, None],
+                                  deviation * scale[:, None], left_out, elastic_net, reg, stops)
+        for stop, weights, offsets in paths:  # for standard rows; these are for the features as they stand
+            weights = weights * scale[:, None]
+            yield stop, weights, offsets - center @ weights
 
     penalties = sorted({(float(en), float(reg)) for en, _, reg in points})
     used = [f for f in range(FOLDS) if 0 < moments[f, 0] < first[0]]
@@ -453,6 +464,7 @@ def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]]) -
         models |= {(en, stop, reg): LogisticModel(weights[:, held_out + i].copy(), float(offsets[held_out + i])) for i, (en, reg) in enumerate(penalties)}
     means = [areas.get((float(en), it, float(reg)), 0.5) for en, it, reg in points]
     en, it, reg = points[max(range(len(points)), key=lambda i: (means[i], -i))]
+    standard.unpersist()
     blocks.unpersist()
     rows.unpersist()
     return CrossValidated(means, models[float(en), it, float(reg)])
@@ -460,6 +472,7 @@ def cross_validate(encoded: DataFrame, points: list[tuple[float, int, float]]) -
 
 def score_applicants(encoder: PipelineModel, model: LogisticModel, clean: DataFrame) -> DataFrame:
     """(row_no, probability) of valid rows; levels unknown to the encoder set no slot."""
+    ship_package(clean.sparkSession)
     index, onehot, assemble = encoder.copy().stages
     indexed = index.setHandleInvalid("keep").transform(_with_keys(clean))
     # Unknown levels get one index more than the encoder was fitted with; their slot is the one it drops.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.sparse_rows import SparseRows
+from quarry.operators.sparse_rows import SparseRows, StandardRows
 from quarry.plans import applicants as ap
 from quarry.sources.tables import APPLICANTS_SCHEMA, Tables
 from tests.conftest import assert_same
@@ -276,3 +277,51 @@ def test_the_step_is_sought_once_for_each_left_out_fold():
     for i, fold in enumerate(left_out):
         [(_, alone, _)] = ap.elastic_net_path(x[folds != fold], y[folds != fold], 0.5, reg[i], [30])
         assert np.allclose(weights[:, i], alone)
+
+
+def test_standard_rows_multiply_like_dense_ones():
+    draw = np.random.default_rng(16)
+    slots = np.stack([np.zeros(500, int), 1 + draw.integers(0, 3, 500), 4 + draw.integers(0, 5000, 500)], axis=1)
+    rows = SparseRows(np.arange(0, 1501, 3), slots.ravel(), draw.normal(50, 1, size=1500), 5004)
+    dense = np.zeros((500, 5004))
+    dense[np.repeat(np.arange(500), 3), rows.slots] = rows.values
+    center, scale = dense.mean(axis=0), draw.random(5004)
+    standard, dense = StandardRows(rows, center, scale), (dense - center) * scale
+    weights, found = draw.normal(size=(5004, 40)), draw.normal(size=(500, 40))
+    assert np.allclose(standard @ weights, dense @ weights) and np.allclose(standard.T @ found, dense.T @ found)
+    assert standard.held.tolist() == [0, 1, 2, 3] and len(standard.cells) == 1000
+
+
+def test_a_path_that_has_arrived_takes_no_part_in_later_sums():
+    draw = np.random.default_rng(17)
+    x, y = draw.normal(size=(200, 3)), np.arange(200) % 2.0
+    parts = []
+
+    def total(*at):
+        parts.append(at[0].shape[1])
+        return ap._sums(x, y, np.zeros(200), *at)
+
+    n, mean, deviation = np.full(2, 200), np.tile(x.mean(axis=0)[:, None], 2), np.tile(x.std(axis=0, ddof=1)[:, None], 2)
+    left_out, elastic_net = np.array([-1, -1]), np.array([1.0, 0.1])
+    [(_, weights, _)] = ap.elastic_net_paths(total, n, mean, deviation, left_out, elastic_net, np.array([5.0, 0.001]), [400])
+    assert parts[21] == 2 and parts[-1] == 1 and len(parts) < 421
+    assert not weights[:, 0].any()
+    [(_, longer, _)] = ap.elastic_net_paths(total, n, mean, deviation, left_out, elastic_net, np.array([5.0, 0.001]), [4000])
+    assert np.allclose(weights, longer, atol=1e-7)
+
+
+def test_sparse_and_dense_vectors_make_one_block(spark):
+    from pyspark.ml.linalg import Vectors
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate([Vectors.dense([1.0, 0.0, 3.0]), Vectors.sparse(3, [2], [3.0]),
+                                                               Vectors.sparse(3, [], []), Vectors.dense([0.0, 0.0, 3.0])])], ["i", "features"])
+    model = ap.LogisticModel(np.array([0.5, 7.0, -1.0]), 0.25)
+    found = [r.p for r in rows.select("i", model.probability("features").alias("p")).orderBy("i").collect()]
+    assert np.allclose(found, 1 / (1 + np.exp([2.25, 2.75, -0.25, 2.75]))) and found[1] == found[3]
+
+
+def test_held_out_scores_that_differ_by_rounding_are_ties():
+    vectors = pa.array([{"type": 0, "size": 3, "indices": [0, 1], "values": [1.0, 1.0]}, {"type": 0, "size": 3, "indices": [2], "values": [1.0]}],
+                       pa.struct([("type", pa.int8()), ("size", pa.int32()), ("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))]))
+    batch = pa.record_batch([vectors, pa.array([1.0, 0.0]), pa.array([0, 0])], ["features", "y", "fold"])
+    [found] = ap._held_out_scores([batch], np.array([[0.1], [0.2], [0.3]]), np.array([0]))
+    assert 0.1 + 0.2 != 0.3 and found.column(1).to_pylist() == [0.3, 0.3]
